@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 # least 16 fractional digits, enough to round exactly for any group smaller
 # than about 10^13 rows.
 COUNT_DECIMAL = "decimal(18,0)"
-HUNDRED = F.lit(100).cast("decimal(3,0)")
 
 # A time value is valid when it is exactly 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-dd'
 # and names a real calendar date and time; '' and NULL mean "no time".
@@ -34,6 +33,11 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
 
+def hundred() -> Column:
+    """The literal 100 as decimal(3,0), so multiplying by it widens a decimal by only three digits."""
+    return F.lit(100).cast("decimal(3,0)")
+
+
 def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -49,7 +53,7 @@ def ratio(numerator, denominator, scale: int) -> Column:
 
 def percent(part, whole, scale: int = 2) -> Column:
     """round(part * 100 / whole, scale) for integer counts."""
-    return ratio(as_count_decimal(part) * HUNDRED, as_count_decimal(whole), scale)
+    return ratio(as_count_decimal(part) * hundred(), as_count_decimal(whole), scale)
 
 
 def exact_ratio(numerator: str, denominator: str, scale: int) -> Column:
@@ -74,7 +78,7 @@ def exact_ratio(numerator: str, denominator: str, scale: int) -> Column:
 
 def cents(c) -> Column:
     """A money amount with 2 decimal places as its integer number of cents."""
-    return (col_of(c) * HUNDRED).cast("decimal(38,0)")
+    return (col_of(c) * hundred()).cast("decimal(38,0)")
 
 
 def rounded_mean(c, scale: int) -> Column:
@@ -96,13 +100,13 @@ def share_of_total(c, scale: int = 2) -> Column:
     into one partition.
     """
     x = col_of(c)
-    return ratio(as_count_decimal(x) * HUNDRED, as_count_decimal(F.sum(x).over(Window.partitionBy())), scale)
+    return ratio(as_count_decimal(x) * hundred(), as_count_decimal(F.sum(x).over(Window.partitionBy())), scale)
 
 
 def decimal_share_of_total(c, scale: int = 2) -> Column:
     """Like :func:`share_of_total` for decimal amounts (revenue shares)."""
     x = col_of(c)
-    return ratio(x * HUNDRED, F.sum(x).over(Window.partitionBy()), scale)
+    return ratio(x * hundred(), F.sum(x).over(Window.partitionBy()), scale)
 
 
 def elapsed(start, end, unit_seconds: int) -> Column:

@@ -77,8 +77,12 @@ def invalid_timestamps(raw: DataFrame, table: str) -> DataFrame:
 
 
 def raw_timestamp_validation(raw: dict[str, DataFrame]) -> DataFrame:
-    """Every invalid raw time value, one row per value per input row, so a load can stop before silver."""
-    return _union_all([invalid_timestamps(raw[table], table) for table in TIME_COLUMNS])
+    """Every invalid raw time value, one row per value per input row, so a load can stop before silver.
+
+    Checks the time columns of each of raw_orders, raw_order_items and
+    raw_reviews that ``raw`` holds.
+    """
+    return _union_all([invalid_timestamps(raw[table], table) for table in TIME_COLUMNS if table in raw])
 
 
 def duplicate_key_profile(raw: DataFrame, table: str) -> DataFrame:

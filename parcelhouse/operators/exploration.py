@@ -9,9 +9,10 @@ from parcelhouse.functions.expressions import delivered, rounded_mean, share_of_
 from parcelhouse.functions.reference_sql import exact_mean, exact_percent
 from parcelhouse.operators.dimensions import with_dimension
 
-# Relative standard deviation for the approximate distinct counts: a quarter of
-# the 2% error budget, so the budget holds with a wide margin.
-APPROX_DISTINCT_RSD = 0.005
+# log2 of the HyperLogLog register count for approximate distinct counts:
+# 2^16 registers give a relative standard error of about 0.4%, so a 2% error
+# budget holds with a margin of about five standard errors.
+APPROX_DISTINCT_LG_K = 16
 
 
 def _overview(fact: DataFrame, distinct_count) -> DataFrame:
@@ -30,9 +31,13 @@ def dataset_overview(fact: DataFrame) -> DataFrame:
     return _overview(fact, F.count_distinct)
 
 
-def dataset_overview_approx(fact: DataFrame, rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:
-    """The overview with HyperLogLog++ distinct counts: one pass, no shuffle of distinct keys."""
-    return _overview(fact, lambda c: F.approx_count_distinct(c, rsd))
+def dataset_overview_approx(fact: DataFrame, lg_k: int = APPROX_DISTINCT_LG_K) -> DataFrame:
+    """The overview with HyperLogLog sketches for the distinct counts.
+
+    Each task folds its rows into a fixed-size sketch (64 KB at the default
+    size) and only sketches are shuffled, instead of every distinct key.
+    """
+    return _overview(fact, lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)))
 
 
 def order_status_distribution(fact: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Schemas of the tables written through this object, so reading them back
+        # needs no Parquet footer inference.
+        self._schemas: dict[tuple[str, str], object] = {}
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -80,18 +84,42 @@ class Warehouse:
         """Point the catalog name ``layer.name`` at the stored folder (metadata only; no data moves)."""
         self.ensure_namespace(layer)
         self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-        self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{self.path(layer, name)}'")
+        schema = self._schemas.get((layer, name))
+        if schema is None:
+            self.spark.catalog.createTable(f"{layer}.{name}", path=self.path(layer, name), source="parquet")
+        else:
+            self.spark.catalog.createTable(f"{layer}.{name}", path=self.path(layer, name), source="parquet", schema=schema)
+
+    def _store(self, layer: str, name: str, df: DataFrame, mode: str) -> None:
+        df.write.mode(SAVE_MODES[mode.lower()]).parquet(self.path(layer, name))
+        self._schemas[(layer, name)] = df.schema
+        self.register(layer, name)
 
     def write(self, layer: str, name: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
         """Store one table with the save mode and return it as read back from storage."""
-        save_mode = SAVE_MODES[mode.lower()]
         self.ensure_namespace(layer)
-        df.write.mode(save_mode).parquet(self.path(layer, name))
-        self.register(layer, name)
+        self._store(layer, name, df, mode)
         return self.read(layer, name)
 
+    def write_many(self, layer: str, tables: dict[str, DataFrame], modes: dict[str, str] | None = None) -> dict[str, DataFrame]:
+        """Store several tables of one layer at once; return them as read back from storage.
+
+        The writes are independent Spark jobs submitted from a small thread pool,
+        so the scheduler runs them side by side and small tables do not leave the
+        cluster idle. ``modes`` maps table names to save modes (default ``overwrite``).
+        """
+        modes = modes or {}
+        self.ensure_namespace(layer)
+        with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 8))) as pool:
+            futures = [pool.submit(self._store, layer, name, df, modes.get(name, "overwrite")) for name, df in tables.items()]
+            for future in futures:
+                future.result()
+        return {name: self.read(layer, name) for name in tables}
+
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        schema = self._schemas.get((layer, name))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(layer, name))
 
     def counts(self, layer: str, names, label_column: str = "table_name", count_column: str = "rows", prefix: str = "") -> DataFrame:
         """One row per stored table: its label and its stored row count (a footer-only Parquet count)."""

@@ -1,9 +1,10 @@
 """The warehouse build: raw inputs to stored bronze, silver and gold layers, reporting views and stored reports.
 
-The build is a fixed sequence of table writes. Every table is computed from the
-stored tables of the layer below (read back from Parquet), so each write is
-its own short lineage, and a stopped build can resume at the first table that
-was not committed.
+The build writes layer after layer; the tables of one layer are independent
+and are written side by side. Every table is computed from the stored tables
+of the layer below (read back from Parquet), so each write is its own short
+lineage, and a stopped build can resume at the first table that was not
+committed.
 """
 
 from __future__ import annotations
@@ -42,10 +43,8 @@ def stored_layer(warehouse: Warehouse, layer: str, names) -> dict[str, DataFrame
 
 def check_order_timestamps(bronze: dict[str, DataFrame]) -> None:
     """Stop the build before silver when any order or order-line time is malformed."""
-    bad = raw_timestamp_validation(
-        {"raw_orders": bronze["raw_orders"], "raw_order_items": bronze["raw_order_items"], "raw_reviews": bronze["raw_reviews"]}
-    ).where(F.col("table_name") != "raw_reviews")
-    sample = bad.limit(5).collect()
+    checked = {name: bronze[name] for name in ("raw_orders", "raw_order_items")}
+    sample = raw_timestamp_validation(checked).limit(5).collect()
     if sample:
         shown = ", ".join(f"{r.table_name}.{r.column_name}={r.bad_value!r}" for r in sample)
         raise MalformedTimestamps(f"malformed time text before cleaning: {shown}")
@@ -57,9 +56,8 @@ def load_bronze_layer(warehouse: Warehouse, raw: dict[str, DataFrame], mode: str
     With ``mode='append'`` seven tables keep their earlier rows and receive the
     new ones while reviews are replaced, as a repeated load does.
     """
-    for name in RAW_TABLES:
-        table_mode = "overwrite" if name in REPLACED_ON_LOAD else mode
-        warehouse.write(BRONZE, name, bronze_table(raw[name], name), table_mode)
+    modes = {name: "overwrite" if name in REPLACED_ON_LOAD else mode for name in RAW_TABLES}
+    warehouse.write_many(BRONZE, {name: bronze_table(raw[name], name) for name in RAW_TABLES}, modes)
     return warehouse.counts(BRONZE, RAW_TABLES)
 
 
@@ -74,17 +72,13 @@ def _gold_plan(warehouse: Warehouse) -> dict[str, DataFrame]:
 def clean_silver_layer(warehouse: Warehouse) -> DataFrame:
     """Clean the stored bronze tables into the seven silver tables; return (layer, count) per table."""
     check_order_timestamps(stored_layer(warehouse, BRONZE, RAW_TABLES))
-    plan = _silver_plan(warehouse)
-    for name in SILVER_TABLES:
-        warehouse.write(SILVER, name, plan[name])
+    warehouse.write_many(SILVER, _silver_plan(warehouse))
     return warehouse.counts(SILVER, SILVER_TABLES, label_column="layer", count_column="count", prefix="silver.")
 
 
 def build_gold_layer(warehouse: Warehouse) -> DataFrame:
     """Build the star schema from the stored silver tables; return (table_name, rows) per gold table."""
-    plan = _gold_plan(warehouse)
-    for name in GOLD_TABLES:
-        warehouse.write(GOLD, name, plan[name])
+    warehouse.write_many(GOLD, _gold_plan(warehouse))
     return warehouse.counts(GOLD, GOLD_TABLES)
 
 
@@ -144,13 +138,15 @@ def build_warehouse(warehouse: Warehouse, raw: dict[str, DataFrame], resume: boo
         SILVER: lambda: _silver_plan(warehouse),
         GOLD: lambda: _gold_plan(warehouse),
     }
-    built: dict[str, dict[str, DataFrame]] = {}
-    for layer, name in BUILD_ORDER[start:]:
-        if layer == SILVER and layer not in built:
+    remaining = BUILD_ORDER[start:]
+    for layer in (BRONZE, SILVER, GOLD):
+        names = [name for step_layer, name in remaining if step_layer == layer]
+        if not names:
+            continue
+        if layer == SILVER:
             check_order_timestamps(stored_layer(warehouse, BRONZE, RAW_TABLES))
-        if layer not in built:
-            built[layer] = plans[layer]()
-        warehouse.write(layer, name, built[layer][name])
+        plan = plans[layer]()
+        warehouse.write_many(layer, {name: plan[name] for name in names})
     publish_reporting_views(warehouse)
     return _stored_counts(warehouse)
 
@@ -199,8 +195,7 @@ def run_all_reports(warehouse: Warehouse) -> DataFrame:
     gold = {**gold, "fact_logistics": fact}
     plans = report_plans(gold)
     try:
-        for name, df in plans.items():
-            warehouse.write(REPORTS, name, df)
+        warehouse.write_many(REPORTS, plans)
     finally:
         fact.unpersist()
     return warehouse.counts(REPORTS, list(plans), label_column="report_name")
