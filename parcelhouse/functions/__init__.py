@@ -2,9 +2,9 @@
 
 from parcelhouse.functions.expressions import (
     count_where,
-    decimal_share_of_total,
     delivered,
     elapsed,
+    exact_ratio,
     month_text,
     parse_timestamp_text,
     percent,
@@ -16,9 +16,9 @@ from parcelhouse.functions.expressions import (
 
 __all__ = [
     "count_where",
-    "decimal_share_of_total",
     "delivered",
     "elapsed",
+    "exact_ratio",
     "month_text",
     "parse_timestamp_text",
     "percent",

@@ -63,7 +63,8 @@ def exact_ratio(numerator: str, denominator: str, scale: int) -> Column:
     which can round a result the wrong way. Here the quotient is computed with
     integral division: ``sign * ((2|a| * 10^s + |b|) div 2|b|) / 10^s``.
     ``numerator`` and ``denominator`` are SQL expressions over columns of the
-    DataFrame (for example ``"sum_cents * 100"``).
+    DataFrame (for example ``"sum_cents * 100"``). The rounded result times
+    10^scale must fit in a long, which percentages always do.
     """
     m = 10**scale
     a = f"cast(({numerator}) as decimal(38,0))"
@@ -103,12 +104,6 @@ def share_of_total(c, scale: int = 2) -> Column:
     return ratio(as_count_decimal(x) * hundred(), as_count_decimal(F.sum(x).over(Window.partitionBy())), scale)
 
 
-def decimal_share_of_total(c, scale: int = 2) -> Column:
-    """Like :func:`share_of_total` for decimal amounts (revenue shares)."""
-    x = col_of(c)
-    return ratio(x * hundred(), F.sum(x).over(Window.partitionBy()), scale)
-
-
 def elapsed(start, end, unit_seconds: int) -> Column:
     """(end - start) in units of ``unit_seconds``, rounded to 2 places; NULL if either end is NULL.
 

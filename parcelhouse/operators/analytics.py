@@ -415,3 +415,116 @@ WHERE f.total_delivery_days IS NOT NULL
 GROUP BY c.customer_state
 ORDER BY avg_delivery_days DESC NULLS FIRST
 """
+
+
+# Further analyses: where in the chain time is lost, and when.
+
+
+def stage_durations_by_seller_state(fact: DataFrame, dim_sellers: DataFrame) -> DataFrame:
+    """Mean time per stage (approval, seller dispatch, carrier transit, total) per seller state, delivered orders.
+
+    Splits the delivery time into the part the seller controls (approval to
+    carrier pickup) and the carrier's part (pickup to delivery); states whose
+    sellers dispatch slowest come first.
+    """
+    joined = _delivered_with_sellers(fact, dim_sellers, "approval_hours", "dispatch_days", "transit_days", "total_delivery_days")
+    return (
+        joined.groupBy("seller_state")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            rounded_mean("approval_hours", 2).cast("decimal(38,2)").alias("avg_approval_hours"),
+            rounded_mean("dispatch_days", 2).cast("decimal(38,2)").alias("avg_dispatch_days"),
+            rounded_mean("transit_days", 2).cast("decimal(38,2)").alias("avg_transit_days"),
+            rounded_mean("total_delivery_days", 2).cast("decimal(38,2)").alias("avg_total_delivery_days"),
+        )
+        .orderBy(F.col("avg_dispatch_days").desc_nulls_first())
+    )
+
+
+def handover_breach_by_seller_state(orders: DataFrame, order_items: DataFrame, dim_sellers: DataFrame) -> DataFrame:
+    """Order lines handed to the carrier after the seller's shipping deadline, per seller state.
+
+    Every cleaned line with a deadline meets its order's carrier pickup time;
+    a pickup later than the deadline is a late handover. The margin is the mean
+    of (deadline - pickup) in hours, positive when lines go out early.
+    """
+    lines = order_items.where(F.col("shipping_limit_ts").isNotNull()).select("order_id", "seller_id", "shipping_limit_ts")
+    picked = orders.where(F.col("carrier_pickup_ts").isNotNull()).select("order_id", "carrier_pickup_ts")
+    joined = with_dimension(lines.join(picked, "order_id"), dim_sellers, "seller_id", ["seller_state"])
+    margin_seconds = (F.col("shipping_limit_ts") - F.col("carrier_pickup_ts")).cast("decimal(18,6)")
+    grouped = joined.groupBy("seller_state").agg(
+        F.count(F.lit(1)).alias("lines"),
+        count_where(F.col("carrier_pickup_ts") > F.col("shipping_limit_ts")).alias("late_handovers"),
+        F.sum(margin_seconds).alias("margin_seconds"),
+    )
+    return grouped.select(
+        "seller_state",
+        "lines",
+        "late_handovers",
+        percent("late_handovers", "lines").cast("decimal(38,2)").alias("handover_breach_pct"),
+        ratio(F.col("margin_seconds"), as_count_decimal("lines") * F.lit(3600).cast("decimal(4,0)"), 2)
+        .cast("decimal(38,2)")
+        .alias("avg_handover_margin_hours"),
+    ).orderBy(F.col("handover_breach_pct").desc_nulls_first())
+
+
+def orders_by_weekday(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Orders, delivered orders, on-time share and mean delivery days by purchase day of week (0 = Sunday).
+
+    Reads the calendar dimension; it holds one row per date, so the join
+    neither drops nor repeats a dated order.
+    """
+    joined = fact.select("order_date", "delivery_status", "total_delivery_days").join(
+        dim_date.select("order_date", "day_of_week"), "order_date"
+    )
+    grouped = joined.groupBy("day_of_week").agg(
+        F.count(F.lit(1)).alias("orders"),
+        count_where(delivered()).alias("delivered_orders"),
+        count_where(F.col("delivery_status") == ON_TIME).alias("on_time"),
+        rounded_mean("total_delivery_days", 1).cast("decimal(38,1)").alias("avg_delivery_days"),
+    )
+    return grouped.select(
+        "day_of_week",
+        "orders",
+        "delivered_orders",
+        percent("on_time", "delivered_orders").cast("decimal(38,2)").alias("on_time_pct"),
+        "avg_delivery_days",
+    ).orderBy("day_of_week")
+
+
+STAGE_DURATIONS_BY_SELLER_STATE_SQL = f"""
+SELECT s.seller_state, COUNT(*) AS orders,
+       {exact_mean("f.approval_hours", 2, 2)} AS avg_approval_hours,
+       {exact_mean("f.dispatch_days", 2, 2)} AS avg_dispatch_days,
+       {exact_mean("f.transit_days", 2, 2)} AS avg_transit_days,
+       {exact_mean("f.total_delivery_days", 2, 2)} AS avg_total_delivery_days
+FROM fact_logistics f JOIN dim_sellers s ON f.seller_id = s.seller_id
+WHERE f.delivery_status IN ('On Time', 'Late')
+GROUP BY s.seller_state
+ORDER BY avg_dispatch_days DESC NULLS FIRST
+"""
+
+HANDOVER_BREACH_BY_SELLER_STATE_SQL = f"""
+SELECT s.seller_state, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE o.carrier_pickup_ts > i.shipping_limit_ts) AS late_handovers,
+       {exact_percent("COUNT(*) FILTER (WHERE o.carrier_pickup_ts > i.shipping_limit_ts)", "COUNT(*)")} AS handover_breach_pct,
+       {exact_round_div("SUM(epoch_us(i.shipping_limit_ts) - epoch_us(o.carrier_pickup_ts))", "COUNT(*) * 3600000000", 2)}
+         AS avg_handover_margin_hours
+FROM silver_order_items i
+JOIN silver_orders o ON i.order_id = o.order_id
+JOIN dim_sellers s ON i.seller_id = s.seller_id
+WHERE i.shipping_limit_ts IS NOT NULL AND o.carrier_pickup_ts IS NOT NULL
+GROUP BY s.seller_state
+ORDER BY handover_breach_pct DESC NULLS FIRST
+"""
+
+ORDERS_BY_WEEKDAY_SQL = f"""
+SELECT d.day_of_week, COUNT(*) AS orders,
+       COUNT(*) FILTER (WHERE f.delivery_status IN ('On Time', 'Late')) AS delivered_orders,
+       {exact_percent("COUNT(*) FILTER (WHERE f.delivery_status = 'On Time')",
+                      "COUNT(*) FILTER (WHERE f.delivery_status IN ('On Time', 'Late'))")} AS on_time_pct,
+       CAST({exact_mean("f.total_delivery_days", 2, 1)} AS DECIMAL(38,1)) AS avg_delivery_days
+FROM fact_logistics f JOIN dim_date d ON f.order_date = d.order_date
+GROUP BY d.day_of_week
+ORDER BY d.day_of_week
+"""

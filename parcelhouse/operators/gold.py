@@ -2,8 +2,9 @@
 
 The fact joins each cleaned order to its line number 1, its payment total and
 its review score. Payments and reviews are already one row per order_id, and
-all three joins are on order_id, so Spark shuffles every input once on that key
-and runs the three sort-merge joins inside one stage without re-partitioning.
+all three joins are on the same key, so Spark shuffles every input once and
+runs the three sort-merge joins inside one stage without re-partitioning. Hot
+order ids are salted over several tasks (see :mod:`parcelhouse.operators.skew`).
 """
 
 from __future__ import annotations
@@ -19,6 +20,16 @@ from parcelhouse.functions.expressions import (
     share_of_total,
 )
 from parcelhouse.functions.reference_sql import exact_elapsed, exact_mean, exact_percent
+from parcelhouse.operators.skew import (
+    DEFAULT_HOT_KEYS,
+    LIGHT_IS_LEFT,
+    SALT,
+    HotKeyPolicy,
+    hot_keys,
+    salt_left,
+    salt_lookup,
+    salt_right,
+)
 
 ON_TIME, LATE, NOT_DELIVERED = "On Time", "Late", "Not Delivered"
 
@@ -113,13 +124,25 @@ def order_sla_status(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", sla_status_column())
 
 
-def fact_logistics(orders: DataFrame, order_items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
+def fact_logistics(
+    orders: DataFrame,
+    order_items: DataFrame,
+    payments: DataFrame | None,
+    reviews: DataFrame | None,
+    hot_key_policy: HotKeyPolicy | None = DEFAULT_HOT_KEYS,
+) -> DataFrame:
     """The order-level fact.
 
     Each order row meets every line numbered 1 of its order (one output row per
     match, or one row with NULL line fields when there is none; a later line is
     never promoted), then its payment total and review score. All revenue
     therefore counts line 1 only.
+
+    Payments and reviews hold one row per order, so joining them never changes
+    the number of fact rows; pass ``None`` to leave a column NULL when a report
+    does not read it, and the join is skipped. All joins are on order_id in
+    one stage; hot order ids are spread over several tasks as described in
+    :mod:`parcelhouse.operators.skew` (``hot_key_policy=None`` turns that off).
     """
     line_one = order_items.where(F.col("order_item_id") == 1).select(
         "order_id",
@@ -127,10 +150,28 @@ def fact_logistics(orders: DataFrame, order_items: DataFrame, payments: DataFram
         "product_id",
         F.col("price").alias("product_price"),
         "freight_value",
+        F.lit(True).alias("__line"),
     )
-    pay = payments.select("order_id", "total_payment")
-    rev = reviews.select("order_id", "avg_review_score")
-    joined = orders.join(line_one, "order_id", "left").join(pay, "order_id", "left").join(rev, "order_id", "left")
+    pay = payments.select("order_id", "total_payment") if payments is not None else None
+    rev = reviews.select("order_id", "avg_review_score") if reviews is not None else None
+    if hot_key_policy is None:
+        joined = orders.join(line_one, "order_id", "left")
+        for side in (pay, rev):
+            if side is not None:
+                joined = joined.join(side, "order_id", "left")
+    else:
+        hot = hot_keys(orders, line_one, "order_id", hot_key_policy)
+        keys = ["order_id", SALT]
+        joined = salt_left(orders, hot, "order_id", hot_key_policy).join(
+            salt_right(line_one, hot, "order_id", hot_key_policy), keys, "left"
+        )
+        for side in (pay, rev):
+            if side is not None:
+                joined = joined.join(salt_lookup(side, hot, "order_id", hot_key_policy), keys, "left")
+        # Where orders were replicated over the buckets, a copy that met no line in its bucket is not a result row.
+        joined = joined.where(~(F.coalesce(F.col(LIGHT_IS_LEFT), F.lit(False)) & F.col("__line").isNull()))
+    total_payment = F.col("total_payment") if pay is not None else F.lit(None).cast("decimal(20,2)")
+    review = F.col("avg_review_score") if rev is not None else F.lit(None).cast("decimal(2,1)")
     return joined.select(
         "order_id",
         "customer_id",
@@ -141,8 +182,8 @@ def fact_logistics(orders: DataFrame, order_items: DataFrame, payments: DataFram
         "product_price",
         "freight_value",
         (F.col("product_price") + F.col("freight_value")).cast("decimal(11,2)").alias("total_order_value"),
-        "total_payment",
-        "avg_review_score",
+        total_payment.alias("total_payment"),
+        review.alias("avg_review_score"),
         *stage_duration_columns(),
         sla_status_column(),
     )

@@ -49,9 +49,15 @@ def silver_from_raw(spark: SparkSession, raw_dir: str, names=silver.SILVER_TABLE
     return {name: _SILVER_BUILDERS[name](*[read_raw(spark, raw_dir, t) for t in SILVER_INPUTS[name]]) for name in names}
 
 
-def fact_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
-    s = silver_from_raw(spark, raw_dir, ("orders", "order_items", "payments", "reviews"))
-    return gold.fact_logistics(s["orders"], s["order_items"], s["payments"], s["reviews"])
+def fact_from_raw(spark: SparkSession, raw_dir: str, extras=("payments", "reviews")) -> DataFrame:
+    """The fact as a lazy plan over the raw tables.
+
+    ``extras`` names the per-order inputs to join (``payments``, ``reviews``);
+    reports that read neither total_payment nor avg_review_score leave them out,
+    which changes no row and saves their scans and shuffles.
+    """
+    s = silver_from_raw(spark, raw_dir, ("orders", "order_items", *extras))
+    return gold.fact_logistics(s["orders"], s["order_items"], s.get("payments"), s.get("reviews"))
 
 
 def _dim(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
@@ -130,7 +136,7 @@ def csv_bronze_roundtrip(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def seller_state_sla_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw orders, lines, sellers, payments and reviews straight to the SLA breach rate per seller state."""
-    return analytics.sla_breach_by_seller_state(fact_from_raw(spark, raw_dir), _dim(spark, raw_dir, "dim_sellers"))
+    return analytics.sla_breach_by_seller_state(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_sellers"))
 
 
 # Bronze tables, each stored and read back.
@@ -284,22 +290,22 @@ def order_sla_status(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def fact_row_count(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Size of the fact."""
-    return gold.fact_row_count(fact_from_raw(spark, raw_dir))
+    return gold.fact_row_count(fact_from_raw(spark, raw_dir, ()))
 
 
 def fact_preview(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Ten fact rows with the smallest order ids."""
-    return gold.fact_preview(fact_from_raw(spark, raw_dir))
+    return gold.fact_preview(fact_from_raw(spark, raw_dir, ("reviews",)))
 
 
 def sla_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders, share and mean days per delivery status."""
-    return gold.sla_summary(fact_from_raw(spark, raw_dir))
+    return gold.sla_summary(fact_from_raw(spark, raw_dir, ()))
 
 
 def delivery_status_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Fact rows per delivery status."""
-    return gold.delivery_status_counts(fact_from_raw(spark, raw_dir))
+    return gold.delivery_status_counts(fact_from_raw(spark, raw_dir, ()))
 
 
 # Exploratory queries.
@@ -307,32 +313,32 @@ def delivery_status_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def dataset_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One-row profile of the fact."""
-    return exploration.dataset_overview(fact_from_raw(spark, raw_dir))
+    return exploration.dataset_overview(fact_from_raw(spark, raw_dir, ()))
 
 
 def dataset_overview_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One-row profile of the fact with approximate distinct counts."""
-    return exploration.dataset_overview_approx(fact_from_raw(spark, raw_dir))
+    return exploration.dataset_overview_approx(fact_from_raw(spark, raw_dir, ()))
 
 
 def order_status_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Count and share per order status."""
-    return exploration.order_status_distribution(fact_from_raw(spark, raw_dir))
+    return exploration.order_status_distribution(fact_from_raw(spark, raw_dir, ()))
 
 
 def delivery_status_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Count and mean days of delivered orders per status."""
-    return exploration.delivery_status_breakdown(fact_from_raw(spark, raw_dir))
+    return exploration.delivery_status_breakdown(fact_from_raw(spark, raw_dir, ()))
 
 
 def top_categories_by_volume(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The ten categories with the most orders."""
-    return exploration.top_categories_by_volume(fact_from_raw(spark, raw_dir), _dim(spark, raw_dir, "dim_products"))
+    return exploration.top_categories_by_volume(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_products"))
 
 
 def delivery_days_by_seller_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Mean delivery days per seller state."""
-    return exploration.delivery_days_by_seller_state(fact_from_raw(spark, raw_dir), _dim(spark, raw_dir, "dim_sellers"))
+    return exploration.delivery_days_by_seller_state(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_sellers"))
 
 
 # Analyses.
@@ -340,67 +346,84 @@ def delivery_days_by_seller_state(spark: SparkSession, raw_dir: str) -> DataFram
 
 def monthly_revenue_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly orders and revenue with growth over the previous month."""
-    return analytics.monthly_revenue_growth(fact_from_raw(spark, raw_dir))
+    return analytics.monthly_revenue_growth(fact_from_raw(spark, raw_dir, ()))
 
 
 def cumulative_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily revenue and its running total."""
-    return analytics.cumulative_revenue(fact_from_raw(spark, raw_dir))
+    return analytics.cumulative_revenue(fact_from_raw(spark, raw_dir, ()))
 
 
 def sla_breach_by_seller_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Late share of delivered orders per seller state."""
-    return analytics.sla_breach_by_seller_state(fact_from_raw(spark, raw_dir), _dim(spark, raw_dir, "dim_sellers"))
+    return analytics.sla_breach_by_seller_state(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_sellers"))
 
 
 def top_sellers_per_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Top-ranked sellers by on-time rate in each state."""
-    return analytics.top_sellers_per_state(fact_from_raw(spark, raw_dir), _dim(spark, raw_dir, "dim_sellers"))
+    return analytics.top_sellers_per_state(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_sellers"))
 
 
 def delay_segmentation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Late orders bucketed by days past the promise."""
-    return analytics.delay_segmentation(fact_from_raw(spark, raw_dir))
+    return analytics.delay_segmentation(fact_from_raw(spark, raw_dir, ()))
 
 
 def freight_to_price_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Freight as a share of price for the fifteen highest categories."""
-    return analytics.freight_to_price_by_category(fact_from_raw(spark, raw_dir), _dim(spark, raw_dir, "dim_products"))
+    return analytics.freight_to_price_by_category(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_products"))
 
 
 def review_by_delivery_status(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Review scores of on-time and late orders."""
-    return analytics.review_by_delivery_status(fact_from_raw(spark, raw_dir))
+    return analytics.review_by_delivery_status(fact_from_raw(spark, raw_dir, ("reviews",)))
 
 
 def customer_retention_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
     """People by number of orders placed."""
-    return analytics.customer_retention_segments(fact_from_raw(spark, raw_dir), _dim(spark, raw_dir, "dim_customers"))
+    return analytics.customer_retention_segments(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_customers"))
 
 
 def rolling_daily_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily orders with a seven-row rolling mean."""
-    return analytics.rolling_daily_orders(fact_from_raw(spark, raw_dir))
+    return analytics.rolling_daily_orders(fact_from_raw(spark, raw_dir, ()))
 
 
 def category_revenue_share(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Revenue share per category."""
-    return analytics.category_revenue_share(fact_from_raw(spark, raw_dir), _dim(spark, raw_dir, "dim_products"))
+    return analytics.category_revenue_share(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_products"))
 
 
 def monthly_sla_by_seller_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     """SLA breach rate per month and seller state."""
-    return analytics.monthly_sla_by_seller_state(fact_from_raw(spark, raw_dir), _dim(spark, raw_dir, "dim_sellers"))
+    return analytics.monthly_sla_by_seller_state(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_sellers"))
 
 
 def delivery_days_by_customer_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Mean delivery days per customer state."""
-    return analytics.delivery_days_by_customer_state(fact_from_raw(spark, raw_dir), _dim(spark, raw_dir, "dim_customers"))
+    return analytics.delivery_days_by_customer_state(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_customers"))
 
 
 def delivery_days_percentiles_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of delivery days per seller state."""
-    return analytics.delivery_days_percentiles_by_state(fact_from_raw(spark, raw_dir), _dim(spark, raw_dir, "dim_sellers"))
+    return analytics.delivery_days_percentiles_by_state(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_sellers"))
+
+
+def stage_durations_by_seller_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean approval, dispatch, transit and total time per seller state."""
+    return analytics.stage_durations_by_seller_state(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_sellers"))
+
+
+def handover_breach_by_seller_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Lines handed to the carrier after the seller's deadline, per seller state."""
+    s = silver_from_raw(spark, raw_dir, ("orders", "order_items"))
+    return analytics.handover_breach_by_seller_state(s["orders"], s["order_items"], _dim(spark, raw_dir, "dim_sellers"))
+
+
+def orders_by_weekday(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders and on-time share by purchase day of week."""
+    orders = silver_from_raw(spark, raw_dir, ("orders",))["orders"]
+    return analytics.orders_by_weekday(fact_from_raw(spark, raw_dir, ()), gold.dim_date(orders))
 
 
 # Reporting views as DataFrames.
@@ -408,12 +431,12 @@ def delivery_days_percentiles_by_state(spark: SparkSession, raw_dir: str) -> Dat
 
 def seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per-seller logistics scorecard."""
-    return reports.seller_scorecard(fact_from_raw(spark, raw_dir), _dim(spark, raw_dir, "dim_sellers"))
+    return reports.seller_scorecard(fact_from_raw(spark, raw_dir, ("reviews",)), _dim(spark, raw_dir, "dim_sellers"))
 
 
 def monthly_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly logistics KPIs over delivered orders."""
-    return reports.monthly_kpis(fact_from_raw(spark, raw_dir))
+    return reports.monthly_kpis(fact_from_raw(spark, raw_dir, ("reviews",)))
 
 
 # Audits.

@@ -112,6 +112,9 @@ _BODIES: dict[str, str] = {
     "seller_state_sla_from_raw": analytics.SLA_BREACH_BY_SELLER_STATE_SQL,
     "monthly_sla_by_seller_state": analytics.MONTHLY_SLA_BY_SELLER_STATE_SQL,
     "delivery_days_by_customer_state": analytics.DELIVERY_DAYS_BY_CUSTOMER_STATE_SQL,
+    "stage_durations_by_seller_state": analytics.STAGE_DURATIONS_BY_SELLER_STATE_SQL,
+    "handover_breach_by_seller_state": analytics.HANDOVER_BREACH_BY_SELLER_STATE_SQL,
+    "orders_by_weekday": analytics.ORDERS_BY_WEEKDAY_SQL,
     "raw_timestamp_validation": audits.RAW_TIMESTAMP_VALIDATION_SQL,
     "raw_duplicate_key_audit": audits.RAW_DUPLICATE_KEY_AUDIT_SQL,
     "orphan_reference_audit": audits.ORPHAN_REFERENCE_AUDIT_SQL,
