@@ -30,13 +30,21 @@ WAREHOUSE_DIR_KEY = "parcelhouse.warehouse.dir"
 
 
 def warehouse_base(spark: SparkSession) -> str:
-    """The shared folder for stored warehouses.
+    """The shared folder under which warehouse runs are stored.
 
-    ``parcelhouse.warehouse.dir`` when set, otherwise the session's
-    ``spark.sql.warehouse.dir`` (the shared location Spark itself stores tables in).
+    In order: the session setting ``parcelhouse.warehouse.dir``; a
+    ``parcelhouse`` folder inside ``spark.checkpoint.dir``, the shared folder a
+    cluster names for durable intermediate data; the session's
+    ``spark.sql.warehouse.dir``. Every executor must reach the folder, so on a
+    cluster it is a distributed file system or object store path.
     """
-    base = spark.conf.get(WAREHOUSE_DIR_KEY, None) or spark.conf.get("spark.sql.warehouse.dir")
-    return base.rstrip("/")
+    explicit = spark.conf.get(WAREHOUSE_DIR_KEY, None)
+    if explicit:
+        return explicit.rstrip("/")
+    checkpoint_dir = spark.conf.get("spark.checkpoint.dir", None)
+    if checkpoint_dir:
+        return checkpoint_dir.rstrip("/") + "/parcelhouse"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def new_run_root(spark: SparkSession, label: str = "warehouse") -> str:
