@@ -26,6 +26,7 @@ from parcelhouse.operators.skew import (
     SALT,
     HotKeyPolicy,
     hot_keys,
+    inputs_reach,
     salt_left,
     salt_lookup,
     salt_right,
@@ -141,8 +142,9 @@ def fact_logistics(
     Payments and reviews hold one row per order, so joining them never changes
     the number of fact rows; pass ``None`` to leave a column NULL when a report
     does not read it, and the join is skipped. All joins are on order_id in
-    one stage; hot order ids are spread over several tasks as described in
-    :mod:`parcelhouse.operators.skew` (``hot_key_policy=None`` turns that off).
+    one stage; for large inputs, hot order ids are spread over several tasks as
+    described in :mod:`parcelhouse.operators.skew` (``hot_key_policy=None``
+    turns that off).
     """
     line_one = order_items.where(F.col("order_item_id") == 1).select(
         "order_id",
@@ -154,7 +156,7 @@ def fact_logistics(
     )
     pay = payments.select("order_id", "total_payment") if payments is not None else None
     rev = reviews.select("order_id", "avg_review_score") if reviews is not None else None
-    if hot_key_policy is None:
+    if hot_key_policy is None or not inputs_reach([orders, order_items], hot_key_policy.min_input_bytes):
         joined = orders.join(line_one, "order_id", "left")
         for side in (pay, rev):
             if side is not None:

@@ -7,6 +7,9 @@ execution splits such partitions only when a stage holds a single join of two
 shuffled inputs; the fact joins three inputs to orders in one stage, so it
 spreads hot keys itself:
 
+0. **Only for large inputs.** Below ``min_input_bytes`` of input files the
+   whole join fits in a few tasks, so no key can dominate and the plain join
+   runs; the size is read from the file system for the DataFrames' input files.
 1. **Find hot keys.** A small sample of both sides' keys is counted; keys whose
    estimated row count reaches ``hot_rows`` are hot. The hot-key table is cut to
    the ``max_hot_keys`` heaviest keys (deterministically, so every use sees the
@@ -35,11 +38,13 @@ LIGHT_IS_LEFT = "__left_is_light"
 class HotKeyPolicy:
     """How hot keys are found and spread.
 
-    ``sample_fraction`` of each side's keys is counted; a key whose estimated
-    rows reach ``hot_rows`` is hot; at most ``max_hot_keys`` keys are spread,
-    each over ``buckets`` tasks.
+    Salting applies when the join's input files hold at least
+    ``min_input_bytes``. ``sample_fraction`` of each side's keys is counted; a
+    key whose estimated rows reach ``hot_rows`` is hot; at most
+    ``max_hot_keys`` keys are spread, each over ``buckets`` tasks.
     """
 
+    min_input_bytes: int = 1 << 30
     sample_fraction: float = 0.001
     hot_rows: int = 2_000_000
     max_hot_keys: int = 10_000
@@ -50,6 +55,29 @@ class HotKeyPolicy:
 DEFAULT_HOT_KEYS = HotKeyPolicy()
 
 
+# Past this many input files the inputs count as large without summing their sizes.
+MANY_FILES = 2000
+
+
+def inputs_reach(frames: list[DataFrame], min_bytes: int) -> bool:
+    """True when the files read by ``frames`` hold at least ``min_bytes`` (stops summing once reached)."""
+    if min_bytes <= 0:
+        return True
+    files = sorted({f for df in frames for f in df.inputFiles()})
+    if len(files) > MANY_FILES:
+        return True
+    spark = frames[0].sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in files:
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+        if total >= min_bytes:
+            return True
+    return False
+
+
 def hot_keys(left: DataFrame, right: DataFrame, key: str, policy: HotKeyPolicy) -> DataFrame:
     """(key, __left_is_light): the hot keys of a join, and whether the left side is the lighter one there.
 
@@ -79,8 +107,14 @@ def hot_keys(left: DataFrame, right: DataFrame, key: str, policy: HotKeyPolicy)
     )
 
 
+def _all_buckets(policy: HotKeyPolicy) -> Column:
+    return F.sequence(F.lit(0), F.lit(policy.buckets - 1))
+
+
 def _buckets(policy: HotKeyPolicy, every: Column, own: Column) -> Column:
-    return F.explode(F.when(F.col(LIGHT_IS_LEFT).isNull(), F.array(F.lit(0))).otherwise(F.when(every, F.sequence(F.lit(0), F.lit(policy.buckets - 1))).otherwise(own)))
+    """Bucket 0 for ordinary keys; for hot keys every bucket where ``every`` holds, else ``own``."""
+    hot_buckets = F.when(every, _all_buckets(policy)).otherwise(own)
+    return F.explode(F.when(F.col(LIGHT_IS_LEFT).isNull(), F.array(F.lit(0))).otherwise(hot_buckets))
 
 
 def own_bucket(policy: HotKeyPolicy) -> Column:
@@ -103,5 +137,5 @@ def salt_right(df: DataFrame, hot: DataFrame, key: str, policy: HotKeyPolicy) ->
 def salt_lookup(df: DataFrame, hot: DataFrame, key: str, policy: HotKeyPolicy) -> DataFrame:
     """A side with at most one row per key, replicated into every bucket of each hot key."""
     tagged = df.join(F.broadcast(hot), key, "left")
-    every = F.when(F.col(LIGHT_IS_LEFT).isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(policy.buckets - 1)))
+    every = F.when(F.col(LIGHT_IS_LEFT).isNull(), F.array(F.lit(0))).otherwise(_all_buckets(policy))
     return tagged.withColumn(SALT, F.explode(every)).drop(LIGHT_IS_LEFT)

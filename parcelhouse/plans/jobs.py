@@ -60,7 +60,8 @@ def fact_from_raw(spark: SparkSession, raw_dir: str, extras=("payments", "review
     return gold.fact_logistics(s["orders"], s["order_items"], s.get("payments"), s.get("reviews"))
 
 
-def _dim(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+def dimension_from_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    """A dimension (dim_sellers, dim_products or dim_customers) as a lazy plan over its raw table."""
     if name == "dim_sellers":
         return gold.dim_sellers(silver_from_raw(spark, raw_dir, ("sellers",))["sellers"])
     if name == "dim_products":
@@ -136,7 +137,7 @@ def csv_bronze_roundtrip(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def seller_state_sla_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw orders, lines, sellers, payments and reviews straight to the SLA breach rate per seller state."""
-    return analytics.sla_breach_by_seller_state(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_sellers"))
+    return analytics.sla_breach_by_seller_state(fact_from_raw(spark, raw_dir, ()), dimension_from_raw(spark, raw_dir, "dim_sellers"))
 
 
 # Bronze tables, each stored and read back.
@@ -254,17 +255,17 @@ def _gold(spark: SparkSession, raw_dir: str, name: str, df: DataFrame) -> DataFr
 
 def dim_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The stored customer dimension."""
-    return _gold(spark, raw_dir, "dim_customers", _dim(spark, raw_dir, "dim_customers"))
+    return _gold(spark, raw_dir, "dim_customers", dimension_from_raw(spark, raw_dir, "dim_customers"))
 
 
 def dim_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The stored seller dimension."""
-    return _gold(spark, raw_dir, "dim_sellers", _dim(spark, raw_dir, "dim_sellers"))
+    return _gold(spark, raw_dir, "dim_sellers", dimension_from_raw(spark, raw_dir, "dim_sellers"))
 
 
 def dim_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The stored product dimension."""
-    return _gold(spark, raw_dir, "dim_products", _dim(spark, raw_dir, "dim_products"))
+    return _gold(spark, raw_dir, "dim_products", dimension_from_raw(spark, raw_dir, "dim_products"))
 
 
 def dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -333,12 +334,12 @@ def delivery_status_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def top_categories_by_volume(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The ten categories with the most orders."""
-    return exploration.top_categories_by_volume(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_products"))
+    return exploration.top_categories_by_volume(fact_from_raw(spark, raw_dir, ()), dimension_from_raw(spark, raw_dir, "dim_products"))
 
 
 def delivery_days_by_seller_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Mean delivery days per seller state."""
-    return exploration.delivery_days_by_seller_state(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_sellers"))
+    return exploration.delivery_days_by_seller_state(fact_from_raw(spark, raw_dir, ()), dimension_from_raw(spark, raw_dir, "dim_sellers"))
 
 
 # Analyses.
@@ -356,12 +357,12 @@ def cumulative_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def sla_breach_by_seller_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Late share of delivered orders per seller state."""
-    return analytics.sla_breach_by_seller_state(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_sellers"))
+    return analytics.sla_breach_by_seller_state(fact_from_raw(spark, raw_dir, ()), dimension_from_raw(spark, raw_dir, "dim_sellers"))
 
 
 def top_sellers_per_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Top-ranked sellers by on-time rate in each state."""
-    return analytics.top_sellers_per_state(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_sellers"))
+    return analytics.top_sellers_per_state(fact_from_raw(spark, raw_dir, ()), dimension_from_raw(spark, raw_dir, "dim_sellers"))
 
 
 def delay_segmentation(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -371,7 +372,7 @@ def delay_segmentation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def freight_to_price_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Freight as a share of price for the fifteen highest categories."""
-    return analytics.freight_to_price_by_category(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_products"))
+    return analytics.freight_to_price_by_category(fact_from_raw(spark, raw_dir, ()), dimension_from_raw(spark, raw_dir, "dim_products"))
 
 
 def review_by_delivery_status(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -381,7 +382,7 @@ def review_by_delivery_status(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def customer_retention_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
     """People by number of orders placed."""
-    return analytics.customer_retention_segments(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_customers"))
+    return analytics.customer_retention_segments(fact_from_raw(spark, raw_dir, ()), dimension_from_raw(spark, raw_dir, "dim_customers"))
 
 
 def rolling_daily_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -391,33 +392,33 @@ def rolling_daily_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def category_revenue_share(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Revenue share per category."""
-    return analytics.category_revenue_share(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_products"))
+    return analytics.category_revenue_share(fact_from_raw(spark, raw_dir, ()), dimension_from_raw(spark, raw_dir, "dim_products"))
 
 
 def monthly_sla_by_seller_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     """SLA breach rate per month and seller state."""
-    return analytics.monthly_sla_by_seller_state(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_sellers"))
+    return analytics.monthly_sla_by_seller_state(fact_from_raw(spark, raw_dir, ()), dimension_from_raw(spark, raw_dir, "dim_sellers"))
 
 
 def delivery_days_by_customer_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Mean delivery days per customer state."""
-    return analytics.delivery_days_by_customer_state(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_customers"))
+    return analytics.delivery_days_by_customer_state(fact_from_raw(spark, raw_dir, ()), dimension_from_raw(spark, raw_dir, "dim_customers"))
 
 
 def delivery_days_percentiles_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of delivery days per seller state."""
-    return analytics.delivery_days_percentiles_by_state(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_sellers"))
+    return analytics.delivery_days_percentiles_by_state(fact_from_raw(spark, raw_dir, ()), dimension_from_raw(spark, raw_dir, "dim_sellers"))
 
 
 def stage_durations_by_seller_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Mean approval, dispatch, transit and total time per seller state."""
-    return analytics.stage_durations_by_seller_state(fact_from_raw(spark, raw_dir, ()), _dim(spark, raw_dir, "dim_sellers"))
+    return analytics.stage_durations_by_seller_state(fact_from_raw(spark, raw_dir, ()), dimension_from_raw(spark, raw_dir, "dim_sellers"))
 
 
 def handover_breach_by_seller_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Lines handed to the carrier after the seller's deadline, per seller state."""
     s = silver_from_raw(spark, raw_dir, ("orders", "order_items"))
-    return analytics.handover_breach_by_seller_state(s["orders"], s["order_items"], _dim(spark, raw_dir, "dim_sellers"))
+    return analytics.handover_breach_by_seller_state(s["orders"], s["order_items"], dimension_from_raw(spark, raw_dir, "dim_sellers"))
 
 
 def orders_by_weekday(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -431,7 +432,7 @@ def orders_by_weekday(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per-seller logistics scorecard."""
-    return reports.seller_scorecard(fact_from_raw(spark, raw_dir, ("reviews",)), _dim(spark, raw_dir, "dim_sellers"))
+    return reports.seller_scorecard(fact_from_raw(spark, raw_dir, ("reviews",)), dimension_from_raw(spark, raw_dir, "dim_sellers"))
 
 
 def monthly_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:

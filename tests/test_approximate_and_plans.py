@@ -33,7 +33,7 @@ def test_delivery_day_percentiles_are_within_one_percent_of_rank(spark, request,
     raw_dir = request.getfixturevalue(folder)
     out = jobs.delivery_days_percentiles_by_state(spark, raw_dir).collect()
     fact = jobs.fact_from_raw(spark, raw_dir)
-    sellers = jobs._dim(spark, raw_dir, "dim_sellers")
+    sellers = jobs.dimension_from_raw(spark, raw_dir, "dim_sellers")
     rows = (
         fact.where(F.col("delivery_status").isin("On Time", "Late") & F.col("total_delivery_days").isNotNull())
         .join(sellers, "seller_id")
@@ -81,5 +81,43 @@ def test_top_sellers_limit_ranks_before_the_state_shuffle(spark, sf001, capsys):
 
 
 def test_seller_dimension_join_is_a_broadcast_when_small(spark, sf001, capsys):
-    plan = formatted_plan(analytics.sla_breach_by_seller_state(jobs.fact_from_raw(spark, sf001), jobs._dim(spark, sf001, "dim_sellers")), capsys)
+    plan = formatted_plan(analytics.sla_breach_by_seller_state(jobs.fact_from_raw(spark, sf001), jobs.dimension_from_raw(spark, sf001, "dim_sellers")), capsys)
     assert "BroadcastHashJoin" in plan
+
+
+REPORT_JOBS = [
+    "seller_state_sla_from_raw",
+    "dataset_overview",
+    "order_status_distribution",
+    "top_categories_by_volume",
+    "monthly_revenue_growth",
+    "cumulative_revenue",
+    "top_sellers_per_state",
+    "delay_segmentation",
+    "freight_to_price_by_category",
+    "customer_retention_segments",
+    "rolling_daily_orders",
+    "category_revenue_share",
+    "seller_scorecard",
+    "monthly_kpis",
+    "raw_duplicate_key_audit",
+    "orphan_reference_audit",
+    "fact_invariant_checks",
+    "handover_breach_by_seller_state",
+]
+
+
+@pytest.mark.parametrize("name", REPORT_JOBS)
+def test_plans_stay_in_the_jvm_and_never_pair_all_rows(spark, sf001, capsys, name):
+    plan = formatted_plan(getattr(jobs, name)(spark, sf001), capsys)
+    for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert forbidden not in plan
+
+
+@pytest.mark.parametrize("name", ["monthly_revenue_growth", "cumulative_revenue", "rolling_daily_orders", "category_revenue_share"])
+def test_unpartitioned_windows_run_over_aggregated_rows(spark, sf001, capsys, name):
+    plan = formatted_plan(getattr(jobs, name)(spark, sf001), capsys)
+    tree = plan.split("\n\n")[0]
+    lines = tree.splitlines()
+    window_at = next(i for i, line in enumerate(lines) if "Window" in line)
+    assert any("HashAggregate" in line for line in lines[window_at:])

@@ -9,7 +9,7 @@ from parcelhouse.operators.skew import HotKeyPolicy, hot_keys
 from parcelhouse.sources.csv import multiset_difference
 from parcelhouse.sources.raw import read_raw
 
-SPREAD = HotKeyPolicy(sample_fraction=1.0, hot_rows=200, max_hot_keys=10, buckets=8)
+SPREAD = HotKeyPolicy(min_input_bytes=0, sample_fraction=1.0, hot_rows=200, max_hot_keys=10, buckets=8)
 
 
 def skewed_inputs(spark, raw_dir):
@@ -51,3 +51,11 @@ def test_hot_order_is_spread_over_buckets(spark, sf001):
     hot_id = orders.groupBy("order_id").count().orderBy(F.col("count").desc()).first().order_id
     per_task = salted.where(F.col("order_id") == hot_id).groupBy(F.spark_partition_id()).count().collect()
     assert len(per_task) > 1
+
+
+def test_small_inputs_take_the_plain_join(spark, sf001):
+    from parcelhouse.operators.skew import DEFAULT_HOT_KEYS, inputs_reach
+
+    orders = read_raw(spark, sf001, "raw_orders")
+    assert not inputs_reach([orders], DEFAULT_HOT_KEYS.min_input_bytes)
+    assert inputs_reach([orders], 1)
