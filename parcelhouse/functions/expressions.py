@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 COUNT_DECIMAL = "decimal(18,0)"
 
 # A time value is valid when it is exactly 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-dd'
-# and names a real calendar date and time; '' and NULL mean "no time".
-TIMESTAMP_TEXT_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
+# (hours 00-23, minutes and seconds 00-59) and names a real calendar date;
+# '' and NULL mean "no time". The shape is checked here, the calendar by a cast.
+TIMESTAMP_TEXT_SHAPE = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400

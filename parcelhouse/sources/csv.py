@@ -16,6 +16,8 @@ should therefore arrive as many files.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,16 +91,20 @@ def multiset_difference(name: str, expected: DataFrame, actual: DataFrame) -> Da
 
 
 def csv_bronze_roundtrip(warehouse, raw: dict[str, DataFrame]) -> DataFrame:
-    """Land each raw table as header CSV, load it into bronze with its declared schema, compare as multisets."""
+    """Land each raw table as header CSV, load it into bronze with its declared schema, compare as multisets.
+
+    The eight files are written side by side (independent Spark jobs), then
+    loaded and stored as one bronze layer.
+    """
     from parcelhouse.operators.bronze import bronze_table
 
-    parts = []
-    for name in RAW_TABLES:
-        source = bronze_table(raw[name], name)
-        landing = f"{warehouse.root}/landing/{name}"
-        write_csv_table(source, landing)
-        stored = warehouse.write("bronze", name, read_csv_table(warehouse.spark, landing, name))
-        parts.append(multiset_difference(name, source, stored))
+    sources = {name: bronze_table(raw[name], name) for name in RAW_TABLES}
+    landing = {name: f"{warehouse.root}/landing/{name}" for name in RAW_TABLES}
+    with ThreadPoolExecutor(max_workers=len(RAW_TABLES)) as pool:
+        for future in [pool.submit(write_csv_table, sources[name], landing[name]) for name in RAW_TABLES]:
+            future.result()
+    stored = warehouse.write_many("bronze", {name: read_csv_table(warehouse.spark, landing[name], name) for name in RAW_TABLES})
+    parts = [multiset_difference(name, sources[name], stored[name]) for name in RAW_TABLES]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -338,3 +338,28 @@ def test_exact_ratio_rounds_wide_values_half_away_from_zero(spark):
     )
     out = [r[0] for r in df.select(exact_ratio("a", "b", 0)).collect()]
     assert out == [D("98765432109877"), D("-3"), None]
+
+
+@pytest.mark.parametrize(
+    "text, valid",
+    [
+        ("2018-01-01 00:00:00", True),
+        ("2018-01-01", True),
+        ("", True),
+        (None, True),
+        ("2018-02-30 00:00:00", False),
+        ("2018-01-01 24:00:00", False),
+        ("2018-01-01 23:60:00", False),
+        ("2018-01-01 23:59:60", False),
+        ("2017-11-05T14:03", False),
+        ("31/12/2017", False),
+        (" 2018-01-01", False),
+        ("2018-01-01\n", False),
+        ("sem data", False),
+    ],
+)
+def test_time_text_validity(spark, text, valid):
+    from parcelhouse.functions.expressions import timestamp_text_is_valid
+
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(timestamp_text_is_valid("t")).collect()[0][0] is valid
