@@ -79,18 +79,51 @@ def silver_sellers(raw_sellers: DataFrame) -> DataFrame:
     )
 
 
+# Largest category lookup that is inlined into the plan as a map expression.
+INLINE_LOOKUP_ROWS = 10_000
+
+
+def category_lookup_map(raw_category_translation: DataFrame, max_rows: int = INLINE_LOOKUP_ROWS):
+    """The category lookup as a map expression, or None when it is too large or not one row per name.
+
+    The lookup is a small fixed table; reading at most ``max_rows + 1`` of its
+    rows proves the bound before anything is inlined.
+    """
+    rows = (
+        raw_category_translation.where(F.col("product_category_name").isNotNull())
+        .select("product_category_name", "product_category_name_english")
+        .limit(max_rows + 1)
+        .collect()
+    )
+    names = [r[0] for r in rows]
+    if len(rows) > max_rows or len(set(names)) != len(names):
+        return None
+    if not rows:
+        return F.create_map().cast("map<string,string>")
+    pairs = [c for r in rows for c in (F.lit(r[0]), F.lit(r[1]).cast("string"))]
+    return F.create_map(*pairs)
+
+
 def silver_products(raw_products: DataFrame, raw_category_translation: DataFrame) -> DataFrame:
     """Products with an English category ('uncategorized' by default) and zero for missing weight and length.
 
-    The lookup holds one row per source category, so the left join keeps one row
-    per product. It is a small fixed table; Spark's size-checked broadcast
-    threshold turns this into a broadcast hash join without shuffling products.
+    The lookup holds one row per source category. When it is small (it is a
+    fixed list) it is inlined as a map expression, so the products keep their
+    own size estimate and stay broadcastable for the reports that join them;
+    otherwise a left join on the category name does the same lookup.
     """
-    lookup = raw_category_translation.select("product_category_name", "product_category_name_english")
     zero = F.lit(0).cast("decimal(10,2)")
-    return raw_products.join(lookup, "product_category_name", "left").select(
+    lookup = category_lookup_map(raw_category_translation)
+    if lookup is not None:
+        english = F.try_element_at(lookup, F.col("product_category_name"))
+        source = raw_products
+    else:
+        english = F.col("product_category_name_english")
+        table = raw_category_translation.select("product_category_name", "product_category_name_english")
+        source = raw_products.join(table, "product_category_name", "left")
+    return source.select(
         "product_id",
-        F.coalesce(F.col("product_category_name_english"), F.lit(UNCATEGORIZED)).alias("category"),
+        F.coalesce(english, F.lit(UNCATEGORIZED)).alias("category"),
         F.coalesce(F.col("product_weight_g"), zero).alias("weight_g"),
         F.coalesce(F.col("product_length_cm"), zero).alias("length_cm"),
     )

@@ -363,3 +363,24 @@ def test_time_text_validity(spark, text, valid):
 
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(timestamp_text_is_valid("t")).collect()[0][0] is valid
+
+
+def test_large_or_repeated_lookups_fall_back_to_a_join(spark):
+    products = raw(
+        spark,
+        schemas.RAW_PRODUCTS,
+        [{"product_id": "p1", "product_category_name": "beleza"}, {"product_id": "p2", "product_category_name": None}],
+    )
+    repeated = raw(
+        spark,
+        schemas.RAW_CATEGORY_TRANSLATION,
+        [
+            {"product_category_name": "beleza", "product_category_name_english": "beauty"},
+            {"product_category_name": "beleza", "product_category_name_english": "beauty"},
+        ],
+    )
+    assert silver.category_lookup_map(repeated) is None
+    out = sorted((r.product_id, r.category) for r in silver.silver_products(products, repeated).collect())
+    assert out == [("p1", "beauty"), ("p1", "beauty"), ("p2", "uncategorized")]
+    empty = raw(spark, schemas.RAW_CATEGORY_TRANSLATION, [])
+    assert [r.category for r in silver.silver_products(products, empty).collect()] == ["uncategorized", "uncategorized"]
