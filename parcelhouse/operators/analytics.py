@@ -528,3 +528,117 @@ FROM fact_logistics f JOIN dim_date d ON f.order_date = d.order_date
 GROUP BY d.day_of_week
 ORDER BY d.day_of_week
 """
+
+
+# Product weight bands in grams: (label, lowest exclusive, highest inclusive), in order.
+# A weight of 0 stands for an unknown weight (silver sets missing weights to 0).
+WEIGHT_BANDS = (
+    ("up to 500 g", 0, 500),
+    ("500 g to 2 kg", 500, 2000),
+    ("2 kg to 10 kg", 2000, 10000),
+)
+OPEN_WEIGHT_BAND = ("over 10 kg", 10000)
+UNKNOWN_WEIGHT = "unknown weight"
+
+
+def weight_band_columns(weight):
+    """(label, position) of a weight's band; positions order the bands from light to heavy."""
+    label = F.when(weight <= 0, F.lit(UNKNOWN_WEIGHT))
+    position = F.when(weight <= 0, F.lit(0))
+    for i, (name, low, high) in enumerate(WEIGHT_BANDS, start=1):
+        cond = (weight > low) & (weight <= high)
+        label, position = label.when(cond, F.lit(name)), position.when(cond, F.lit(i))
+    name, above = OPEN_WEIGHT_BAND
+    label = label.when(weight > above, F.lit(name))
+    position = position.when(weight > above, F.lit(len(WEIGHT_BANDS) + 1))
+    return label, position
+
+
+def freight_by_weight_band(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Mean price, mean freight and freight as a percentage of price per product weight band, light to heavy.
+
+    Shows whether heavy, bulky items drive freight cost. The percentage is the
+    ratio of the unrounded means, as in the per-category freight analysis.
+    """
+    joined = with_dimension(fact.select("product_id", "product_price", "freight_value"), dim_products, "product_id", ["weight_g"])
+    label, position = weight_band_columns(F.col("weight_g"))
+    grouped = joined.groupBy(label.alias("weight_band"), position.alias("band_position")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        rounded_mean("product_price", 2).cast("decimal(38,2)").alias("avg_product_price"),
+        rounded_mean("freight_value", 2).cast("decimal(38,2)").alias("avg_freight_cost"),
+        F.sum(cents("freight_value")).alias("freight_cents"),
+        F.count("freight_value").alias("freight_n"),
+        F.sum(cents("product_price")).alias("price_cents"),
+        F.count("product_price").alias("price_n"),
+    )
+    return grouped.orderBy(F.col("band_position").asc_nulls_last()).select(
+        "weight_band",
+        "orders",
+        "avg_product_price",
+        "avg_freight_cost",
+        exact_ratio("freight_cents * price_n * 100", "freight_n * price_cents", 2).alias("freight_as_pct_of_price"),
+    )
+
+
+ON_TIME_BUCKET = "on time"
+
+
+def review_score_by_delay_bucket(fact: DataFrame) -> DataFrame:
+    """Mean review score of delivered, reviewed orders: on time, and late by delay bucket.
+
+    Late orders use the delay buckets of the delay segmentation (delays in the
+    gaps and unknown delays form a NULL bucket); the rows are ordered by their
+    mean days past the promise, so the score can be read as lateness grows.
+    """
+    rows = fact.where(delivered() & F.col("avg_review_score").isNotNull())
+    delay = F.col("total_delivery_days") - F.col("promised_delivery_days")
+    bucket = F.when(F.col("delivery_status") == ON_TIME, F.lit(ON_TIME_BUCKET)).otherwise(delay_bucket_column(delay))
+    return (
+        rows.select(bucket.alias("delivery_bucket"), delay.alias("delay"), "avg_review_score")
+        .groupBy("delivery_bucket")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            rounded_mean("avg_review_score", 2).cast("decimal(38,2)").alias("avg_review"),
+            rounded_mean("delay", 1).cast("decimal(38,1)").alias("avg_delay_days"),
+        )
+        .orderBy(F.col("avg_delay_days").asc_nulls_last())
+    )
+
+
+FREIGHT_BY_WEIGHT_BAND_SQL = f"""
+SELECT weight_band, orders, avg_product_price, avg_freight_cost, freight_as_pct_of_price FROM (
+  SELECT CASE WHEN p.weight_g <= 0 THEN 'unknown weight'
+              WHEN p.weight_g <= 500 THEN 'up to 500 g'
+              WHEN p.weight_g <= 2000 THEN '500 g to 2 kg'
+              WHEN p.weight_g <= 10000 THEN '2 kg to 10 kg'
+              ELSE 'over 10 kg' END AS weight_band,
+         MIN(CASE WHEN p.weight_g <= 0 THEN 0 WHEN p.weight_g <= 500 THEN 1 WHEN p.weight_g <= 2000 THEN 2
+                  WHEN p.weight_g <= 10000 THEN 3 ELSE 4 END) AS band_position,
+         COUNT(*) AS orders,
+         CAST({exact_mean("f.product_price", 2, 2)} AS DECIMAL(38,2)) AS avg_product_price,
+         CAST({exact_mean("f.freight_value", 2, 2)} AS DECIMAL(38,2)) AS avg_freight_cost,
+         {exact_round_div(f"{_cents_sql('SUM(f.freight_value)')} * COUNT(f.product_price) * 100",
+                          f"COUNT(f.freight_value) * {_cents_sql('SUM(f.product_price)')}", 2)} AS freight_as_pct_of_price
+  FROM fact_logistics f JOIN dim_products p ON f.product_id = p.product_id
+  GROUP BY 1
+)
+ORDER BY band_position
+"""
+
+REVIEW_SCORE_BY_DELAY_BUCKET_SQL = f"""
+SELECT delivery_bucket, COUNT(*) AS orders,
+       CAST({exact_mean("avg_review_score", 1, 2)} AS DECIMAL(38,2)) AS avg_review,
+       CAST({exact_mean("delay", 2, 1)} AS DECIMAL(38,1)) AS avg_delay_days
+FROM (
+  SELECT avg_review_score, total_delivery_days - promised_delivery_days AS delay,
+         CASE WHEN delivery_status = 'On Time' THEN 'on time'
+              WHEN total_delivery_days - promised_delivery_days BETWEEN 1 AND 3 THEN '1-3 days late'
+              WHEN total_delivery_days - promised_delivery_days BETWEEN 4 AND 7 THEN '4-7 days late'
+              WHEN total_delivery_days - promised_delivery_days BETWEEN 8 AND 14 THEN '8-14 days late'
+              WHEN total_delivery_days - promised_delivery_days > 14 THEN '14+ days late' END AS delivery_bucket
+  FROM fact_logistics
+  WHERE delivery_status IN ('On Time', 'Late') AND avg_review_score IS NOT NULL
+)
+GROUP BY delivery_bucket
+ORDER BY avg_delay_days ASC NULLS LAST
+"""

@@ -427,6 +427,16 @@ def orders_by_weekday(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.orders_by_weekday(fact_from_raw(spark, raw_dir, ()), gold.dim_date(orders))
 
 
+def freight_by_weight_band(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Freight against price per product weight band."""
+    return analytics.freight_by_weight_band(fact_from_raw(spark, raw_dir, ()), dimension_from_raw(spark, raw_dir, "dim_products"))
+
+
+def review_score_by_delay_bucket(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean review score of on-time orders and of late orders by delay bucket."""
+    return analytics.review_score_by_delay_bucket(fact_from_raw(spark, raw_dir, ("reviews",)))
+
+
 # Reporting views as DataFrames.
 
 
