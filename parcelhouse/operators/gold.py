@@ -34,6 +34,7 @@ from parcelhouse.operators.skew import (
 
 ON_TIME, LATE, NOT_DELIVERED = "On Time", "Late", "Not Delivered"
 
+# Columns of the fact, in order.
 FACT_COLUMNS = (
     "order_id",
     "customer_id",
@@ -54,8 +55,6 @@ FACT_COLUMNS = (
     "delivery_status",
 )
 
-DURATION_COLUMNS = ("approval_hours", "dispatch_days", "transit_days", "total_delivery_days", "promised_delivery_days")
-
 
 def dim_customers(customers: DataFrame) -> DataFrame:
     """Customer dimension: the silver customer rows as they are (no deduplication)."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelhouse.operators import analytics, exploration, reports
@@ -187,15 +187,11 @@ def report_plans(gold: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def run_all_reports(warehouse: Warehouse) -> DataFrame:
-    """Run every report over the stored gold tables and store each result; (report_name, rows) per report."""
-    gold = stored_layer(warehouse, GOLD, GOLD_TABLES)
-    # Read the stored fact once into executor memory for the seventeen scans; the
-    # cache is dropped once the reports are stored.
-    fact = gold["fact_logistics"].cache()
-    gold = {**gold, "fact_logistics": fact}
-    plans = report_plans(gold)
-    try:
-        warehouse.write_many(REPORTS, plans)
-    finally:
-        fact.unpersist()
+    """Run every report over the stored gold tables and store each result; (report_name, rows) per report.
+
+    The reports run side by side. Each reads only the fact columns it needs
+    straight from Parquet, which at scale beats caching the full-width fact.
+    """
+    plans = report_plans(stored_layer(warehouse, GOLD, GOLD_TABLES))
+    warehouse.write_many(REPORTS, plans)
     return warehouse.counts(REPORTS, list(plans), label_column="report_name")

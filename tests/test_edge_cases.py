@@ -384,3 +384,8 @@ def test_large_or_repeated_lookups_fall_back_to_a_join(spark):
     assert out == [("p1", "beauty"), ("p1", "beauty"), ("p2", "uncategorized")]
     empty = raw(spark, schemas.RAW_CATEGORY_TRANSLATION, [])
     assert [r.category for r in silver.silver_products(products, empty).collect()] == ["uncategorized", "uncategorized"]
+
+
+def test_fact_columns_come_in_the_declared_order(spark):
+    out = _fact_from(spark, [order("o1")], [item("o1", 1, D("10.00"), D("2.00"))])
+    assert tuple(out.columns) == gold.FACT_COLUMNS
