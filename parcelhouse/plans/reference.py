@@ -5,9 +5,10 @@ DuckDB views under their own names: the silver and gold layers are spelled as
 CTEs ahead of the query body. The test-suite runs these beside the Spark jobs
 of the same names and compares the results.
 
-Jobs that store tables return what they stored; for those the reference states
-the stored rows. Approximate results and streams have no entry here and are
-tested against brute-force computations instead.
+Jobs that store tables return what they stored; for those the statement gives
+the stored rows, and for streams the rows once the whole input is consumed.
+Approximate results have no entry here and are tested against brute-force
+computations instead.
 """
 
 from __future__ import annotations

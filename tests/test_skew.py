@@ -17,10 +17,10 @@ def skewed_inputs(spark, raw_dir):
     orders = read_raw(spark, raw_dir, "raw_orders")
     items = read_raw(spark, raw_dir, "raw_order_items")
     first_order = orders.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()).orderBy("order_id").limit(1)
-    copies = spark.range(3000)
-    hot_orders = orders.unionByName(first_order.crossJoin(copies).drop("id"))
+    copies = F.explode(F.sequence(F.lit(1), F.lit(3000)))
+    hot_orders = orders.unionByName(first_order.withColumn("__copy", copies).drop("__copy"))
     line = items.where((F.col("order_item_id") == 1) & (F.col("price") > 0)).orderBy(F.col("order_id").desc()).limit(1)
-    hot_items = items.unionByName(line.crossJoin(copies).drop("id"))
+    hot_items = items.unionByName(line.withColumn("__copy", copies).drop("__copy"))
     return (
         silver.silver_orders(hot_orders),
         silver.silver_order_items(hot_items),
