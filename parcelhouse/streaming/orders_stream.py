@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 
 from parcelhouse.operators.gold import sla_status_column
 from parcelhouse.operators.silver import silver_orders
-from parcelhouse.plans.layers import hadoop_path
+from parcelhouse.plans.layers import hadoop_path, path_exists
 from parcelhouse.sources.schemas import RAW_ORDERS
 
+SLA_COUNTS_SCHEMA = "delivery_status string, orders bigint"
+DAILY_COUNTS_SCHEMA = "order_date date, orders bigint"
+
 
 def orders_source(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Order header files arriving in ``folder`` (Parquet, declared schema) as a stream."""
@@ -79,12 +82,19 @@ def counts_stream(counts: DataFrame, table_path: str, checkpoint: str, available
     return writer.start()
 
 
+def _read_result(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The stream's stored result; empty when the input held no rows and nothing was written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def run_bronze_orders(spark: SparkSession, raw_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the raw order headers present now into bronze; return the stored table."""
     table = f"{root}/bronze/raw_orders"
     query = bronze_orders_stream(_raw_orders_source(spark, raw_dir, max_files_per_trigger), table, f"{root}/_checkpoints/bronze_raw_orders")
     query.awaitTermination()
-    return spark.read.schema(RAW_ORDERS).parquet(table)
+    return _read_result(spark, table, RAW_ORDERS)
 
 
 def run_order_sla_counts(spark: SparkSession, raw_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -92,7 +102,7 @@ def run_order_sla_counts(spark: SparkSession, raw_dir: str, root: str, max_files
     table = f"{root}/stream/order_sla_counts"
     source = _raw_orders_source(spark, raw_dir, max_files_per_trigger)
     counts_stream(order_sla_counts(source), table, f"{root}/_checkpoints/order_sla_counts").awaitTermination()
-    return spark.read.parquet(table)
+    return _read_result(spark, table, SLA_COUNTS_SCHEMA)
 
 
 def run_daily_orders(spark: SparkSession, raw_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -100,4 +110,4 @@ def run_daily_orders(spark: SparkSession, raw_dir: str, root: str, max_files_per
     table = f"{root}/stream/daily_orders"
     source = _raw_orders_source(spark, raw_dir, max_files_per_trigger)
     counts_stream(daily_orders(source), table, f"{root}/_checkpoints/daily_orders").awaitTermination()
-    return spark.read.parquet(table)
+    return _read_result(spark, table, DAILY_COUNTS_SCHEMA)

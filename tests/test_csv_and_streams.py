@@ -100,3 +100,14 @@ def test_count_streams_match_batch_counts_after_restart(spark, scratch, sf001):
     )
     assert dict(spark.read.parquet(runs["sla"][1] + "/table").collect()) == expected_sla
     assert dict(spark.read.parquet(runs["daily"][1] + "/table").collect()) == expected_daily
+
+
+def test_streams_over_an_empty_input_return_empty_results(spark, scratch):
+    from parcelhouse.sources.schemas import RAW_ORDERS
+
+    folder = tempfile.mkdtemp(prefix="stream-", dir=scratch)
+    spark.createDataFrame([], RAW_ORDERS).write.parquet(os.path.join(folder, "raw_orders.parquet"))
+    root = os.path.join(folder, "run")
+    assert orders_stream.run_bronze_orders(spark, folder, root).count() == 0
+    assert orders_stream.run_order_sla_counts(spark, folder, root).collect() == []
+    assert orders_stream.run_daily_orders(spark, folder, root).columns == ["order_date", "orders"]
