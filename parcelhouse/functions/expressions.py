@@ -125,12 +125,15 @@ def timestamp_text_is_valid(c) -> Column:
 def parse_timestamp_text(c, what: str) -> Column:
     """Parse time text to timestamp_ntz: NULL and '' give NULL, anything malformed fails the job.
 
-    ``what`` names the column in the error raised for malformed text.
+    The calendar check uses ``try_cast``, so an impossible date such as
+    '2018-02-30 00:00:00' fails the job whether or not the session runs in ANSI
+    mode. ``what`` names the column in the error raised for malformed text.
     """
     x = col_of(c)
+    parsed = x.try_cast("timestamp_ntz")
     return (
         F.when(x.isNull() | (x == ""), F.lit(None).cast("timestamp_ntz"))
-        .when(x.rlike(TIMESTAMP_TEXT_SHAPE), x.cast("timestamp_ntz"))
+        .when(x.rlike(TIMESTAMP_TEXT_SHAPE) & parsed.isNotNull(), parsed)
         .otherwise(F.raise_error(F.concat(F.lit(f"malformed time in {what}: "), x)).cast("timestamp_ntz"))
     )
 

@@ -389,3 +389,14 @@ def test_large_or_repeated_lookups_fall_back_to_a_join(spark):
 def test_fact_columns_come_in_the_declared_order(spark):
     out = _fact_from(spark, [order("o1")], [item("o1", 1, D("10.00"), D("2.00"))])
     assert tuple(out.columns) == gold.FACT_COLUMNS
+
+
+def test_impossible_dates_fail_with_ansi_mode_off(spark):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        bad = silver.silver_orders(raw(spark, schemas.RAW_ORDERS, [order("o4", delivered="2018-02-30 00:00:00")]))
+        with pytest.raises(PySparkException):
+            bad.collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
