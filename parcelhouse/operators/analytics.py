@@ -642,3 +642,43 @@ FROM (
 GROUP BY delivery_bucket
 ORDER BY avg_delay_days ASC NULLS LAST
 """
+
+
+def delivery_lanes(fact: DataFrame, dim_sellers: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Delivered orders per lane (seller state to customer state): volume, transit and total days, lateness.
+
+    Both dimension joins are inner joins on their ids; a lane holding most of
+    the orders is pre-aggregated map-side like any other group. Slowest lanes first.
+    """
+    rows = fact.where(delivered()).select("seller_id", "customer_id", "delivery_status", "transit_days", "total_delivery_days")
+    joined = with_dimension(with_dimension(rows, dim_sellers, "seller_id", ["seller_state"]), dim_customers, "customer_id", ["customer_state"])
+    grouped = joined.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        rounded_mean("transit_days", 2).cast("decimal(38,2)").alias("avg_transit_days"),
+        rounded_mean("total_delivery_days", 1).cast("decimal(38,1)").alias("avg_delivery_days"),
+        count_where(F.col("delivery_status") == LATE).alias("late_orders"),
+    )
+    return grouped.select(
+        "seller_state",
+        "customer_state",
+        "orders",
+        "avg_transit_days",
+        "avg_delivery_days",
+        "late_orders",
+        percent("late_orders", "orders").cast("decimal(38,2)").alias("late_pct"),
+    ).orderBy(F.col("avg_delivery_days").desc_nulls_first())
+
+
+DELIVERY_LANES_SQL = f"""
+SELECT s.seller_state, c.customer_state, COUNT(*) AS orders,
+       {exact_mean("f.transit_days", 2, 2)} AS avg_transit_days,
+       CAST({exact_mean("f.total_delivery_days", 2, 1)} AS DECIMAL(38,1)) AS avg_delivery_days,
+       COUNT(*) FILTER (WHERE f.delivery_status = 'Late') AS late_orders,
+       {exact_percent("COUNT(*) FILTER (WHERE f.delivery_status = 'Late')", "COUNT(*)")} AS late_pct
+FROM fact_logistics f
+JOIN dim_sellers s ON f.seller_id = s.seller_id
+JOIN dim_customers c ON f.customer_id = c.customer_id
+WHERE f.delivery_status IN ('On Time', 'Late')
+GROUP BY s.seller_state, c.customer_state
+ORDER BY avg_delivery_days DESC NULLS FIRST
+"""

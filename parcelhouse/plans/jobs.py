@@ -437,6 +437,15 @@ def review_score_by_delay_bucket(spark: SparkSession, raw_dir: str) -> DataFrame
     return analytics.review_score_by_delay_bucket(fact_from_raw(spark, raw_dir, ("reviews",)))
 
 
+def delivery_lanes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivery volume, days and lateness per seller-state to customer-state lane."""
+    return analytics.delivery_lanes(
+        fact_from_raw(spark, raw_dir, ()),
+        dimension_from_raw(spark, raw_dir, "dim_sellers"),
+        dimension_from_raw(spark, raw_dir, "dim_customers"),
+    )
+
+
 # Reporting views as DataFrames.
 
 
