@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from parcelhouse.plans import jobs
 
-    spark = SparkSession.builder.appName(f"parcelhouse-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"parcelhouse-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.raw_dir)
     if args.output:
         result.write.mode("error").parquet(args.output)
