@@ -400,3 +400,22 @@ def test_impossible_dates_fail_with_ansi_mode_off(spark):
             bad.collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_duplicate_audit_is_exact_when_row_hashes_collide(spark):
+    from parcelhouse.operators.audits import duplicate_key_profile
+
+    # Two different rows whose all-column hash is equal (a NULL shifts one column over), plus one true copy.
+    rows = [
+        {"seller_id": "s1", "seller_zip_code_prefix": "a", "seller_city": None, "seller_state": "b"},
+        {"seller_id": "s1", "seller_zip_code_prefix": None, "seller_city": "a", "seller_state": "b"},
+        {"seller_id": "s1", "seller_zip_code_prefix": "a", "seller_city": None, "seller_state": "b"},
+        {"seller_id": None, "seller_zip_code_prefix": "z", "seller_city": "c", "seller_state": "d"},
+    ]
+    df = raw(spark, schemas.RAW_SELLERS, rows)
+    from pyspark.sql import functions as F
+
+    hashes = {r[0] for r in df.where(F.col("seller_id") == "s1").select(F.xxhash64(*df.columns)).collect()}
+    assert len(hashes) == 1
+    out = duplicate_key_profile(df, "raw_sellers").collect()[0]
+    assert (out.rows, out.null_keys, out.repeated_keys, out.exact_repeats) == (4, 1, 1, 1)
