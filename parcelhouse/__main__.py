@@ -1,7 +1,7 @@
 """Command line: run one job over a folder of raw tables.
 
-    spark-submit --py-files parcelhouse.zip -m parcelhouse build_warehouse /data/raw
     python -m parcelhouse sla_breach_by_seller_state /data/raw --output /data/out/sla
+    spark-submit --py-files parcelhouse.zip parcelhouse/__main__.py build_warehouse /data/raw
 
 The job's result is shown (``--show N`` rows, default 20) or, with
 ``--output``, written there as Parquet. ``--list`` prints the job names.
