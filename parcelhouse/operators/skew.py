@@ -16,11 +16,14 @@ spreads hot keys itself:
    same set) and is therefore safe to broadcast whatever the data size. A key
    beyond the cut simply takes the ordinary path; results never depend on the
    sample, only the plan does.
-2. **Salt.** Every row gets a salt bucket: 0 for ordinary keys. For a hot key,
-   each row of the heavy side gets one bucket (from its row id), and each row
-   of the light side is replicated into all ``buckets`` buckets. The join runs
-   on (key, bucket), so the hot key's rows are shuffled to ``buckets`` tasks,
-   and every heavy row still meets every light row of its key exactly once.
+2. **Salt.** Every row gets a salt bucket: 0 for ordinary keys. A hot key gets
+   as many buckets as its estimated rows divided by ``rows_per_bucket``
+   (at least 2, at most ``max_buckets``), so a key holding a third of a huge
+   table is cut into correspondingly many pieces. Each row of the heavy side
+   gets one bucket (from its row id), and each row of the light side is
+   replicated into all of the key's buckets. The join runs on (key, bucket),
+   so the hot key's rows are shuffled to that many tasks, and every heavy row
+   still meets every light row of its key exactly once.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from pyspark.sql import functions as F
 
 SALT = "__salt"
 LIGHT_IS_LEFT = "__left_is_light"
+BUCKETS = "__buckets"
 
 
 @dataclass(frozen=True)
@@ -41,14 +45,16 @@ class HotKeyPolicy:
     Salting applies when the join's input files hold at least
     ``min_input_bytes``. ``sample_fraction`` of each side's keys is counted; a
     key whose estimated rows reach ``hot_rows`` is hot; at most
-    ``max_hot_keys`` keys are spread, each over ``buckets`` tasks.
+    ``max_hot_keys`` keys are spread, each over its estimated rows divided by
+    ``rows_per_bucket`` tasks (between 2 and ``max_buckets``).
     """
 
     min_input_bytes: int = 1 << 30
     sample_fraction: float = 0.001
     hot_rows: int = 2_000_000
     max_hot_keys: int = 10_000
-    buckets: int = 64
+    rows_per_bucket: int = 250_000
+    max_buckets: int = 100_000
     seed: int = 17
 
 
@@ -79,7 +85,8 @@ def inputs_reach(frames: list[DataFrame], min_bytes: int) -> bool:
 
 
 def hot_keys(left: DataFrame, right: DataFrame, key: str, policy: HotKeyPolicy) -> DataFrame:
-    """(key, __left_is_light): the hot keys of a join, and whether the left side is the lighter one there.
+    """(key, __left_is_light, __buckets): the hot keys of a join, whether the left side is the
+    lighter one there, and how many buckets the key is spread over.
 
     At most ``policy.max_hot_keys`` rows, so the result may be broadcast.
     """
@@ -103,12 +110,21 @@ def hot_keys(left: DataFrame, right: DataFrame, key: str, policy: HotKeyPolicy)
         counts.where(heavier >= threshold)
         .orderBy(heavier.desc(), F.col(key).asc())
         .limit(policy.max_hot_keys)
-        .select(key, (F.col("__left_n") < F.col("__right_n")).alias(LIGHT_IS_LEFT))
+        .select(
+            key,
+            (F.col("__left_n") < F.col("__right_n")).alias(LIGHT_IS_LEFT),
+            F.least(
+                F.lit(policy.max_buckets),
+                F.greatest(F.lit(2), F.ceil(heavier / F.lit(min(f, 1.0) * policy.rows_per_bucket))),
+            )
+            .cast("int")
+            .alias(BUCKETS),
+        )
     )
 
 
 def _all_buckets(policy: HotKeyPolicy) -> Column:
-    return F.sequence(F.lit(0), F.lit(policy.buckets - 1))
+    return F.sequence(F.lit(0), F.col(BUCKETS) - 1)
 
 
 def _buckets(policy: HotKeyPolicy, every: Column, own: Column) -> Column:
@@ -118,24 +134,24 @@ def _buckets(policy: HotKeyPolicy, every: Column, own: Column) -> Column:
 
 
 def own_bucket(policy: HotKeyPolicy) -> Column:
-    """One bucket per row, spread evenly by the row's id (stable when a task is retried on the same input split)."""
-    return F.array(F.pmod(F.monotonically_increasing_id(), F.lit(policy.buckets)).cast("int"))
+    """One of the key's buckets per row, spread evenly by the row's id (stable when a task is retried on the same input split)."""
+    return F.array(F.pmod(F.monotonically_increasing_id(), F.col(BUCKETS).cast("long")).cast("int"))
 
 
 def salt_left(df: DataFrame, hot: DataFrame, key: str, policy: HotKeyPolicy) -> DataFrame:
     """The left side with its salt buckets (replicated where it is the light side of a hot key)."""
     tagged = df.join(F.broadcast(hot), key, "left")
-    return tagged.withColumn(SALT, _buckets(policy, F.col(LIGHT_IS_LEFT), own_bucket(policy)))
+    return tagged.withColumn(SALT, _buckets(policy, F.col(LIGHT_IS_LEFT), own_bucket(policy))).drop(BUCKETS)
 
 
 def salt_right(df: DataFrame, hot: DataFrame, key: str, policy: HotKeyPolicy) -> DataFrame:
     """A right side with its salt buckets (replicated where it is the light side of a hot key)."""
     tagged = df.join(F.broadcast(hot), key, "left")
-    return tagged.withColumn(SALT, _buckets(policy, ~F.col(LIGHT_IS_LEFT), own_bucket(policy))).drop(LIGHT_IS_LEFT)
+    return tagged.withColumn(SALT, _buckets(policy, ~F.col(LIGHT_IS_LEFT), own_bucket(policy))).drop(LIGHT_IS_LEFT, BUCKETS)
 
 
 def salt_lookup(df: DataFrame, hot: DataFrame, key: str, policy: HotKeyPolicy) -> DataFrame:
     """A side with at most one row per key, replicated into every bucket of each hot key."""
     tagged = df.join(F.broadcast(hot), key, "left")
     every = F.when(F.col(LIGHT_IS_LEFT).isNull(), F.array(F.lit(0))).otherwise(_all_buckets(policy))
-    return tagged.withColumn(SALT, F.explode(every)).drop(LIGHT_IS_LEFT)
+    return tagged.withColumn(SALT, F.explode(every)).drop(LIGHT_IS_LEFT, BUCKETS)

@@ -9,7 +9,7 @@ from parcelhouse.operators.skew import HotKeyPolicy, hot_keys
 from parcelhouse.sources.csv import multiset_difference
 from parcelhouse.sources.raw import read_raw
 
-SPREAD = HotKeyPolicy(min_input_bytes=0, sample_fraction=1.0, hot_rows=200, max_hot_keys=10, buckets=8)
+SPREAD = HotKeyPolicy(min_input_bytes=0, sample_fraction=1.0, hot_rows=200, max_hot_keys=10, rows_per_bucket=400, max_buckets=8)
 
 
 def skewed_inputs(spark, raw_dir):
@@ -32,8 +32,10 @@ def skewed_inputs(spark, raw_dir):
 def test_hot_keys_finds_both_kinds_of_hot_order(spark, sf001):
     orders, items, _, _ = skewed_inputs(spark, sf001)
     line_one = items.where(F.col("order_item_id") == 1)
-    hot = {r["order_id"]: r["__left_is_light"] for r in hot_keys(orders, line_one, "order_id", SPREAD).collect()}
-    assert len(hot) == 2 and sorted(hot.values()) == [False, True]
+    hot = {r["order_id"]: (r["__left_is_light"], r["__buckets"]) for r in hot_keys(orders, line_one, "order_id", SPREAD).collect()}
+    assert len(hot) == 2 and sorted(v[0] for v in hot.values()) == [False, True]
+    # 3000 rows at 400 rows per bucket would need 8 buckets; the cap is 8.
+    assert {v[1] for v in hot.values()} == {8}
 
 
 def test_salted_fact_equals_plain_fact(spark, sf001):
@@ -59,3 +61,11 @@ def test_small_inputs_take_the_plain_join(spark, sf001):
     orders = read_raw(spark, sf001, "raw_orders")
     assert not inputs_reach([orders], DEFAULT_HOT_KEYS.min_input_bytes)
     assert inputs_reach([orders], 1)
+
+
+def test_bucket_count_follows_key_size(spark):
+    left = spark.range(5000).selectExpr("case when id < 1000 then 'big' when id < 1300 then 'small' else cast(id as string) end as k")
+    right = spark.createDataFrame([("big",), ("small",)], "k string")
+    policy = HotKeyPolicy(min_input_bytes=0, sample_fraction=1.0, hot_rows=250, rows_per_bucket=100, max_buckets=50)
+    out = {r["k"]: r["__buckets"] for r in hot_keys(left, right, "k", policy).collect()}
+    assert out == {"big": 10, "small": 3}
