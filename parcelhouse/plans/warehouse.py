@@ -186,6 +186,31 @@ def report_plans(gold: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def analysis_plans(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Every report and further analysis as lazy plans over a stored warehouse's gold (and silver) tables."""
+    gold = stored_layer(warehouse, GOLD, GOLD_TABLES)
+    fact, sellers, products, customers = gold["fact_logistics"], gold["dim_sellers"], gold["dim_products"], gold["dim_customers"]
+    silver = stored_layer(warehouse, SILVER, ("orders", "order_items"))
+    return {
+        **report_plans(gold),
+        "monthly_sla_by_seller_state": analytics.monthly_sla_by_seller_state(fact, sellers),
+        "delivery_days_by_customer_state": analytics.delivery_days_by_customer_state(fact, customers),
+        "delivery_days_percentiles_by_state": analytics.delivery_days_percentiles_by_state(fact, sellers),
+        "dataset_overview_approx": exploration.dataset_overview_approx(fact),
+        "stage_durations_by_seller_state": analytics.stage_durations_by_seller_state(fact, sellers),
+        "handover_breach_by_seller_state": analytics.handover_breach_by_seller_state(silver["orders"], silver["order_items"], sellers),
+        "orders_by_weekday": analytics.orders_by_weekday(fact, gold["dim_date"]),
+        "freight_by_weight_band": analytics.freight_by_weight_band(fact, products),
+        "review_score_by_delay_bucket": analytics.review_score_by_delay_bucket(fact),
+        "delivery_lanes": analytics.delivery_lanes(fact, sellers, customers),
+    }
+
+
+def stored_report(warehouse: Warehouse, name: str) -> DataFrame:
+    """One report or analysis over a stored warehouse, reading its gold tables instead of the raw inputs."""
+    return analysis_plans(warehouse)[name]
+
+
 def run_all_reports(warehouse: Warehouse) -> DataFrame:
     """Run every report over the stored gold tables and store each result; (report_name, rows) per report.
 

@@ -107,3 +107,16 @@ def test_views_follow_a_rebuilt_fact(spark, scratch, raw):
     warehouse.write("gold", "fact_logistics", spark.createDataFrame([], schema))
     spark.catalog.refreshTable("gold.fact_logistics")
     assert before > 0 and spark.table("vw_seller_scorecard").count() == 0
+
+
+def test_single_reports_over_a_stored_warehouse_match_reports_from_raw(spark, scratch, sf0001):
+    from parcelhouse.plans import jobs
+    from parcelhouse.sources.csv import multiset_difference
+
+    warehouse = Warehouse(spark, fresh_root(scratch))
+    wh.build_warehouse(warehouse, read_raw_tables(spark, sf0001))
+    for name in ("seller_scorecard", "delivery_lanes", "handover_breach_by_seller_state", "orders_by_weekday", "monthly_kpis"):
+        stored = wh.stored_report(warehouse, name)
+        direct = getattr(jobs, name)(spark, sf0001)
+        diff = multiset_difference(name, direct, stored).collect()[0]
+        assert diff.rows_in == diff.rows_loaded and diff.mismatched_rows == 0, name
