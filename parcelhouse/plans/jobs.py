@@ -10,13 +10,15 @@ store tables write them under a fresh folder below the warehouse base (see
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelhouse.operators import analytics, audits, exploration, gold, reports, silver
 from parcelhouse.operators.bronze import bronze_row_counts as _bronze_row_counts
 from parcelhouse.operators.bronze import bronze_table
 from parcelhouse.plans import warehouse as wh
-from parcelhouse.plans.layers import Warehouse, materialize_layer as _materialize_layer, new_run_root
+from parcelhouse.plans.layers import SAVE_MODES, Warehouse, new_run_root
+from parcelhouse.plans.layers import materialize_layer as _materialize_layer
 from parcelhouse.sources.csv import csv_bronze_roundtrip as _csv_bronze_roundtrip
 from parcelhouse.sources.raw import read_raw, read_raw_tables
 from parcelhouse.sources.schemas import RAW_TABLES
@@ -121,11 +123,19 @@ def bronze_append_rerun(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def materialize_layer(spark: SparkSession, raw_dir: str, mode: str = "overwrite") -> DataFrame:
-    """Store the raw tables under namespace 'bronze' with overwrite, then again with ``mode``; stored counts."""
+    """Store the raw tables under namespace 'bronze' with overwrite, then again with ``mode``; stored counts.
+
+    Under ``error`` the second write is refused because the tables exist; the
+    counts then show the first write's tables, intact.
+    """
     warehouse = _new_warehouse(spark, "materialize")
     tables = {name: bronze_table(df, name) for name, df in read_raw_tables(spark, raw_dir).items()}
     _materialize_layer(spark, warehouse.root, wh.BRONZE, tables, "overwrite")
-    _materialize_layer(spark, warehouse.root, wh.BRONZE, tables, mode)
+    try:
+        _materialize_layer(spark, warehouse.root, wh.BRONZE, tables, mode)
+    except AnalysisException:
+        if SAVE_MODES[mode.lower()] != "error":
+            raise
     return warehouse.counts(wh.BRONZE, RAW_TABLES)
 
 

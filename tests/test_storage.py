@@ -120,3 +120,11 @@ def test_single_reports_over_a_stored_warehouse_match_reports_from_raw(spark, sc
         direct = getattr(jobs, name)(spark, sf0001)
         diff = multiset_difference(name, direct, stored).collect()[0]
         assert diff.rows_in == diff.rows_loaded and diff.mismatched_rows == 0, name
+
+
+@pytest.mark.parametrize("mode, factor", [("overwrite", 1), ("append", 2), ("error", 1)])
+def test_materialize_job_reports_counts_for_each_mode(spark, sf0001, raw_counts, mode, factor):
+    from parcelhouse.plans import jobs
+
+    out = counts(jobs.materialize_layer(spark, sf0001, mode))
+    assert out == {n: factor * c for n, c in raw_counts.items()}
