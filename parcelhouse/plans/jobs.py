@@ -2,8 +2,9 @@
 
 A raw folder holds one Parquet file (or folder) per raw table, named
 ``raw_orders.parquet``, ``raw_order_items.parquet`` and so on. Report jobs
-build the layers they need as one lazy plan straight from the raw tables, so
-Catalyst prunes every column and join input the report does not use. Jobs that
+build the layers they need as one lazy plan straight from the raw tables:
+they leave out the per-order joins whose columns they do not read, and
+Catalyst prunes every other unused column down to the Parquet scans. Jobs that
 store tables write them under a fresh folder below the warehouse base (see
 :func:`parcelhouse.plans.layers.warehouse_base`) and return what was stored.
 """
