@@ -23,27 +23,38 @@ from pyspark.sql import functions as F
 from parcelhouse.operators.gold import sla_status_column
 from parcelhouse.operators.silver import silver_orders
 from parcelhouse.plans.layers import hadoop_path, path_exists
+from parcelhouse.sources.csv import READ_OPTIONS
+from parcelhouse.sources.raw import raw_format, raw_path
 from parcelhouse.sources.schemas import RAW_ORDERS
 
 SLA_COUNTS_SCHEMA = "delivery_status string, orders bigint"
 DAILY_COUNTS_SCHEMA = "order_date date, orders bigint"
 
 
-def orders_source(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Order header files arriving in ``folder`` (Parquet, declared schema) as a stream."""
+def orders_source(
+    spark: SparkSession,
+    folder: str,
+    file_glob: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Order header files arriving in ``folder`` (Parquet or header CSV, declared schema) as a stream."""
     reader = spark.readStream.schema(RAW_ORDERS).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if fmt == "csv":
+        return reader.options(**READ_OPTIONS).option("multiLine", "false").csv(folder)
     return reader.parquet(folder)
 
 
 def _raw_orders_source(spark: SparkSession, raw_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw_orders input of a raw folder as a stream, whether it is one file or a folder of files."""
-    path = f"{raw_dir.rstrip('/')}/raw_orders.parquet"
+    fmt = raw_format(spark, raw_dir, "raw_orders")
+    path = raw_path(raw_dir, "raw_orders", fmt)
     fs, hpath = hadoop_path(spark, path)
     if fs.getFileStatus(hpath).isDirectory():
-        return orders_source(spark, path, "*.parquet", max_files_per_trigger)
-    return orders_source(spark, raw_dir, "raw_orders.parquet", max_files_per_trigger)
+        return orders_source(spark, path, f"*.{fmt}", max_files_per_trigger, fmt)
+    return orders_source(spark, raw_dir, f"raw_orders.{fmt}", max_files_per_trigger, fmt)
 
 
 def bronze_orders_stream(source: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):

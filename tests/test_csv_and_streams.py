@@ -111,3 +111,31 @@ def test_streams_over_an_empty_input_return_empty_results(spark, scratch):
     assert orders_stream.run_bronze_orders(spark, folder, root).count() == 0
     assert orders_stream.run_order_sla_counts(spark, folder, root).collect() == []
     assert orders_stream.run_daily_orders(spark, folder, root).columns == ["order_date", "orders"]
+
+
+def test_jobs_read_a_raw_folder_of_csv_files(spark, scratch, sf0001):
+    from parcelhouse.plans import jobs
+    from parcelhouse.sources.raw import raw_format, read_raw_tables
+    from parcelhouse.sources.schemas import RAW_TABLES
+
+    folder = tempfile.mkdtemp(prefix="csv-raw-", dir=scratch)
+    for name, df in read_raw_tables(spark, sf0001).items():
+        write_csv_table(df, os.path.join(folder, f"{name}.csv"))
+    assert {raw_format(spark, folder, name) for name in RAW_TABLES} == {"csv"}
+    built_csv = sorted(tuple(r) for r in jobs.build_warehouse(spark, folder).collect())
+    built_parquet = sorted(tuple(r) for r in jobs.build_warehouse(spark, sf0001).collect())
+    assert built_csv == built_parquet
+    for name in ("seller_scorecard", "monthly_kpis", "raw_duplicate_key_audit"):
+        diff = multiset_difference(name, getattr(jobs, name)(spark, sf0001), getattr(jobs, name)(spark, folder)).collect()[0]
+        assert diff.mismatched_rows == 0, name
+
+
+def test_stream_jobs_read_a_csv_raw_folder(spark, scratch, sf0001):
+    from parcelhouse.plans import jobs
+
+    folder = tempfile.mkdtemp(prefix="csv-raw-", dir=scratch)
+    write_csv_table(read_raw(spark, sf0001, "raw_orders"), os.path.join(folder, "raw_orders.csv"))
+    from_csv = jobs.stream_bronze_orders(spark, folder)
+    diff = multiset_difference("raw_orders", read_raw(spark, sf0001, "raw_orders"), from_csv).collect()[0]
+    assert diff.mismatched_rows == 0
+    assert sorted(jobs.stream_daily_orders(spark, folder).collect()) == sorted(jobs.stream_daily_orders(spark, sf0001).collect())
