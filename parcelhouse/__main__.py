@@ -5,6 +5,10 @@
 
 The job's result is shown (``--show N`` rows, default 20) or, with
 ``--output``, written there as Parquet. ``--list`` prints the job names.
+With ``--warehouse ROOT`` a report is computed from the gold tables stored
+under ROOT by an earlier build instead of from a raw folder:
+
+    python -m parcelhouse seller_scorecard --warehouse /data/wh/warehouse-20270109T101500-1a2b3c4d
 """
 
 from __future__ import annotations
@@ -34,21 +38,32 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show when no --output is given")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
+    parser.add_argument("--warehouse", help="compute a report from the gold tables stored under this build folder")
     args = parser.parse_args(argv)
 
     names = job_names()
     if args.list:
         print("\n".join(names))
         return 0
-    if args.job not in names or not args.raw_dir:
+    if args.warehouse:
+        from parcelhouse.plans.warehouse import ANALYSIS_NAMES
+
+        if args.job not in ANALYSIS_NAMES:
+            parser.error(f"reports over a stored build: {', '.join(ANALYSIS_NAMES)}")
+    elif args.job not in names or not args.raw_dir:
         parser.error(f"give a job name and a raw folder; jobs: {', '.join(names)}")
 
     from pyspark.sql import SparkSession
 
     from parcelhouse.plans import jobs
+    from parcelhouse.plans.layers import Warehouse
+    from parcelhouse.plans.warehouse import stored_report
 
     spark = SparkSession.builder.appName(f"parcelhouse-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.raw_dir)
+    if args.warehouse:
+        result = stored_report(Warehouse(spark, args.warehouse), args.job)
+    else:
+        result = getattr(jobs, args.job)(spark, args.raw_dir)
     if args.output:
         result.write.mode("error").parquet(args.output)
     else:

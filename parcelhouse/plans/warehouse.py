@@ -186,6 +186,38 @@ def report_plans(gold: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+# Reports and analyses that run over a stored warehouse.
+ANALYSIS_NAMES = (
+    "dataset_overview",
+    "order_status_distribution",
+    "delivery_status_breakdown",
+    "top_categories_by_volume",
+    "delivery_days_by_seller_state",
+    "monthly_revenue_growth",
+    "cumulative_revenue",
+    "sla_breach_by_seller_state",
+    "top_sellers_per_state",
+    "delay_segmentation",
+    "freight_to_price_by_category",
+    "review_by_delivery_status",
+    "customer_retention_segments",
+    "rolling_daily_orders",
+    "category_revenue_share",
+    "seller_scorecard",
+    "monthly_kpis",
+    "monthly_sla_by_seller_state",
+    "delivery_days_by_customer_state",
+    "delivery_days_percentiles_by_state",
+    "dataset_overview_approx",
+    "stage_durations_by_seller_state",
+    "handover_breach_by_seller_state",
+    "orders_by_weekday",
+    "freight_by_weight_band",
+    "review_score_by_delay_bucket",
+    "delivery_lanes",
+)
+
+
 def analysis_plans(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Every report and further analysis as lazy plans over a stored warehouse's gold (and silver) tables."""
     gold = stored_layer(warehouse, GOLD, GOLD_TABLES)
