@@ -15,3 +15,5 @@ Layout:
 * ``plans``     stored layers, the warehouse build, and runnable jobs
 * ``streaming`` Structured Streaming ingestion and running counts
 """
+
+__version__ = "0.1.0"
