@@ -682,3 +682,42 @@ WHERE f.delivery_status IN ('On Time', 'Late')
 GROUP BY s.seller_state, c.customer_state
 ORDER BY avg_delivery_days DESC NULLS FIRST
 """
+
+
+def seller_scorecard_trend(fact: DataFrame, dim_sellers: DataFrame) -> DataFrame:
+    """The seller scorecard per purchase month: volume, late count, breach rate and review per seller and month.
+
+    Like the scorecard, all orders count in the denominator of the breach
+    rate; grouping is by (seller, state, month), so a seller with most of the
+    volume is pre-aggregated map-side. Ordered by seller, state and month.
+    """
+    rows = fact.select("seller_id", "order_date", "delivery_status", "total_delivery_days", "avg_review_score")
+    joined = with_dimension(rows, dim_sellers, "seller_id", ["seller_state"])
+    grouped = joined.groupBy("seller_id", "seller_state", month_text("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        count_where(F.col("delivery_status") == LATE).alias("late_count"),
+        rounded_mean("total_delivery_days", 1).cast("decimal(38,1)").alias("avg_delivery_days"),
+        rounded_mean("avg_review_score", 2).cast("decimal(38,2)").alias("avg_review"),
+    )
+    return grouped.select(
+        "seller_id",
+        "seller_state",
+        "month",
+        "total_orders",
+        "late_count",
+        percent("late_count", "total_orders").cast("decimal(38,2)").alias("breach_rate_pct"),
+        "avg_delivery_days",
+        "avg_review",
+    ).orderBy(F.col("seller_id").asc_nulls_last(), F.col("seller_state").asc_nulls_last(), F.col("month").asc_nulls_last())
+
+
+SELLER_SCORECARD_TREND_SQL = f"""
+SELECT f.seller_id, s.seller_state, strftime(f.order_date, '%Y-%m') AS month, COUNT(*) AS total_orders,
+       COUNT(*) FILTER (WHERE f.delivery_status = 'Late') AS late_count,
+       {exact_percent("COUNT(*) FILTER (WHERE f.delivery_status = 'Late')", "COUNT(*)")} AS breach_rate_pct,
+       CAST({exact_mean("f.total_delivery_days", 2, 1)} AS DECIMAL(38,1)) AS avg_delivery_days,
+       CAST({exact_mean("f.avg_review_score", 1, 2)} AS DECIMAL(38,2)) AS avg_review
+FROM fact_logistics f JOIN dim_sellers s ON f.seller_id = s.seller_id
+GROUP BY f.seller_id, s.seller_state, 3
+ORDER BY f.seller_id, s.seller_state NULLS LAST, month NULLS LAST
+"""

@@ -457,6 +457,11 @@ def delivery_lanes(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def seller_scorecard_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The seller scorecard per purchase month."""
+    return analytics.seller_scorecard_trend(fact_from_raw(spark, raw_dir, ("reviews",)), dimension_from_raw(spark, raw_dir, "dim_sellers"))
+
+
 # Reporting views as DataFrames.
 
 

@@ -119,6 +119,7 @@ _BODIES: dict[str, str] = {
     "freight_by_weight_band": analytics.FREIGHT_BY_WEIGHT_BAND_SQL,
     "review_score_by_delay_bucket": analytics.REVIEW_SCORE_BY_DELAY_BUCKET_SQL,
     "delivery_lanes": analytics.DELIVERY_LANES_SQL,
+    "seller_scorecard_trend": analytics.SELLER_SCORECARD_TREND_SQL,
     "raw_timestamp_validation": audits.RAW_TIMESTAMP_VALIDATION_SQL,
     "raw_duplicate_key_audit": audits.RAW_DUPLICATE_KEY_AUDIT_SQL,
     "orphan_reference_audit": audits.ORPHAN_REFERENCE_AUDIT_SQL,

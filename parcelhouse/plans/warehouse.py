@@ -215,6 +215,7 @@ ANALYSIS_NAMES = (
     "freight_by_weight_band",
     "review_score_by_delay_bucket",
     "delivery_lanes",
+    "seller_scorecard_trend",
 )
 
 
@@ -235,6 +236,7 @@ def analysis_plans(warehouse: Warehouse) -> dict[str, DataFrame]:
         "freight_by_weight_band": analytics.freight_by_weight_band(fact, products),
         "review_score_by_delay_bucket": analytics.review_score_by_delay_bucket(fact),
         "delivery_lanes": analytics.delivery_lanes(fact, sellers, customers),
+        "seller_scorecard_trend": analytics.seller_scorecard_trend(fact, sellers),
     }
 
 
