@@ -721,3 +721,85 @@ FROM fact_logistics f JOIN dim_sellers s ON f.seller_id = s.seller_id
 GROUP BY f.seller_id, s.seller_state, 3
 ORDER BY f.seller_id, s.seller_state NULLS LAST, month NULLS LAST
 """
+
+
+def approval_delay_by_payment_type(fact: DataFrame, payments: DataFrame) -> DataFrame:
+    """Mean approval hours and dispatch days, and the on-time share of delivered orders, per payment type.
+
+    Payment types come from the per-order payment summary (the alphabetically
+    greatest type of the order); orders without a payment row drop out. Shows
+    whether slow-clearing payment methods hold orders back before dispatch.
+    """
+    typed = fact.select("order_id", "approval_hours", "dispatch_days", "delivery_status").join(
+        payments.select("order_id", "payment_type"), "order_id"
+    )
+    grouped = typed.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("orders"),
+        rounded_mean("approval_hours", 2).cast("decimal(38,2)").alias("avg_approval_hours"),
+        rounded_mean("dispatch_days", 2).cast("decimal(38,2)").alias("avg_dispatch_days"),
+        count_where(delivered()).alias("delivered_orders"),
+        count_where(F.col("delivery_status") == ON_TIME).alias("on_time"),
+    )
+    return grouped.select(
+        "payment_type",
+        "orders",
+        "avg_approval_hours",
+        "avg_dispatch_days",
+        percent("on_time", "delivered_orders").cast("decimal(38,2)").alias("on_time_pct"),
+    ).orderBy(F.col("avg_approval_hours").desc_nulls_first())
+
+
+def late_delivery_repeat_purchase(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """How often people order again after an on-time versus a late first delivery.
+
+    Per person (customer_unique_id; NULL is one group): the status of their
+    first delivered order (earliest purchase date, orders without a date last,
+    then smallest order id) and whether they have more than one order of any
+    status; people with no delivered order are left out. The first order is
+    found with ``min_by`` in an aggregate, so every person, however many orders
+    they hold, is combined map-side before the shuffle.
+    """
+    joined = with_dimension(fact.select("customer_id", "order_id", "order_date", "delivery_status"), dim_customers, "customer_id", ["customer_unique_id"])
+    first_key = F.struct(F.col("order_date").isNull(), F.col("order_date"), F.col("order_id"))
+    per_person = joined.groupBy("customer_unique_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.min_by(F.when(delivered(), F.col("delivery_status")), F.when(delivered(), first_key)).alias("first_delivery_status"),
+    )
+    grouped = per_person.where(F.col("first_delivery_status").isNotNull()).groupBy("first_delivery_status").agg(
+        F.count(F.lit(1)).alias("people"),
+        count_where(F.col("orders") >= 2).alias("repeat_people"),
+    )
+    return grouped.select(
+        "first_delivery_status",
+        "people",
+        "repeat_people",
+        percent("repeat_people", "people").cast("decimal(38,2)").alias("repeat_pct"),
+    ).orderBy("first_delivery_status")
+
+
+APPROVAL_DELAY_BY_PAYMENT_TYPE_SQL = f"""
+SELECT p.payment_type, COUNT(*) AS orders,
+       {exact_mean("f.approval_hours", 2, 2)} AS avg_approval_hours,
+       {exact_mean("f.dispatch_days", 2, 2)} AS avg_dispatch_days,
+       {exact_percent("COUNT(*) FILTER (WHERE f.delivery_status = 'On Time')",
+                      "COUNT(*) FILTER (WHERE f.delivery_status IN ('On Time', 'Late'))")} AS on_time_pct
+FROM fact_logistics f JOIN silver_payments p ON f.order_id = p.order_id
+GROUP BY p.payment_type
+ORDER BY avg_approval_hours DESC NULLS FIRST
+"""
+
+LATE_DELIVERY_REPEAT_PURCHASE_SQL = f"""
+SELECT first_delivery_status, COUNT(*) AS people, COUNT(*) FILTER (WHERE orders >= 2) AS repeat_people,
+       {exact_percent("COUNT(*) FILTER (WHERE orders >= 2)", "COUNT(*)")} AS repeat_pct
+FROM (
+  SELECT c.customer_unique_id, COUNT(*) AS orders,
+         FIRST(CASE WHEN f.delivery_status IN ('On Time', 'Late') THEN f.delivery_status END
+               ORDER BY CASE WHEN f.delivery_status IN ('On Time', 'Late') THEN 0 ELSE 1 END,
+                        f.order_date IS NULL, f.order_date, f.order_id) AS first_delivery_status
+  FROM fact_logistics f JOIN dim_customers c ON f.customer_id = c.customer_id
+  GROUP BY c.customer_unique_id
+)
+WHERE first_delivery_status IS NOT NULL
+GROUP BY first_delivery_status
+ORDER BY first_delivery_status
+"""

@@ -462,6 +462,17 @@ def seller_scorecard_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.seller_scorecard_trend(fact_from_raw(spark, raw_dir, ("reviews",)), dimension_from_raw(spark, raw_dir, "dim_sellers"))
 
 
+def approval_delay_by_payment_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approval and dispatch times and on-time share per payment type."""
+    s = silver_from_raw(spark, raw_dir, ("payments",))
+    return analytics.approval_delay_by_payment_type(fact_from_raw(spark, raw_dir, ()), s["payments"])
+
+
+def late_delivery_repeat_purchase(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Repeat-purchase share after an on-time versus a late first delivery."""
+    return analytics.late_delivery_repeat_purchase(fact_from_raw(spark, raw_dir, ()), dimension_from_raw(spark, raw_dir, "dim_customers"))
+
+
 # Reporting views as DataFrames.
 
 

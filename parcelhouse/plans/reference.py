@@ -120,6 +120,8 @@ _BODIES: dict[str, str] = {
     "review_score_by_delay_bucket": analytics.REVIEW_SCORE_BY_DELAY_BUCKET_SQL,
     "delivery_lanes": analytics.DELIVERY_LANES_SQL,
     "seller_scorecard_trend": analytics.SELLER_SCORECARD_TREND_SQL,
+    "approval_delay_by_payment_type": analytics.APPROVAL_DELAY_BY_PAYMENT_TYPE_SQL,
+    "late_delivery_repeat_purchase": analytics.LATE_DELIVERY_REPEAT_PURCHASE_SQL,
     "raw_timestamp_validation": audits.RAW_TIMESTAMP_VALIDATION_SQL,
     "raw_duplicate_key_audit": audits.RAW_DUPLICATE_KEY_AUDIT_SQL,
     "orphan_reference_audit": audits.ORPHAN_REFERENCE_AUDIT_SQL,

@@ -216,6 +216,8 @@ ANALYSIS_NAMES = (
     "review_score_by_delay_bucket",
     "delivery_lanes",
     "seller_scorecard_trend",
+    "approval_delay_by_payment_type",
+    "late_delivery_repeat_purchase",
 )
 
 
@@ -223,7 +225,7 @@ def analysis_plans(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Every report and further analysis as lazy plans over a stored warehouse's gold (and silver) tables."""
     gold = stored_layer(warehouse, GOLD, GOLD_TABLES)
     fact, sellers, products, customers = gold["fact_logistics"], gold["dim_sellers"], gold["dim_products"], gold["dim_customers"]
-    silver = stored_layer(warehouse, SILVER, ("orders", "order_items"))
+    silver = stored_layer(warehouse, SILVER, ("orders", "order_items", "payments"))
     return {
         **report_plans(gold),
         "monthly_sla_by_seller_state": analytics.monthly_sla_by_seller_state(fact, sellers),
@@ -237,6 +239,8 @@ def analysis_plans(warehouse: Warehouse) -> dict[str, DataFrame]:
         "review_score_by_delay_bucket": analytics.review_score_by_delay_bucket(fact),
         "delivery_lanes": analytics.delivery_lanes(fact, sellers, customers),
         "seller_scorecard_trend": analytics.seller_scorecard_trend(fact, sellers),
+        "approval_delay_by_payment_type": analytics.approval_delay_by_payment_type(fact, silver["payments"]),
+        "late_delivery_repeat_purchase": analytics.late_delivery_repeat_purchase(fact, customers),
     }
 
 
