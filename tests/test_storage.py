@@ -128,3 +128,14 @@ def test_materialize_job_reports_counts_for_each_mode(spark, sf0001, raw_counts,
 
     out = counts(jobs.materialize_layer(spark, sf0001, mode))
     assert out == {n: factor * c for n, c in raw_counts.items()}
+
+
+def test_restart_of_a_complete_build_rewrites_nothing(spark, scratch, raw):
+    warehouse = Warehouse(spark, fresh_root(scratch))
+    first = sorted(wh.build_warehouse(warehouse, raw).collect())
+    marker = os.path.join(warehouse.path("gold", "fact_logistics"), "_SUCCESS")
+    written_at = os.path.getmtime(marker)
+    again = sorted(wh.rebuild_after_stop(warehouse, raw).collect())
+    assert again == first
+    assert os.path.getmtime(marker) == written_at
+    assert spark.table("vw_seller_scorecard").count() > 0
