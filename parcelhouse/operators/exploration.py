@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelhouse.functions.expressions import delivered, rounded_mean, share_of_total
+from parcelhouse.functions.expressions import delivered, ratio, rounded_mean, share_of_total
 from parcelhouse.functions.reference_sql import exact_mean, exact_percent
 from parcelhouse.operators.dimensions import with_dimension
 
@@ -31,13 +31,37 @@ def dataset_overview(fact: DataFrame) -> DataFrame:
     return _overview(fact, F.count_distinct)
 
 
-def dataset_overview_approx(fact: DataFrame, lg_k: int = APPROX_DISTINCT_LG_K) -> DataFrame:
+# Slices for the two-level merge of the approximate overview's sketches.
+SKETCH_SLICES = 256
+
+
+def dataset_overview_approx(fact: DataFrame, lg_k: int = APPROX_DISTINCT_LG_K, slices: int = SKETCH_SLICES) -> DataFrame:
     """The overview with HyperLogLog sketches for the distinct counts.
 
     Each task folds its rows into a fixed-size sketch (64 KB at the default
-    size) and only sketches are shuffled, instead of every distinct key.
+    size), so only sketches are shuffled instead of every distinct key. The
+    sketches are merged in two levels: first within ``slices`` groups (by input
+    partition), then the slice sketches into one, so no single task receives a
+    sketch from every input task. Counts, sums, minima and maxima are exact.
     """
-    return _overview(fact, lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)))
+    value = F.col("total_order_value")
+    per_slice = fact.groupBy(F.pmod(F.spark_partition_id(), F.lit(slices)).alias("__slice")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.hll_sketch_agg("customer_id", lg_k).alias("customers"),
+        F.hll_sketch_agg("seller_id", lg_k).alias("sellers"),
+        F.sum(value).alias("value_sum"),
+        F.count(value).alias("value_n"),
+        F.min("order_date").alias("first_date"),
+        F.max("order_date").alias("last_date"),
+    )
+    return per_slice.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("total_orders"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("customers")), F.lit(0)).cast("bigint").alias("unique_customers"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sellers")), F.lit(0)).cast("bigint").alias("unique_sellers"),
+        ratio(F.sum("value_sum"), F.sum("value_n").cast("decimal(18,0)"), 2).cast("decimal(38,2)").alias("avg_order_value"),
+        F.min("first_date").alias("earliest_order"),
+        F.max("last_date").alias("latest_order"),
+    )
 
 
 def order_status_distribution(fact: DataFrame) -> DataFrame:

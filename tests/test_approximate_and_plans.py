@@ -121,3 +121,19 @@ def test_unpartitioned_windows_run_over_aggregated_rows(spark, sf001, capsys, na
     lines = tree.splitlines()
     window_at = next(i for i, line in enumerate(lines) if "Window" in line)
     assert any("HashAggregate" in line for line in lines[window_at:])
+
+
+def test_approximate_overview_of_an_empty_fact(spark):
+    from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
+
+    schema = StructType(
+        [
+            StructField("customer_id", StringType()),
+            StructField("seller_id", StringType()),
+            StructField("total_order_value", DecimalType(11, 2)),
+            StructField("order_date", DateType()),
+        ]
+    )
+    out = exploration.dataset_overview_approx(spark.createDataFrame([], schema)).collect()[0]
+    exact = exploration.dataset_overview(spark.createDataFrame([], schema)).collect()[0]
+    assert tuple(out) == tuple(exact) == (0, 0, 0, None, None, None)
