@@ -16,6 +16,7 @@ from parcelhouse.functions.expressions import (
     count_where,
     delivered,
     exact_ratio,
+    hundred,
     month_text,
     percent,
     ratio,
@@ -253,20 +254,45 @@ def delivery_days_by_customer_state(fact: DataFrame, dim_customers: DataFrame) -
     )
 
 
-def delivery_days_percentiles_by_state(fact: DataFrame, dim_sellers: DataFrame, accuracy: int = 10000) -> DataFrame:
+# KLL sketch size for the delivery-day percentiles: the normalized rank error is
+# well under 0.5% at this size, against a 1% budget.
+QUANTILE_SKETCH_K = 2000
+# Slices for the two-level merge of per-state quantile sketches.
+QUANTILE_SLICES = 256
+
+
+def delivery_days_percentiles_by_state(
+    fact: DataFrame, dim_sellers: DataFrame, k: int = QUANTILE_SKETCH_K, slices: int = QUANTILE_SLICES
+) -> DataFrame:
     """Approximate median and 90th percentile of total delivery days per seller state, over delivered orders.
 
-    ``percentile_approx`` keeps a mergeable quantile summary per state, so the
-    aggregation is partial before the shuffle; ``accuracy`` 10000 bounds the
-    rank error by 1/10000 of the state's rows.
+    Days are turned into exact integer hundredths and folded into KLL quantile
+    sketches, whose quantiles are values that occur in the data. Sketches are
+    merged in two levels, first per (state, slice of input partitions), then
+    per state, so a state holding most of the orders never receives one sketch
+    per input task in a single task. The order count is exact.
     """
     rows = fact.where(delivered() & F.col("total_delivery_days").isNotNull()).select("seller_id", "total_delivery_days")
     joined = with_dimension(rows, dim_sellers, "seller_id", ["seller_state"])
-    days = F.col("total_delivery_days")
-    return joined.groupBy("seller_state").agg(
+    hundredths = (F.col("total_delivery_days") * hundred()).cast("bigint")
+    per_slice = joined.groupBy("seller_state", F.pmod(F.spark_partition_id(), F.lit(slices)).alias("__slice")).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.percentile_approx(days, 0.5, accuracy).cast("decimal(12,2)").alias("median_days"),
-        F.percentile_approx(days, 0.9, accuracy).cast("decimal(12,2)").alias("p90_days"),
+        F.kll_sketch_agg_bigint(hundredths, k).alias("sketch"),
+    )
+    per_state = per_slice.groupBy("seller_state").agg(
+        F.sum("orders").alias("orders"),
+        F.kll_merge_agg_bigint("sketch", k).alias("sketch"),
+    )
+
+    def quantile(q: float):
+        value = F.kll_sketch_get_quantile_bigint(F.col("sketch"), F.lit(q))
+        return (value.cast("decimal(20,0)") / hundred()).cast("decimal(12,2)")
+
+    return per_state.select(
+        "seller_state",
+        F.col("orders").cast("bigint").alias("orders"),
+        quantile(0.5).alias("median_days"),
+        quantile(0.9).alias("p90_days"),
     )
 
 

@@ -137,3 +137,20 @@ def test_approximate_overview_of_an_empty_fact(spark):
     out = exploration.dataset_overview_approx(spark.createDataFrame([], schema)).collect()[0]
     exact = exploration.dataset_overview(spark.createDataFrame([], schema)).collect()[0]
     assert tuple(out) == tuple(exact) == (0, 0, 0, None, None, None)
+
+
+def test_percentile_rank_error_on_a_large_state(spark):
+    n = 500_000
+    days = (F.pmod(F.col("id") * 7919, F.lit(100_003)) / 100).cast("decimal(12,2)")
+    fact = spark.range(n).select(
+        F.lit("s1").alias("seller_id"), F.lit("On Time").alias("delivery_status"), days.alias("total_delivery_days")
+    )
+    sellers = spark.createDataFrame([("s1", "x", "SP")], "seller_id string, seller_city string, seller_state string")
+    out = analytics.delivery_days_percentiles_by_state(fact.repartition(16), sellers).collect()[0]
+    assert out.orders == n
+    for q, got in ((0.5, out.median_days), (0.9, out.p90_days)):
+        below, at_or_below = fact.agg(
+            F.count_if(F.col("total_delivery_days") < got), F.count_if(F.col("total_delivery_days") <= got)
+        ).collect()[0]
+        assert at_or_below > 0
+        assert below - 0.01 * n <= q * n <= at_or_below + 0.01 * n
