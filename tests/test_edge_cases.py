@@ -405,7 +405,8 @@ def test_impossible_dates_fail_with_ansi_mode_off(spark):
 def test_duplicate_audit_is_exact_when_row_hashes_collide(spark):
     from parcelhouse.operators.audits import duplicate_key_profile
 
-    # Two different rows whose all-column hash is equal (a NULL shifts one column over), plus one true copy.
+    # Seller rows made up for the test: two different rows whose all-column hash is equal
+    # (a NULL shifts one column over), plus one true copy.
     rows = [
         {"seller_id": "s1", "seller_zip_code_prefix": "a", "seller_city": None, "seller_state": "b"},
         {"seller_id": "s1", "seller_zip_code_prefix": None, "seller_city": "a", "seller_state": "b"},
