@@ -150,7 +150,7 @@ def materialize_layer(
 
     The namespace is created when missing. ``mode`` is ``overwrite`` (default),
     ``append`` or ``error``; under ``error`` an existing table makes the write fail
-    and leaves what is stored untouched.
+    and leaves what is stored untouched. The tables are written side by side.
     """
     warehouse = Warehouse(spark, root)
-    return {name: warehouse.write(layer, name, df, mode) for name, df in tables.items()}
+    return warehouse.write_many(layer, tables, {name: mode for name in tables})
