@@ -28,3 +28,11 @@ def test_runs_a_report_over_a_stored_build(spark, sf0001, capsys):
     assert set(wh.ANALYSIS_NAMES) == set(wh.analysis_plans(store))
     assert main(["delivery_lanes", "--warehouse", store.root, "--show", "2"]) == 0
     assert "seller_state" in capsys.readouterr().out
+
+
+def test_writes_a_job_result_as_parquet(spark, sf001, scratch):
+    import os
+
+    out = os.path.join(scratch, "cli-output-delay")
+    assert main(["delay_segmentation", sf001, "--output", out]) == 0
+    assert spark.read.parquet(out).columns == ["delay_bucket", "orders", "avg_delay_days"]

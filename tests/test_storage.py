@@ -139,3 +139,18 @@ def test_restart_of_a_complete_build_rewrites_nothing(spark, scratch, raw):
     assert again == first
     assert os.path.getmtime(marker) == written_at
     assert spark.table("vw_seller_scorecard").count() > 0
+
+
+def test_warehouse_base_prefers_the_explicit_setting_then_the_checkpoint_folder(spark, scratch):
+    from parcelhouse.plans.layers import WAREHOUSE_DIR_KEY, new_run_root, warehouse_base
+
+    checkpoint_dir = spark.conf.get("spark.checkpoint.dir")
+    assert warehouse_base(spark) == checkpoint_dir.rstrip("/") + "/parcelhouse"
+    explicit = os.path.join(scratch, "explicit-base")
+    spark.conf.set(WAREHOUSE_DIR_KEY, explicit)
+    try:
+        assert warehouse_base(spark) == explicit
+        first, second = new_run_root(spark, "x"), new_run_root(spark, "x")
+        assert first.startswith(explicit + "/x-") and first != second
+    finally:
+        spark.conf.unset(WAREHOUSE_DIR_KEY)
