@@ -115,7 +115,8 @@ def test_single_reports_over_a_stored_warehouse_match_reports_from_raw(spark, sc
 
     warehouse = Warehouse(spark, fresh_root(scratch))
     wh.build_warehouse(warehouse, read_raw_tables(spark, sf0001))
-    for name in ("seller_scorecard", "delivery_lanes", "handover_breach_by_seller_state", "orders_by_weekday", "monthly_kpis"):
+    approximate = {"dataset_overview_approx", "delivery_days_percentiles_by_state"}
+    for name in [n for n in wh.ANALYSIS_NAMES if n not in approximate]:
         stored = wh.stored_report(warehouse, name)
         direct = getattr(jobs, name)(spark, sf0001)
         diff = multiset_difference(name, direct, stored).collect()[0]
