@@ -247,7 +247,11 @@ def analysis_plans(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def stored_report(warehouse: Warehouse, name: str) -> DataFrame:
-    """One report or analysis over a stored warehouse, reading its gold tables instead of the raw inputs."""
+    """One report or analysis over a stored warehouse, reading its gold tables instead of the raw inputs.
+
+    Builds the plans of every analysis to pick one; to run several, take
+    :func:`analysis_plans` once instead.
+    """
     return analysis_plans(warehouse)[name]
 
 

@@ -110,17 +110,27 @@ def test_views_follow_a_rebuilt_fact(spark, scratch, raw):
 
 
 def test_single_reports_over_a_stored_warehouse_match_reports_from_raw(spark, scratch, sf0001):
+    from concurrent.futures import ThreadPoolExecutor
+
     from parcelhouse.plans import jobs
     from parcelhouse.sources.csv import multiset_difference
 
     warehouse = Warehouse(spark, fresh_root(scratch))
     wh.build_warehouse(warehouse, read_raw_tables(spark, sf0001))
     approximate = {"dataset_overview_approx", "delivery_days_percentiles_by_state"}
-    for name in [n for n in wh.ANALYSIS_NAMES if n not in approximate]:
-        stored = wh.stored_report(warehouse, name)
-        direct = getattr(jobs, name)(spark, sf0001)
+    names = [n for n in wh.ANALYSIS_NAMES if n not in approximate]
+    stored_plans = wh.analysis_plans(warehouse)
+    plans = {name: (getattr(jobs, name)(spark, sf0001), stored_plans[name]) for name in names}
+
+    def compare(name):
+        direct, stored = plans[name]
         diff = multiset_difference(name, direct, stored).collect()[0]
-        assert diff.rows_in == diff.rows_loaded and diff.mismatched_rows == 0, name
+        return name, diff.rows_in == diff.rows_loaded and diff.mismatched_rows == 0
+
+    # Independent comparisons, run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        results = dict(pool.map(compare, names))
+    assert [name for name, same in results.items() if not same] == []
 
 
 @pytest.mark.parametrize("mode, factor", [("overwrite", 1), ("append", 2), ("error", 1)])
