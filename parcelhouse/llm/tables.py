@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(
         F.struct(*rest).alias("document"),
         F.coalesce(docs[id_column].cast("long"), F.lit(LAST_ID)).alias("id"),
-        F.xxhash64(text).alias("version"),
+        F.xxhash64(text).bitwiseAND(32767).alias("version"),
         text.alias("text"),
     )
 
@@ -27,3 +29,11 @@ def keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def with_text(docs: DataFrame, result: DataFrame, text_column: str, text: Column) -> DataFrame:
     """The columns of `docs` from a result that has `document`, with another text."""
     return result.select(*[text.alias(c) if c == text_column else F.col("document")[c].alias(c) for c in docs.columns])
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """`frame`, computed now and kept in the session's checkpoint folder, which survives lost executors."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None and context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+    return frame.checkpoint()
