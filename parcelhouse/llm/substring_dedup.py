@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.llm.hashing import mix, sequence_hashes, sliding_minimum, text_blocks, word_hashes, word_spans
-from parcelhouse.llm.tables import keyed, with_text
+from parcelhouse.llm.tables import keyed, result_schema, with_text
 
 WINDOW = 13
 SEED = 5
@@ -198,11 +198,10 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     seeds = source.select("id", "version", "text").mapInArrow(_seeds_of(window, seed), _SEEDS)
     spans = seeds.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_repeats_of(window), _SPANS)
     removed = spans.groupBy("id", "version").agg(F.collect_list(F.struct("first", "past")).alias("spans"))
-    kind = source.schema["document"].dataType.simpleString()
     return (
         source.join(removed, ["id", "version"], "left")
         .select("document", "text", "spans")
-        .mapInArrow(_without_spans, f"document {kind}, n_words long, n_removed long, kept_text string")
+        .mapInArrow(_without_spans, result_schema(source, "n_words long, n_removed long, kept_text string"))
     )
 
 

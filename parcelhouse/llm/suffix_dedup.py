@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelhouse.llm.hashing import ByteWindows, mix, sliding_minimum, text_blocks
-from parcelhouse.llm.tables import keyed, stored
+from parcelhouse.llm.tables import keyed, result_schema, stored
 
 LENGTH = 400
 BLOCK = 1 << 20
@@ -190,11 +190,10 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     repeats = runs.where("copies != 1 or same").select("id", "version", "first", "suffixes").union(suffixes.select("id", "version", "first", "suffixes"))
     removed = repeats.groupBy("id", "version").agg(F.collect_list(F.struct("first", "suffixes")).alias("spans"))
-    kind = source.schema["document"].dataType.simpleString()
     return (
         source.join(removed, ["id", "version"], "left")
         .select("document", "text", "spans")
-        .mapInArrow(_without_spans(length), f"document {kind}, n_bytes long, n_removed long, n_spans long, kept_bytes binary")
+        .mapInArrow(_without_spans(length), result_schema(source, "n_bytes long, n_removed long, n_spans long, kept_bytes binary"))
     )
 
 

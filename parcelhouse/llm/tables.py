@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Stands for a null id, so that such rows sort last.
 LAST_ID = 2**63 - 1
@@ -26,6 +27,11 @@ def keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     )
 
 
+def result_schema(source: DataFrame, columns: str) -> StructType:
+    """`document` as in `source`, then `columns`."""
+    return StructType([source.schema["document"], *StructType.fromDDL(columns)])
+
+
 def with_text(docs: DataFrame, result: DataFrame, text_column: str, text: Column) -> DataFrame:
     """The columns of `docs` from a result that has `document`, with another text."""
     return result.select(*[text.alias(c) if c == text_column else F.col("document")[c].alias(c) for c in docs.columns])
