@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +39,15 @@ def with_text(docs: DataFrame, result: DataFrame, text_column: str, text: Column
 
 
 def stored(frame: DataFrame) -> DataFrame:
-    """`frame`, computed now and kept in the session's checkpoint folder, which survives lost executors."""
-    context = frame.sparkSession.sparkContext
+    """`frame`, computed now and read back from a table in the session's checkpoint folder.
+
+    The folder is shared, so lost executors cost nothing, and later plans start from a file of known size. As with
+    Spark's own checkpoints, the files stay until the folder is cleared.
+    """
+    session = frame.sparkSession
+    context = session.sparkContext
     if context.getCheckpointDir() is None and context.master.startswith("local"):
         context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
-    return frame.checkpoint()
+    path = f"{context.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return session.read.schema(frame.schema).parquet(path)
