@@ -6,7 +6,7 @@ true similarity reaches the threshold, under a uniform prior; a pair whose proba
 dropped, and the pairs that last are verified on their n-grams.
 
 A group of thousands of near copies never becomes all its pairs. Equal texts are one node. In each band, every node is
-first compared with one leader of its bucket, which connects nearly all groups. What that may miss are links between
+first compared with three leaders of its bucket, among them its middle, which connects nearly all groups. What that may miss are links between
 nodes that are still in different classes, so in buckets that hold several classes, everything outside of the largest
 one is compared with all members of other classes.
 """
@@ -84,7 +84,20 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), values.shape[:2]).copy()
         for k in range(BAND_VALUES):
             keys = mix(keys ^ values[:, :, k]) + np.uint64(k)
-        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), BANDS)), pa.array(keys.ravel().view(np.int64))], ["node", "bucket"])
+        bits = np.zeros((len(batch), 16), np.uint8)
+        bits[:, : -(-_VALUES // 8)] = np.packbits((values.reshape(len(batch), _VALUES) & np.uint64(1)).astype(bool), axis=1)
+        columns = [batch.column(0).to_numpy(), *bits.view(np.int64).T]
+        yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), *[pa.array(np.repeat(x, BANDS)) for x in columns]], ["bucket", "node", "bits", "more_bits"])
+
+
+def most_different_bits(threshold: float, tolerance: float) -> int:
+    """Of one bit from each MinHash value, how many may differ before a similar pair is as unlikely as `tolerance`."""
+    odds, left = (1 - threshold) / 2, 1.0
+    for different in range(_VALUES + 1):
+        left -= comb(_VALUES, different) * odds**different * (1 - odds) ** (_VALUES - different)
+        if left < tolerance:
+            return different
+    return _VALUES
 
 
 @lru_cache
@@ -164,18 +177,24 @@ def join_near_duplicates(
     nodes = stored(nodes.select("node", "one.*", "copies"))
     texts = source.select("id", "version", "text")
 
-    banded = nodes.select("node", "signature").mapInArrow(_band_keys, "node long, bucket long")
-    buckets = stored(banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader <> last").select("bucket", "leader"))
-    members = stored(banded.join(buckets, "bucket"))
-    pairs = members.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    banded = nodes.select("node", "signature").mapInArrow(_band_keys, "bucket long, node long, bits long, more_bits long")
+    sizes = stored(banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    members = stored(banded.join(sizes, "bucket"))
+    # The node that shares most buckets with others lies in the middle of its group, so it leads.
+    shared = members.groupBy("node").agg(F.sum("size").alias("shared"))
+    members = stored(members.join(shared, "node"))
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("shared", "node")).alias("one"), F.min("node").alias("two"), F.max("node").alias("three"))
+    leaders = leaders.select("bucket", F.explode(F.array_distinct(F.array("one.node", "two", "three"))).alias("leader"))
+    pairs = members.join(leaders, "bucket").where("node <> leader").select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b")).distinct()
     links = _links(pairs, nodes, texts, words, threshold, tolerance)
 
     labels = connected(links)
-    placed = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
+    placed = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"), "bits", "more_bits")
     largest = placed.groupBy("bucket", "label").count().groupBy("bucket").agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.count("*").alias("labels"))
     mixed = stored(placed.join(largest.where("labels > 1"), "bucket"))
-    outside = mixed.where("label <> largest").select("bucket", F.col("node").alias("x"), F.col("label").alias("own"))
-    crossing = outside.join(mixed.select("bucket", F.col("node").alias("y"), "label"), "bucket").where("own <> label")
+    outside = mixed.where("label <> largest").select("bucket", F.col("node").alias("x"), F.col("label").alias("own"), F.col("bits").alias("i"), F.col("more_bits").alias("j"))
+    close = F.bit_count(F.col("i").bitwiseXOR(F.col("bits"))) + F.bit_count(F.col("j").bitwiseXOR(F.col("more_bits"))) <= most_different_bits(threshold, tolerance)
+    crossing = outside.join(mixed.select("bucket", F.col("node").alias("y"), "label", "bits", "more_bits"), "bucket").where(F.expr("own <> label") & close)
     crossing = crossing.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     late = _links(crossing.join(pairs, ["a", "b"], "left_anti"), nodes, texts, words, threshold, tolerance)
     if not late.isEmpty():
