@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,6 +38,16 @@ def with_text(docs: DataFrame, result: DataFrame, text_column: str, text: Column
     return result.select(*[text.alias(c) if c == text_column else F.col("document")[c].alias(c) for c in docs.columns])
 
 
+def shared_folder(session: SparkSession) -> str:
+    """The session's checkpoint folder, which all executors share; a local session without one gets a temporary folder."""
+    context = session.sparkContext
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """`frame`, computed now and read back from a table in the session's checkpoint folder.
 
@@ -45,9 +55,6 @@ def stored(frame: DataFrame) -> DataFrame:
     Spark's own checkpoints, the files stay until the folder is cleared.
     """
     session = frame.sparkSession
-    context = session.sparkContext
-    if context.getCheckpointDir() is None and context.master.startswith("local"):
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
-    path = f"{context.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+    path = f"{shared_folder(session)}/table-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return session.read.schema(frame.schema).parquet(path)

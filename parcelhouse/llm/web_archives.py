@@ -22,6 +22,8 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelhouse.llm.tables import shared_folder
+
 #: Equal payloads from this size on are stored once.
 REVISIT_BYTES = 100
 #: Compressed records in one archive, about.
@@ -166,6 +168,6 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def web_archives_report(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages in `folder` below the session's checkpoint folder and read the records back."""
-    place = f"{spark.sparkContext.getCheckpointDir()}/archives-{uuid.uuid4().hex}"
+    place = f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}"
     write_archives(spark.read.parquet(f"{folder}/pages.parquet"), place)
     return read_archives(spark, place).drop("payload")
