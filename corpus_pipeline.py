@@ -11,6 +11,7 @@ from parcelhouse.llm.isolation_rules import keep_good_documents
 from parcelhouse.llm.jaccard_join import without_near_duplicates
 from parcelhouse.llm.source_mixing import mixed_documents, rotating_weights
 from parcelhouse.llm.substring_dedup import without_repeated_passages
+from parcelhouse.llm.tables import shared_folder
 
 
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,10 +51,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents in `folder`; each is written to the session's checkpoint folder and read again."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    base = spark.sparkContext.getCheckpointDir()
-    if base is None:
-        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
-    place = f"{base}/corpus-{uuid.uuid4().hex}"
+    place = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{place}/{number}")
         docs = spark.read.parquet(f"{place}/{number}")
