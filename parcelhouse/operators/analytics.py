@@ -494,6 +494,28 @@ def handover_breach_by_seller_state(orders: DataFrame, order_items: DataFrame, d
     ).orderBy(F.col("handover_breach_pct").desc_nulls_first())
 
 
+def carrier_handover_by_seller(orders: DataFrame, order_items: DataFrame, dim_sellers: DataFrame) -> DataFrame:
+    """Share of order lines handed to the carrier after the deadline, per seller with more than ten such lines."""
+    lines = order_items.where(F.col("shipping_limit_ts").isNotNull()).select("order_id", "seller_id", "shipping_limit_ts")
+    picked = orders.where(F.col("carrier_pickup_ts").isNotNull()).select("order_id", "carrier_pickup_ts")
+    joined = with_dimension(lines.join(picked, "order_id"), dim_sellers, "seller_id", ["seller_state"])
+    grouped = joined.groupBy("seller_id", "seller_state").agg(
+        F.count(F.lit(1)).alias("total_lines"),
+        count_where(F.col("carrier_pickup_ts") > F.col("shipping_limit_ts")).alias("late_lines"),
+    )
+    breach = percent("late_lines", "total_lines").cast("decimal(38,2)").alias("handover_breach_pct")
+    return grouped.where("total_lines > 10").select("*", breach).orderBy(F.col("handover_breach_pct").desc())
+
+
+def order_payment_reconciliation(order_items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose payments differ from the price and freight of all their lines, or that lack one of the two."""
+    value = F.sum(F.col("price") + F.coalesce("freight_value", F.lit(0))).cast("decimal(38,2)")
+    valued = order_items.groupBy("order_id").agg(value.alias("order_value"))
+    both = valued.join(payments.select("order_id", "total_payment"), "order_id", "full")
+    difference = (F.col("total_payment") - F.col("order_value")).cast("decimal(38,2)").alias("difference")
+    return both.where(~F.col("order_value").eqNullSafe(F.col("total_payment"))).select("*", difference)
+
+
 def orders_by_weekday(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Orders, delivered orders, on-time share and mean delivery days by purchase day of week (0 = Sunday).
 
@@ -544,6 +566,27 @@ GROUP BY s.seller_state
 ORDER BY handover_breach_pct DESC NULLS FIRST
 """
 
+CARRIER_HANDOVER_BY_SELLER_SQL = f"""
+SELECT i.seller_id, s.seller_state, COUNT(*) AS total_lines,
+       COUNT(*) FILTER (WHERE o.carrier_pickup_ts > i.shipping_limit_ts) AS late_lines,
+       {exact_percent("COUNT(*) FILTER (WHERE o.carrier_pickup_ts > i.shipping_limit_ts)", "COUNT(*)")} AS handover_breach_pct
+FROM silver_order_items i
+JOIN silver_orders o ON i.order_id = o.order_id
+JOIN dim_sellers s ON i.seller_id = s.seller_id
+WHERE i.shipping_limit_ts IS NOT NULL AND o.carrier_pickup_ts IS NOT NULL
+GROUP BY i.seller_id, s.seller_state
+HAVING COUNT(*) > 10
+ORDER BY handover_breach_pct DESC
+"""
+
+ORDER_PAYMENT_RECONCILIATION_SQL = """
+SELECT order_id, v.order_value, p.total_payment, CAST(p.total_payment - v.order_value AS DECIMAL(38,2)) AS difference
+FROM (SELECT order_id, CAST(SUM(price + COALESCE(freight_value, 0)) AS DECIMAL(38,2)) AS order_value
+      FROM silver_order_items GROUP BY order_id) v
+FULL JOIN silver_payments p USING (order_id)
+WHERE v.order_value IS DISTINCT FROM p.total_payment
+"""
+
 ORDERS_BY_WEEKDAY_SQL = f"""
 SELECT d.day_of_week, COUNT(*) AS orders,
        COUNT(*) FILTER (WHERE f.delivery_status IN ('On Time', 'Late')) AS delivered_orders,

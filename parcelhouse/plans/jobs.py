@@ -432,6 +432,18 @@ def handover_breach_by_seller_state(spark: SparkSession, raw_dir: str) -> DataFr
     return analytics.handover_breach_by_seller_state(s["orders"], s["order_items"], dimension_from_raw(spark, raw_dir, "dim_sellers"))
 
 
+def carrier_handover_by_seller(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Share of lines handed to the carrier too late, per seller with enough volume."""
+    s = silver_from_raw(spark, raw_dir, ("orders", "order_items"))
+    return analytics.carrier_handover_by_seller(s["orders"], s["order_items"], dimension_from_raw(spark, raw_dir, "dim_sellers"))
+
+
+def order_payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders whose payments disagree with the price and freight of their lines."""
+    s = silver_from_raw(spark, raw_dir, ("order_items", "payments"))
+    return analytics.order_payment_reconciliation(s["order_items"], s["payments"])
+
+
 def orders_by_weekday(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders and on-time share by purchase day of week."""
     orders = silver_from_raw(spark, raw_dir, ("orders",))["orders"]

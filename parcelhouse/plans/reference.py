@@ -115,6 +115,8 @@ _BODIES: dict[str, str] = {
     "delivery_days_by_customer_state": analytics.DELIVERY_DAYS_BY_CUSTOMER_STATE_SQL,
     "stage_durations_by_seller_state": analytics.STAGE_DURATIONS_BY_SELLER_STATE_SQL,
     "handover_breach_by_seller_state": analytics.HANDOVER_BREACH_BY_SELLER_STATE_SQL,
+    "carrier_handover_by_seller": analytics.CARRIER_HANDOVER_BY_SELLER_SQL,
+    "order_payment_reconciliation": analytics.ORDER_PAYMENT_RECONCILIATION_SQL,
     "orders_by_weekday": analytics.ORDERS_BY_WEEKDAY_SQL,
     "freight_by_weight_band": analytics.FREIGHT_BY_WEIGHT_BAND_SQL,
     "review_score_by_delay_bucket": analytics.REVIEW_SCORE_BY_DELAY_BUCKET_SQL,
