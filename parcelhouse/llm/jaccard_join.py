@@ -7,8 +7,11 @@ dropped, and the pairs that last are verified on their n-grams.
 
 A group of thousands of near copies never becomes all its pairs. Equal texts are one node. In each band, every node is
 first compared with three leaders of its bucket, among them its middle, which connects nearly all groups. What that may miss are links between
-nodes that are still in different classes, so in buckets that hold several classes, everything outside of the largest
-one is compared with all members of other classes.
+nodes that share a bucket and are still in different classes. Buckets are too coarse for those: all texts that contain one
+long passage may share them. So these nodes are matched on their rarest n-grams. Two texts of the wanted similarity
+share one so early in the order from rare to frequent that enough n-grams follow it in both, which a common passage
+alone can't bring about. Among nodes with such an n-gram, everything outside of the largest class is compared with the
+members of other classes.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelhouse.llm.components import connected
@@ -84,20 +87,7 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), values.shape[:2]).copy()
         for k in range(BAND_VALUES):
             keys = mix(keys ^ values[:, :, k]) + np.uint64(k)
-        bits = np.zeros((len(batch), 16), np.uint8)
-        bits[:, : -(-_VALUES // 8)] = np.packbits((values.reshape(len(batch), _VALUES) & np.uint64(1)).astype(bool), axis=1)
-        columns = [batch.column(0).to_numpy(), *bits.view(np.int64).T]
-        yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), *[pa.array(np.repeat(x, BANDS)) for x in columns]], ["bucket", "node", "bits", "more_bits"])
-
-
-def most_different_bits(threshold: float, tolerance: float) -> int:
-    """Of one bit from each MinHash value, how many may differ before a similar pair is as unlikely as `tolerance`."""
-    odds, left = (1 - threshold) / 2, 1.0
-    for different in range(_VALUES + 1):
-        left -= comb(_VALUES, different) * odds**different * (1 - odds) ** (_VALUES - different)
-        if left < tolerance:
-            return different
-    return _VALUES
+        yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(batch.column(0).to_numpy(), BANDS))], ["bucket", "node"])
 
 
 @lru_cache
@@ -130,6 +120,22 @@ def _likely(threshold: float, tolerance: float):
     return run
 
 
+def _gram_rows(words: int):
+    """One row per text and distinct n-gram, with the number of the text's n-grams."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = batch.column(0).to_numpy()
+            for row, data, offsets in text_blocks(batch.column(1), 1 << 20):
+                found, edges = _shingles(data, offsets, words)
+                sets = [np.unique(found[a:b]) for a, b in zip(edges, edges[1:], strict=False)]
+                sizes = np.array([len(x) for x in sets])
+                columns = [np.repeat(nodes[row : row + len(sets)], sizes), np.concatenate(sets).view(np.int64), np.repeat(sizes, sizes)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["node", "gram", "size"])
+
+    return run
+
+
 def _verified(words: int, threshold: float):
     def grams(texts: pa.Array) -> Iterator[np.ndarray]:
         for _, data, offsets in text_blocks(texts, 1 << 20):
@@ -147,13 +153,43 @@ def _verified(words: int, threshold: float):
     return run
 
 
+def _node_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """`node` and `text`, one row per node."""
+    return texts.join(nodes.select("node", "id", "version"), ["id", "version"]).dropDuplicates(["node"]).select("node", "text")
+
+
+def _rare_grams(texts: DataFrame, words: int, threshold: float) -> DataFrame:
+    """`node`, `gram`, `size`, `rest`: the n-grams of each node that the first one it shares with a similar node may be.
+
+    N-grams are ordered from rare to frequent; `rest` counts those of the node from this one on. What a similar text
+    shares is at least `threshold` of the node's n-grams, so the first shared one leaves that many. N-grams of one node
+    alone take their place in the order but match nothing.
+    """
+    grams = stored(texts.mapInArrow(_gram_rows(words), "node long, gram long, size long"))
+    frequent = grams.groupBy("gram").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    order = Window.partitionBy("node").orderBy(F.desc("nodes"), "gram")
+    ranked = grams.join(frequent, "gram").withColumn("rest", F.row_number().over(order))
+    return ranked.where(F.col("rest") >= threshold * F.col("size") - 1e-6).select("node", "gram", "size", "rest")
+
+
+def _crossing(grams: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (`a`, `b`) of nodes in different classes whose first shared n-gram leaves enough others for the threshold."""
+    placed = grams.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    largest = placed.groupBy("gram", "label").count().groupBy("gram").agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.count("*").alias("labels"))
+    mixed = stored(placed.join(largest.where("labels > 1"), "gram"))
+    outside = mixed.where("label <> largest").select("gram", F.col("node").alias("x"), F.col("label").alias("own"), F.col("size").alias("own_size"), F.col("rest").alias("own_rest"))
+    enough = F.least("own_rest", "rest") >= threshold / (1 + threshold) * (F.col("own_size") + F.col("size")) - 1e-6
+    pairs = outside.join(mixed.withColumnRenamed("node", "y"), "gram").where(F.expr("own <> label") & enough)
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
 def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, threshold: float, tolerance: float) -> DataFrame:
     """The candidate pairs (`a`, `b`) whose texts really are that similar."""
     sides = [nodes.select(F.col("node").alias(x), F.col("signature").alias(f"signature_{x}")) for x in "ab"]
     both = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "signature_a", "signature_b")
     likely = stored(both.mapInArrow(_likely(threshold, tolerance), "a long, b long"))
     used = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
-    found = texts.join(nodes.join(used, "node").select("node", "id", "version"), ["id", "version"]).dropDuplicates(["node"]).select("node", "text")
+    found = _node_texts(nodes.join(used, "node"), texts)
     sides = [found.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
     both = likely.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b")
     return stored(both.mapInArrow(_verified(words, threshold), "a long, b long"))
@@ -177,7 +213,7 @@ def join_near_duplicates(
     nodes = stored(nodes.select("node", "one.*", "copies"))
     texts = source.select("id", "version", "text")
 
-    banded = nodes.select("node", "signature").mapInArrow(_band_keys, "bucket long, node long, bits long, more_bits long")
+    banded = nodes.select("node", "signature").mapInArrow(_band_keys, "bucket long, node long")
     sizes = stored(banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     members = stored(banded.join(sizes, "bucket"))
     # The node that shares most buckets with others lies in the middle of its group, so it leads.
@@ -189,13 +225,10 @@ def join_near_duplicates(
     links = _links(pairs, nodes, texts, words, threshold, tolerance)
 
     labels = connected(links)
-    placed = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"), "bits", "more_bits")
-    largest = placed.groupBy("bucket", "label").count().groupBy("bucket").agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.count("*").alias("labels"))
-    mixed = stored(placed.join(largest.where("labels > 1"), "bucket"))
-    outside = mixed.where("label <> largest").select("bucket", F.col("node").alias("x"), F.col("label").alias("own"), F.col("bits").alias("i"), F.col("more_bits").alias("j"))
-    close = F.bit_count(F.col("i").bitwiseXOR(F.col("bits"))) + F.bit_count(F.col("j").bitwiseXOR(F.col("more_bits"))) <= most_different_bits(threshold, tolerance)
-    crossing = outside.join(mixed.select("bucket", F.col("node").alias("y"), "label", "bits", "more_bits"), "bucket").where(F.expr("own <> label") & close)
-    crossing = crossing.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    placed = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
+    several = placed.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+    open_nodes = placed.join(several, "bucket").select("node").distinct()
+    crossing = _crossing(_rare_grams(_node_texts(nodes.join(open_nodes, "node"), texts), words, threshold), labels, threshold)
     late = _links(crossing.join(pairs, ["a", "b"], "left_anti"), nodes, texts, words, threshold, tolerance)
     if not late.isEmpty():
         links = links.union(late)
