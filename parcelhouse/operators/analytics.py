@@ -872,3 +872,64 @@ WHERE first_delivery_status IS NOT NULL
 GROUP BY first_delivery_status
 ORDER BY first_delivery_status
 """
+
+
+def open_orders_by_day(orders: DataFrame) -> DataFrame:
+    """Orders open at the end of each day: waiting for the seller, in transit, and past their promise.
+
+    Canceled and unavailable orders are left out, as nothing tells when they
+    were closed. Each order adds one to a count on the day it enters a state and takes
+    it back on the day of delivery, so orders shrink to one row per day before the
+    shuffle and the running sums are over days. Days without any event repeat
+    the day before, up to the last purchase date.
+    """
+    times = {"bought": "purchase_ts", "pickup": "carrier_pickup_ts", "promised": "estimated_delivery_ts", "delivered": "delivered_ts"}
+    rows = orders.where("purchase_ts IS NOT NULL AND coalesce(order_status, '') NOT IN ('canceled', 'unavailable')").select(
+        *[F.col(column).cast("date").alias(name) for name, column in times.items()]
+    )
+
+    def event(day, state, step):
+        return F.struct(day.alias("day"), F.lit(state).alias("state"), F.lit(step).alias("step"))
+
+    events = [event(F.col("bought"), "bought", 1)]
+    for state, since in (("open_orders", "bought"), ("in_transit", "pickup"), ("overdue", "promised")):
+        start = F.when(F.col(since).isNotNull(), F.greatest("bought", since))
+        lasts = F.col("delivered").isNull() | (start < F.col("delivered"))
+        events += [event(F.when(lasts, start), state, 1), event(F.when(lasts & start.isNotNull(), F.col("delivered")), state, -1)]
+    changes = rows.select(F.inline(F.array(*events))).where("day IS NOT NULL")
+
+    states = ("open_orders", "in_transit", "overdue")
+    daily = changes.groupBy("day").agg(
+        F.max(F.when(F.col("state") == "bought", F.col("day"))).alias("bought"),
+        *[F.sum(F.when(F.col("state") == s, F.col("step")).otherwise(0)).alias(s) for s in states],
+    )
+    by_day = Window.orderBy("day")
+    running = daily.select(
+        "day",
+        F.lead("day").over(by_day).alias("next"),
+        F.max("bought").over(Window.partitionBy()).alias("last"),
+        *[F.sum(s).over(by_day).alias(s) for s in states],
+    ).where("day <= last")
+    days = F.explode(F.sequence("day", F.least(F.date_sub("next", 1), "last"))).alias("day")
+    return running.select(
+        days, "open_orders", (F.col("open_orders") - F.col("in_transit")).alias("awaiting_handover"), "in_transit", "overdue"
+    ).orderBy("day")
+
+
+OPEN_ORDERS_BY_DAY_SQL = """
+WITH backlog AS (
+  SELECT CAST(purchase_ts AS DATE) AS bought, CAST(carrier_pickup_ts AS DATE) AS pickup,
+         CAST(estimated_delivery_ts AS DATE) AS promised, CAST(delivered_ts AS DATE) AS delivered
+  FROM silver_orders
+  WHERE purchase_ts IS NOT NULL AND COALESCE(order_status, '') NOT IN ('canceled', 'unavailable')
+), days AS (
+  SELECT CAST(UNNEST(generate_series(MIN(bought), MAX(bought), INTERVAL 1 DAY)) AS DATE) AS day FROM backlog
+)
+SELECT day, COUNT(bought) AS open_orders,
+       COUNT(bought) FILTER (WHERE pickup IS NULL OR pickup > day) AS awaiting_handover,
+       COUNT(bought) FILTER (WHERE pickup <= day) AS in_transit,
+       COUNT(bought) FILTER (WHERE promised <= day) AS overdue
+FROM days LEFT JOIN backlog ON bought <= day AND (delivered IS NULL OR delivered > day)
+GROUP BY day
+ORDER BY day
+"""

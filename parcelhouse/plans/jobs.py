@@ -444,6 +444,11 @@ def order_payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame
     return analytics.order_payment_reconciliation(s["order_items"], s["payments"])
 
 
+def open_orders_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders open at the end of each day, by what they wait for."""
+    return analytics.open_orders_by_day(silver_from_raw(spark, raw_dir, ("orders",))["orders"])
+
+
 def orders_by_weekday(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders and on-time share by purchase day of week."""
     orders = silver_from_raw(spark, raw_dir, ("orders",))["orders"]

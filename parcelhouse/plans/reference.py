@@ -117,6 +117,7 @@ _BODIES: dict[str, str] = {
     "handover_breach_by_seller_state": analytics.HANDOVER_BREACH_BY_SELLER_STATE_SQL,
     "carrier_handover_by_seller": analytics.CARRIER_HANDOVER_BY_SELLER_SQL,
     "order_payment_reconciliation": analytics.ORDER_PAYMENT_RECONCILIATION_SQL,
+    "open_orders_by_day": analytics.OPEN_ORDERS_BY_DAY_SQL,
     "orders_by_weekday": analytics.ORDERS_BY_WEEKDAY_SQL,
     "freight_by_weight_band": analytics.FREIGHT_BY_WEIGHT_BAND_SQL,
     "review_score_by_delay_bucket": analytics.REVIEW_SCORE_BY_DELAY_BUCKET_SQL,

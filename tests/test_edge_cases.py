@@ -311,6 +311,21 @@ def test_rolling_mean_is_over_dates_with_orders(spark):
     assert [r.rolling_7day_avg for r in out] == [D("1.0"), D("2.5")]
 
 
+def test_backlog_fills_days_and_ends_with_the_last_purchase(spark):
+    columns = ("order_status", "purchase_ts", "carrier_pickup_ts", "estimated_delivery_ts", "delivered_ts")
+    rows = [
+        (None, "2018-01-01", None, None, "2018-01-01"),
+        ("shipped", "2018-01-02", "2018-01-04", "2018-01-03", "2018-01-05"),
+        ("delivered", "2018-01-06", "2018-01-01", "2018-01-20", "2018-01-09"),
+        ("canceled", "2017-12-01", None, None, None),
+    ]
+    orders = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    orders = orders.select("order_status", *[orders[c].cast("timestamp_ntz").alias(c) for c in columns[1:]])
+    out = [(r.day.day, r.open_orders, r.awaiting_handover, r.in_transit, r.overdue) for r in analytics.open_orders_by_day(orders).collect()]
+    assert out == [(1, 0, 0, 0, 0), (2, 1, 1, 0, 0), (3, 1, 1, 0, 1), (4, 1, 0, 1, 1), (5, 0, 0, 0, 0), (6, 1, 0, 1, 0)]
+    assert analytics.open_orders_by_day(orders.limit(0)).count() == 0
+
+
 def test_month_with_only_undelivered_orders_has_no_kpi_row(spark):
     rows = [
         {"order_date": dt.date(2018, 1, 1), "delivery_status": "On Time", "total_order_value": D("1.00")},
