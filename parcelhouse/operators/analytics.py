@@ -93,6 +93,20 @@ def sla_breach_by_seller_state(fact: DataFrame, dim_sellers: DataFrame) -> DataF
     ).orderBy(F.col("sla_breach_rate_pct").desc_nulls_first())
 
 
+def seller_on_time_rates(fact: DataFrame, dim_sellers: DataFrame, min_orders_exclusive: int = 10) -> DataFrame:
+    """On-time share of delivered orders per seller with more than ``min_orders_exclusive`` of them."""
+    return (
+        _delivered_with_sellers(fact, dim_sellers)
+        .groupBy("seller_id", "seller_state")
+        .agg(
+            F.count(F.lit(1)).alias("total_orders"),
+            count_where(F.col("delivery_status") == ON_TIME).alias("on_time_count"),
+        )
+        .where(F.col("total_orders") > min_orders_exclusive)
+        .withColumn("on_time_rate", percent("on_time_count", "total_orders").cast("decimal(38,2)"))
+    )
+
+
 def top_sellers_per_state(
     fact: DataFrame, dim_sellers: DataFrame, min_orders_exclusive: int = 10, top_ranks: int = 5
 ) -> DataFrame:
@@ -103,16 +117,7 @@ def top_sellers_per_state(
     shuffle on state (a window group limit), so a state with very many sellers
     does not gather them all into one task.
     """
-    joined = _delivered_with_sellers(fact, dim_sellers)
-    per_seller = (
-        joined.groupBy("seller_id", "seller_state")
-        .agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            count_where(F.col("delivery_status") == ON_TIME).alias("on_time_count"),
-        )
-        .where(F.col("total_orders") > min_orders_exclusive)
-        .withColumn("on_time_rate", percent("on_time_count", "total_orders").cast("decimal(38,2)"))
-    )
+    per_seller = seller_on_time_rates(fact, dim_sellers, min_orders_exclusive)
     in_state = Window.partitionBy("seller_state").orderBy(F.col("on_time_rate").desc_nulls_first())
     ranked = per_seller.withColumn("state_rank", F.dense_rank().over(in_state).cast("bigint"))
     return (
@@ -146,8 +151,8 @@ def delay_segmentation(fact: DataFrame) -> DataFrame:
     )
 
 
-def freight_to_price_by_category(fact: DataFrame, dim_products: DataFrame, top: int = 15) -> DataFrame:
-    """Mean price, mean freight and freight as a percentage of price per category; the ``top`` highest.
+def freight_share_by_category(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Mean price, mean freight and freight as a percentage of price per category.
 
     The percentage is a ratio of the unrounded means,
     sum(freight) * count(price) * 100 / (count(freight) * sum(price)), rounded once.
@@ -161,18 +166,20 @@ def freight_to_price_by_category(fact: DataFrame, dim_products: DataFrame, top:
         F.sum(cents("product_price")).alias("price_cents"),
         F.count("product_price").alias("price_n"),
     )
-    return (
-        grouped.select(
-            "category",
-            "avg_product_price",
-            "avg_freight_cost",
-            exact_ratio("freight_cents * price_n * 100", "freight_n * price_cents", 2).alias("freight_as_pct_of_price"),
-        )
-        .orderBy(F.col("freight_as_pct_of_price").desc_nulls_first(), F.col("category").asc_nulls_last())
-        .limit(top)
+    return grouped.select(
+        "category",
+        "avg_product_price",
+        "avg_freight_cost",
+        exact_ratio("freight_cents * price_n * 100", "freight_n * price_cents", 2).alias("freight_as_pct_of_price"),
     )
 
 
+def freight_to_price_by_category(fact: DataFrame, dim_products: DataFrame, top: int = 15) -> DataFrame:
+    """The ``top`` categories by freight as a percentage of price."""
+    shares = freight_share_by_category(fact, dim_products)
+    return shares.orderBy(F.col("freight_as_pct_of_price").desc_nulls_first(), F.col("category").asc_nulls_last()).limit(top)
+
+
 def review_by_delivery_status(fact: DataFrame) -> DataFrame:
     """Mean review score, orders and mean days for reviewed orders that were delivered on time or late."""
     reviewed = fact.where(F.col("avg_review_score").isNotNull() & (F.col("delivery_status") != "Not Delivered"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelhouse.operators import analytics, audits, exploration, gold, reports, silver
+from parcelhouse.operators import analytics, audits, exploration, findings, gold, reports, silver
 from parcelhouse.operators.bronze import bronze_row_counts as _bronze_row_counts
 from parcelhouse.operators.bronze import bronze_table
 from parcelhouse.plans import warehouse as wh
@@ -449,6 +449,12 @@ def open_orders_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.open_orders_by_day(silver_from_raw(spark, raw_dir, ("orders",))["orders"])
 
 
+def headline_findings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Seven headline figures; the fact is stored first, as each of them reads it."""
+    fact = _new_warehouse(spark, "findings").write(wh.GOLD, "fact_logistics", fact_from_raw(spark, raw_dir, ("reviews",)))
+    return findings.headline_findings(fact, *[dimension_from_raw(spark, raw_dir, f"dim_{x}") for x in ("sellers", "products", "customers")])
+
+
 def orders_by_weekday(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders and on-time share by purchase day of week."""
     orders = silver_from_raw(spark, raw_dir, ("orders",))["orders"]

@@ -14,7 +14,7 @@ computations instead.
 from __future__ import annotations
 
 from parcelhouse.functions.reference_sql import with_layers
-from parcelhouse.operators import analytics, audits, bronze, exploration, gold, reports, silver
+from parcelhouse.operators import analytics, audits, bronze, exploration, findings, gold, reports, silver
 from parcelhouse.sources.schemas import RAW_TABLES
 
 LAYERS = silver.SILVER_LAYER_SQL + gold.GOLD_LAYER_SQL
@@ -118,6 +118,7 @@ _BODIES: dict[str, str] = {
     "carrier_handover_by_seller": analytics.CARRIER_HANDOVER_BY_SELLER_SQL,
     "order_payment_reconciliation": analytics.ORDER_PAYMENT_RECONCILIATION_SQL,
     "open_orders_by_day": analytics.OPEN_ORDERS_BY_DAY_SQL,
+    "headline_findings": findings.HEADLINE_FINDINGS_SQL,
     "orders_by_weekday": analytics.ORDERS_BY_WEEKDAY_SQL,
     "freight_by_weight_band": analytics.FREIGHT_BY_WEIGHT_BAND_SQL,
     "review_score_by_delay_bucket": analytics.REVIEW_SCORE_BY_DELAY_BUCKET_SQL,
