@@ -35,8 +35,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document in the mix."""
-    return encode_texts(docs, read_ranks()).select("document.*", "ids")
+    """Every document in the mix with its token ids; a column `ids` that it had gives way to them."""
+    return encode_texts(docs.drop("ids"), read_ranks()).select("document.*", "ids")
 
 
 STAGES = [
