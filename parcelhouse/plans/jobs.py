@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelhouse.operators import analytics, audits, exploration, findings, gold, reports, silver
+from parcelhouse.operators import analytics, audits, exploration, findings, gold, reports, risk, silver
 from parcelhouse.operators.bronze import bronze_row_counts as _bronze_row_counts
 from parcelhouse.operators.bronze import bronze_table
 from parcelhouse.plans import warehouse as wh
@@ -496,6 +496,12 @@ def late_delivery_repeat_purchase(spark: SparkSession, raw_dir: str) -> DataFram
     return analytics.late_delivery_repeat_purchase(fact_from_raw(spark, raw_dir, ()), dimension_from_raw(spark, raw_dir, "dim_customers"))
 
 
+def late_delivery_risk(spark: SparkSession, raw_dir: str, since: str = "2018-07-01") -> DataFrame:
+    """The risk of late delivery of every order purchased from ``since`` on, scored at its purchase."""
+    s = silver_from_raw(spark, raw_dir, ("orders", "order_items"))
+    return risk.late_delivery_risk(s["orders"], s["order_items"], since)
+
+
 # Reporting views as DataFrames.
 
 
