@@ -57,6 +57,12 @@ def test_null_ids_and_empty_table(spark):
     assert join_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_many_texts_under_one_id(spark):
+    """Texts made up for the test, none like another."""
+    docs = spark.range(5000).selectExpr("if(id % 2 = 0, null, 7L) AS doc_id", "concat_ws(' ', transform(sequence(1, 8), k -> concat('t', id, 'x', k))) AS text")
+    assert without_near_duplicates(docs).count() == 5000
+
+
 def test_posterior_and_components(spark):
     for compared in (20, 60, 100):
         grid = np.linspace(0, 1, 200_001)
