@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,48 +152,81 @@ def _spans(ids: pa.Array, versions: pa.Array, first: np.ndarray, past: np.ndarra
     return pa.RecordBatch.from_arrays([ids, versions, pa.array(first.astype(np.int32)), pa.array(past.astype(np.int32))], ["id", "version", "first", "past"])
 
 
-def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts and their spans of words to the words left, joined by one space."""
-    for batch in batches:
-        spans = batch.column(2)
-        for row, data, offsets in text_blocks(batch.column(1)):
-            count = len(offsets) - 1
-            starts, ends, first = word_spans(data, offsets)
-            own = spans.slice(row, count)
-            flat = own.flatten()
-            owner = np.repeat(np.arange(count), own.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            change = np.zeros(len(starts) + 1, np.int64)
-            for name, by in (("first", 1), ("past", -1)):
-                np.add.at(change, first[owner] + flat.field(name).to_numpy(zero_copy_only=False), by)
-            kept = np.cumsum(change[:-1]) == 0
-            left = np.diff(np.append(0, np.cumsum(kept))[first])
-
-            index = np.flatnonzero(kept)
-            text = np.repeat(np.arange(count), left)
-            stays = np.zeros(len(data) + 1, np.int8)
-            np.add.at(stays, starts[index], 1)
-            np.add.at(stays, ends[index], -1)
-            stays = np.cumsum(stays[:-1], dtype=np.int8).astype(bool)
-            inner = ends[index[:-1]][text[:-1] == text[1:]]
-            data = data.copy()
-            data[inner] = 0x20
-            stays[inner] = True
-            edges = np.append(0, np.cumsum(stays))[offsets].astype(np.int64)
-            texts = pa.Array.from_buffers(pa.large_string(), count, [None, pa.py_buffer(edges), pa.py_buffer(data[stays])])
-            words = np.diff(first)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, count), pa.array(words), pa.array(words - left), texts.cast(pa.string())],
-                ["document", "n_words", "n_removed", "kept_text"],
-            )
-
-
-def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW, seed: int = SEED) -> DataFrame:
+def _cut_out(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """Which bytes stay if the words that aren't kept go, each with the white space after it; line breaks after a passage stay."""
+    text_ends = np.repeat(offsets[1:], np.diff(first))
+    last = np.ones(len(starts), bool)
+    last[:-1] = text_ends[1:] != text_ends[:-1]
+    after = np.where(last, text_ends, np.append(starts[1:], len(data)))
+    breaks = np.append(np.flatnonzero((data == 0x0A) | (data == 0x0D)), len(data))
+    closes = last | np.append(kept[1:], True)
+    past = np.where(closes, np.minimum(after, breaks[np.searchsorted(breaks, ends)]), after)
+    change = np.zeros(len(data) + 1, np.int64)
+    np.add.at(change, starts[~kept], 1)
+    np.add.at(change, past[~kept], -1)
+    return np.cumsum(change[:-1]) == 0
+
+
+def _joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, kept: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes with a space after each kept word but a text's last, and which of them make up the kept words so joined."""
+    index = np.flatnonzero(kept)
+    text = np.repeat(np.arange(len(left)), left)
+    stays = np.zeros(len(data) + 1, np.int8)
+    np.add.at(stays, starts[index], 1)
+    np.add.at(stays, ends[index], -1)
+    stays = np.cumsum(stays[:-1], dtype=np.int8).astype(bool)
+    inner = ends[index[:-1]][text[:-1] == text[1:]]
+    data = data.copy()
+    data[inner] = 0x20
+    stays[inner] = True
+    return data, stays
+
+
+def _without_spans(layout: bool):
+    """Texts and their spans of words to the text left: its words joined by one space, or with `layout` as they stood."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = batch.column(2)
+            for row, data, offsets in text_blocks(batch.column(1)):
+                count = len(offsets) - 1
+                starts, ends, first = word_spans(data, offsets)
+                own = spans.slice(row, count)
+                flat = own.flatten()
+                owner = np.repeat(np.arange(count), own.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+                change = np.zeros(len(starts) + 1, np.int64)
+                for name, by in (("first", 1), ("past", -1)):
+                    np.add.at(change, first[owner] + flat.field(name).to_numpy(zero_copy_only=False), by)
+                kept = np.cumsum(change[:-1]) == 0
+                left = np.diff(np.append(0, np.cumsum(kept))[first])
+
+                if layout:
+                    stays = _cut_out(data, offsets, starts, ends, first, kept)
+                else:
+                    data, stays = _joined(data, starts, ends, kept, left)
+                edges = np.append(0, np.cumsum(stays))[offsets].astype(np.int64)
+                texts = pa.Array.from_buffers(pa.large_string(), count, [None, pa.py_buffer(edges), pa.py_buffer(data[stays])]).cast(pa.string())
+                if layout:
+                    texts = pc.if_else(batch.column(1).slice(row, count).is_valid(), texts, None)
+                words = np.diff(first)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, count), pa.array(words), pa.array(words - left), texts],
+                    ["document", "n_words", "n_removed", "kept_text"],
+                )
+
+    return run
+
+
+def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW, seed: int = SEED, layout: bool = False) -> DataFrame:
     """One row per row of `docs`: `document` (its columns but the text), `n_words`, `n_removed`, `kept_text`.
 
     Words are runs of anything but ASCII white space. A word goes if a window of `window` words over it also stands
     in a document with a smaller id; all windows are judged on the input. Null and empty texts have no words and
     keep an empty text, texts shorter than a window keep all words. Rows that repeat an id don't remove each
     other's words. A null id counts as the largest. Memory in a task follows its longest text, not its rows.
+
+    `kept_text` has the kept words joined by one space. With `layout` it is the text itself with only the passages cut
+    out: line breaks, tabs and indentation stay, and a text that loses nothing, null included, stays as it was.
     """
     source = keyed(docs, id_column, text_column)
     seeds = source.select("id", "version", "text").mapInArrow(_seeds_of(window, seed), _SEEDS)
@@ -201,13 +235,13 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     return (
         source.join(removed, ["id", "version"], "left")
         .select("document", "text", "spans")
-        .mapInArrow(_without_spans, result_schema(source, "n_words long, n_removed long, kept_text string"))
+        .mapInArrow(_without_spans(layout), result_schema(source, "n_words long, n_removed long, kept_text string"))
     )
 
 
 def without_repeated_passages(docs: DataFrame, **options) -> DataFrame:
-    """`docs` with the repeated words taken out of the texts."""
-    return with_text(docs, remove_repeated_passages(docs, **options), options.get("text_column", "text"), F.col("kept_text"))
+    """`docs` with the repeated words cut out of the texts, which are otherwise unchanged."""
+    return with_text(docs, remove_repeated_passages(docs, layout=True, **options), options.get("text_column", "text"), F.col("kept_text"))
 
 
 def substring_dedup_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,18 @@ def test_copies_of_one_text_in_many_batches(spark):
     assert got[5] == "own5"
 
 
+def test_layout_of_the_text_stays(spark, odd_texts):
+    """Texts made up for the test."""
+    passage = "\n".join(f"t{k}" for k in range(20))
+    odd = [(100 + k, f"u{k}\t {text[:60]}\r\n" if text else text) for k, text in enumerate(odd_texts)]
+    rows = [(1, passage), (2, f"def f():\n\treturn  1\n\n{passage} \n\n    é end\n"), (3, f" a\n {passage}\t b"), (4, f"{passage}\n"), (5, " x\r\n\ty "), *odd]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in without_repeated_passages(docs.repartition(3)).collect()}
+    removed = {r.document.doc_id: r.n_removed for r in remove_repeated_passages(docs).collect()}
+    assert [got[k] for k in range(1, 6)] == [passage, "def f():\n\treturn  1\n\n\n\n    é end\n", " a\n b", "\n", " x\r\n\ty "]
+    assert all(got[i] == text for i, text in rows if not removed[i])
+
+
 def test_empty_table_and_digest(spark, tmp_path):
     from parcelhouse.llm.substring_dedup import substring_dedup_report
 
