@@ -2,7 +2,7 @@
 
 Every source asks for its weight's share of the mix. A source may be repeated a few times only, so what it can't fill
 is shared out again among the others by weight, until no source is over its limit. A document then enters the mix as
-often as its source is repeated in whole; a seeded hash of its id says whether it also belongs to the last, partial
+often as its source is repeated in whole; a seeded hash of its id and text says whether it also belongs to the last, partial
 repetition. The hash below which documents belong to it is found from sums over ranges of hashes, so no task sorts a
 whole source.
 """
@@ -54,13 +54,14 @@ def mix_sources(
     Sizes are words: runs of anything but ASCII white space; null and empty texts have none. `weights` has `source`
     and a positive `weight`, one row for each source, null being one; documents of sources that it lacks or weighs 0
     get no copies. `copies` is how often a document enters the mix, at most `max_epochs` rounded up. A source's words
-    differ from its target by half of one document at most. Rows that repeat an id are taken or left together.
+    differ from its target by half of one document at most. Rows that repeat both an id and its text are one document
+    here: they are taken or left together.
     """
     rows = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("document"),
         docs[source_column].alias("source"),
         F.coalesce(F.regexp_count(docs[text_column], F.lit(_WORDS)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(docs[id_column], F.lit(seed)).alias("place"),
+        F.xxhash64(docs[id_column], docs[text_column], F.lit(seed)).alias("place"),
     )
     bits = F.shiftright("place", _RANGE_SHIFT)
     ranges = stored(rows.groupBy("source", bits.alias("range")).agg(F.sum("size").alias("range_size")))

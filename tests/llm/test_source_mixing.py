@@ -48,6 +48,16 @@ def test_targets_and_taken_words(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in got)
 
 
+def test_different_texts_under_one_id(spark):
+    """Words made up for the test; most of the documents have no id."""
+    rows = [(None if k % 10 else k, f"w{k} " * 20, "ab"[k % 2]) for k in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mix_sources(docs, rotating_weights(docs)).collect()
+    for source in "ab":
+        own = [r for r in got if r.document.source == source]
+        assert abs(sum(r["size"] * r.copies for r in own) - own[0].target) <= 10
+
+
 def test_empty_table_and_missing_weight(spark):
     docs = spark.createDataFrame([(1, "a b", "x", 1), (2, "c", "y", 1)], "doc_id long, text string, source string, size int")
     got = mix_sources(docs, spark.createDataFrame([("x", 1.0)], "source string, weight double")).collect()
