@@ -12,6 +12,9 @@ long passage may share them. So these nodes are matched on their rarest n-grams.
 share one so early in the order from rare to frequent that enough n-grams follow it in both, which a common passage
 alone can't bring about. Among nodes with such an n-gram, everything outside of the largest class is compared with the
 members of other classes.
+
+Links never cross classes, so each class is then searched for all of its own. It is dealt into blocks, every pair of
+blocks is compared by itself, and only the number of links of each node leaves the task.
 """
 
 from __future__ import annotations
@@ -36,6 +39,10 @@ BANDS, BAND_VALUES = 25, 4
 #: MinHash values compared between two looks at the posterior.
 STEP = 20
 TOLERANCE = 1e-5
+#: Nodes, and bytes of text, that are compared with as many others at a time to count links.
+BLOCK_NODES, BLOCK_TEXT = 2048, 16 << 20
+#: N-grams in one step of that comparison.
+_COLUMNS = 2048
 
 _VALUES = BANDS * BAND_VALUES
 _RNG = np.random.default_rng(11)
@@ -136,16 +143,18 @@ def _gram_rows(words: int):
     return run
 
 
-def _verified(words: int, threshold: float):
-    def grams(texts: pa.Array) -> Iterator[np.ndarray]:
-        for _, data, offsets in text_blocks(texts, 1 << 20):
-            found, edges = _shingles(data, offsets, words)
-            yield from (np.unique(found[a:b]) for a, b in zip(edges, edges[1:], strict=False))
+def _gram_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """The distinct n-grams of each text."""
+    for _, data, offsets in text_blocks(texts, 1 << 20):
+        found, edges = _shingles(data, offsets, words)
+        yield from (np.unique(found[a:b]) for a, b in zip(edges, edges[1:], strict=False))
 
+
+def _verified(words: int, threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shares = []
-            for left, right in zip(grams(batch.column(2)), grams(batch.column(3)), strict=True):
+            for left, right in zip(_gram_sets(batch.column(2), words), _gram_sets(batch.column(3), words), strict=True):
                 common = len(left) + len(right) - len(np.unique(np.concatenate([left, right])))
                 shares.append(common / max(1, len(left) + len(right) - common))
             yield batch.select([0, 1]).filter(pa.array(np.array(shares) >= threshold))
@@ -153,6 +162,74 @@ def _verified(words: int, threshold: float):
     return run
 
 
+def _similar(sets: list[np.ndarray], split: int, threshold: float) -> np.ndarray:
+    """Which of the first `split` sets (by row) are similar to which of the others, or to each other if there are none."""
+    sizes = np.array([len(x) for x in sets])
+    _, gram, nodes = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = nodes[gram] > 1
+    owner, column = np.repeat(np.arange(len(sets)), sizes)[shared], (np.cumsum(nodes > 1) - 1)[gram[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    others = slice(split if split < len(sets) else 0, None)
+    common = np.zeros((split, len(sizes[others])), np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        own = slice(*np.searchsorted(column, [at, at + _COLUMNS]))
+        has = np.zeros((len(sets), min(_COLUMNS, int(column[-1]) + 1 - at)), np.float32)
+        has[owner[own], column[own] - at] = 1
+        common += has[:split] @ has[others].T
+    return common / np.maximum(1, sizes[:split, None] + sizes[others] - common.astype(np.float64)) >= threshold
+
+
+def _counted(words: int, threshold: float):
+    """Rows sorted by class and pair of blocks to the number of documents that each node is linked to within the pair."""
+
+    def links(rows: pa.RecordBatch | pa.Table, sets: list[np.ndarray]) -> np.ndarray:
+        low, block, copies = (rows.column(k).to_numpy() for k in (1, 3, 5))
+        order = np.argsort(block != low, kind="stable")
+        split = int((block == low).sum())
+        copies, count = copies[order].astype(np.float64), np.zeros(len(order))
+        if 0 < split:
+            similar = _similar([sets[k] for k in order], split, threshold)
+            if rows.column(2)[0].as_py() == low[0]:
+                np.fill_diagonal(similar, False)
+                count[order] = similar @ copies
+            elif split < len(order):
+                count[order] = np.append(similar @ copies[split:], copies[:split] @ similar)
+        return count.astype(np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counts(rows: pa.Table, edges: np.ndarray) -> pa.RecordBatch:
+            sets = list(_gram_sets(rows.column(6).combine_chunks(), words))
+            found = [links(rows.slice(a, b - a), sets[a:b]) for a, b in zip(edges, edges[1:], strict=False)]
+            return pa.RecordBatch.from_arrays([rows.column(4).combine_chunks(), pa.array(np.concatenate(found))], ["node", "links"])
+
+        held = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            held = pa.concat_tables([*([held] if held else []), pa.Table.from_batches([batch])]).combine_chunks()
+            keys = [held.column(k).to_numpy() for k in range(3)]
+            edges = np.flatnonzero(np.logical_or.reduce([np.append(True, x[1:] != x[:-1]) for x in keys]))
+            if len(edges) > 1:  # the last pair of blocks may go on in the next batch
+                yield counts(held.slice(0, edges[-1]), edges)
+                held = held.slice(edges[-1])
+        if held:
+            yield counts(held, np.array([0, len(held)]))
+
+    return run
+
+
+def _link_counts(nodes: DataFrame, labels: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
+    """`node` and `links`, the documents with another text that it is linked to, for the nodes in `labels`."""
+    found = stored(_node_texts(nodes.join(labels.select("node"), "node"), texts).join(labels, "node").join(nodes.select("node", "copies"), "node"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum(F.octet_length("text")) / BLOCK_TEXT))
+    dealt = found.join(found.groupBy("label").agg(blocks.cast("int").alias("blocks")), "label")
+    dealt = dealt.withColumn("block", F.expr("cast(pmod(xxhash64(node), blocks) as int)")).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    pairs = dealt.select("label", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "copies", "text")
+    pairs = pairs.repartition("label", "low", "high").sortWithinPartitions("label", "low", "high")
+    return pairs.mapInArrow(_counted(words, threshold), "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
+
+
 def _node_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """`node` and `text`, one row per node."""
     return texts.join(nodes.select("node", "id", "version"), ["id", "version"]).dropDuplicates(["node"]).select("node", "text")
@@ -202,8 +279,7 @@ def join_near_duplicates(
 
     Two texts are linked if their sets of `words`-word n-grams have a Jaccard similarity of `threshold` or more; a
     shorter text counts as one n-gram. Documents that links connect form a class, named by its smallest id. `n_links`
-    counts the links found for a document's text and its equal copies. Links inside of a class that is connected
-    already are not searched for. `first` marks one row of each class, the one that stays if the others go. Null and
+    counts all other documents that a document is linked to, equal copies included. `first` marks one row of each class, the one that stays if the others go. Null and
     empty texts are never linked: each row is first of its own class. Null ids come last.
     """
     source = keyed(docs, id_column, text_column)
@@ -234,11 +310,11 @@ def join_near_duplicates(
         links = links.union(late)
         labels = connected(links)
 
-    counts = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").count()
+    counts = _link_counts(nodes, labels, texts, words, threshold)
     known = nodes.select("node", "id", "row", "copies").join(labels, "node", "left").join(counts, "node", "left")
     known = known.withColumn("label", F.coalesce("label", "node"))
     heads = known.groupBy("label").agg(F.min(F.struct("id", "row")).alias("head"))
-    known = known.join(heads, "label").select("node", "head", (F.coalesce("count", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    known = known.join(heads, "label").select("node", "head", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     head = F.coalesce("head", F.struct("id", "row"))
     return signed.drop("signature").join(known, "node", "left").select(
         "document", "id", "version", head["id"].alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), (head["row"] == F.col("row")).alias("first")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from parcelhouse.llm import jaccard_join
 from parcelhouse.llm.components import connected
 from parcelhouse.llm.jaccard_join import join_near_duplicates, least_matches, without_near_duplicates
 
@@ -25,7 +27,7 @@ def classes(links: list[tuple[int, int]], nodes: int) -> list[int]:
     return label
 
 
-def test_equals_brute_force(spark, odd_texts):
+def test_equals_brute_force(spark, odd_texts, monkeypatch):
     """Made-up texts with chains of edits, so that some classes hold together by links of a few only."""
     rng = random.Random(4)
     texts = list(odd_texts)
@@ -43,8 +45,15 @@ def test_equals_brute_force(spark, odd_texts):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, node string").repartition(4)
     got = {r.document.doc_id: r for r in join_near_duplicates(docs).collect()}
     assert [got[i].class_id for i in range(len(texts))] == want
-    linked = {x for pair in links for x in pair}
+    linked = Counter(x for pair in links for x in pair)
     assert all((got[i].n_links > 0) == (i in linked) for i in got)
+    assert {i: got[i].n_links for i in got} == {i: linked[i] for i in got}
+    monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 4)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        assert {r.document.doc_id: r.n_links for r in join_near_duplicates(docs).collect()} == {i: linked[i] for i in got}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     kept = without_near_duplicates(docs.union(docs.limit(9)))
     assert kept.columns == docs.columns
     assert sorted((r.doc_id, str(r.text)) for r in kept.collect() if grams(r.text)) == [(i, texts[i]) for i in sorted(set(want)) if sets[i]]
