@@ -9,6 +9,9 @@ repeats join into maximal ones, and their words go.
 Each task first settles the repeats inside the text it holds, and passes on only the windows that it found in no
 smaller document. A passage that a third of all documents share thus reaches its seed's task once for each block of
 text, not once for each document. The reading side keeps one entry for each distinct window of the seed at hand.
+
+A short phrase that many documents hold in different surroundings gives one seed many distinct windows. Seeds that are
+frequent in a sample are therefore set aside, and their windows are dealt one by one by their own fingerprints.
 """
 
 from __future__ import annotations
@@ -26,8 +29,10 @@ from parcelhouse.llm.tables import keyed, result_schema, with_text
 
 WINDOW = 13
 SEED = 5
-#: Bytes kept of each window's fingerprint, beside the 8 of its seed.
-CHECK_BYTES = 5
+#: Share of the documents that frequent seeds are looked for in, and the windows there that make a seed frequent.
+SAMPLE, FREQUENT = 1 / 64, 64
+#: No more seeds than this are set aside; any other one then has less than this part of all windows.
+MOST_FREQUENT = 1 << 16
 
 _SEEDS = "key long, id long, version long, first int, windows int, checks binary"
 _SPANS = "id long, version long, first int, past int"
@@ -52,8 +57,11 @@ def _in_smaller(prints: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return found
 
 
-def _seeds_of(window: int, seed: int):
-    """Arrow batches of texts to rows of seeds; repeats settled here travel as rows without `checks`."""
+def _seeds_of(window: int, seed: int, frequent: np.ndarray):
+    """Arrow batches of texts to rows of seeds, or of single windows for the `frequent` seeds (sorted).
+
+    Repeats settled here travel as rows without `checks`.
+    """
     choices = window - seed + 1
 
     def block(ids, versions, data, offsets) -> Iterator[pa.RecordBatch]:
@@ -75,16 +83,19 @@ def _seeds_of(window: int, seed: int):
         text = text[at]
         settled = _in_smaller(prints, ids[text])
 
-        runs = _starts(anchor)
+        alone = np.zeros(len(at), bool)
+        if len(frequent):
+            alone = frequent[np.minimum(np.searchsorted(frequent, least), len(frequent) - 1)] == least
+        key = np.where(alone, prints, least)
+        runs = _starts(anchor, np.where(alone, at, -1))
         sizes = np.diff(np.append(runs, len(at)))
         open_runs = ~np.logical_and.reduceat(settled, runs)
         sent = np.repeat(open_runs, sizes)
         runs, sizes = runs[open_runs], sizes[open_runs]
-        low = prints[sent].view(np.uint8).reshape(-1, 8)[:, :CHECK_BYTES]
-        edges = np.append(0, np.cumsum(sizes * CHECK_BYTES)).astype(np.int32)
-        checks = pa.Array.from_buffers(pa.binary(), len(runs), [None, pa.py_buffer(edges), pa.py_buffer(low.tobytes())])
+        edges = np.append(0, np.cumsum(sizes * 8)).astype(np.int32)
+        checks = pa.Array.from_buffers(pa.binary(), len(runs), [None, pa.py_buffer(edges), pa.py_buffer(prints[sent].tobytes())])
         row = text[runs]
-        yield _batch(least[runs].view(np.int64), ids[row], versions[row], at[runs] - first[row], sizes, checks)
+        yield _batch(key[runs].view(np.int64), ids[row], versions[row], at[runs] - first[row], sizes, checks)
 
         done = np.flatnonzero(settled)
         if len(done):
@@ -124,11 +135,9 @@ def _repeats_of(window: int):
             if not len(batch):
                 continue
             key, ids, versions, first, sizes = (batch.column(k).to_numpy() for k in range(5))
-            raw = b"".join(batch.column(5).to_pylist())
-            checks = np.zeros((len(raw) // CHECK_BYTES, 8), np.uint8)
-            checks[:, :CHECK_BYTES] = np.frombuffer(raw, np.uint8).reshape(-1, CHECK_BYTES)
+            checks = np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint64)
             row = np.repeat(np.arange(len(batch)), sizes)
-            prints = mix(key.view(np.uint64)[row] ^ mix(checks.view(np.uint64).ravel()))
+            prints = mix(key.view(np.uint64)[row] ^ mix(checks))
             old = len(known) if last == key[0] else 0
             prints = np.concatenate([known[:old], prints])
             owners = np.concatenate([known_ids[:old], ids[row]])
@@ -217,6 +226,14 @@ def _without_spans(layout: bool):
     return run
 
 
+def _frequent_seeds(source: DataFrame, window: int, seed: int) -> np.ndarray:
+    """The seeds with most windows in a sample of the documents, sorted. They decide where windows meet, not what repeats."""
+    rows = source.select("id", "version", "text").sample(SAMPLE, 1).mapInArrow(_seeds_of(window, seed, np.empty(0, np.uint64)), _SEEDS)
+    windows = rows.where("checks is not null").groupBy("key").agg(F.sum("windows").alias("windows")).where(F.col("windows") >= FREQUENT)
+    found = windows.orderBy(F.desc("windows")).limit(MOST_FREQUENT).select("key").toArrow()
+    return np.sort(found.column(0).to_numpy().astype(np.int64).view(np.uint64))
+
+
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW, seed: int = SEED, layout: bool = False) -> DataFrame:
     """One row per row of `docs`: `document` (its columns but the text), `n_words`, `n_removed`, `kept_text`.
 
@@ -229,7 +246,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     out: line breaks, tabs and indentation stay, and a text that loses nothing, null included, stays as it was.
     """
     source = keyed(docs, id_column, text_column)
-    seeds = source.select("id", "version", "text").mapInArrow(_seeds_of(window, seed), _SEEDS)
+    seeds = source.select("id", "version", "text").mapInArrow(_seeds_of(window, seed, _frequent_seeds(source, window, seed)), _SEEDS)
     spans = seeds.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_repeats_of(window), _SPANS)
     removed = spans.groupBy("id", "version").agg(F.collect_list(F.struct("first", "past")).alias("spans"))
     return (

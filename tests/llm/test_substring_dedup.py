@@ -6,8 +6,10 @@ import hashlib
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from parcelhouse.llm.substring_dedup import remove_repeated_passages, without_repeated_passages
+from parcelhouse.llm.substring_dedup import _SEEDS, _frequent_seeds, _seeds_of, remove_repeated_passages, without_repeated_passages
+from parcelhouse.llm.tables import keyed
 
 
 def kept_words(rows: list[tuple[int | None, str | None]], window: int) -> list[tuple[int, list[str]]]:
@@ -49,6 +51,24 @@ def test_copies_of_one_text_in_many_batches(spark):
     assert got[5] == "own5"
 
 
+def test_windows_of_a_frequent_phrase_are_dealt_out(spark):
+    """Made-up documents with one phrase in different surroundings, and one document twice."""
+    around = lambda k, x: " ".join(f"{x}{k}n{j}" for j in range(12))
+    rows = [(k, f"{around(k, 'a')} {' '.join(f'p{j}' for j in range(12))} {around(k, 'b')}") for k in range(3000)]
+    docs = spark.createDataFrame([*rows, (5000, rows[17][1])], "doc_id long, text string").repartition(4)
+    assert {r.document.doc_id: r.n_removed for r in remove_repeated_passages(docs).where("n_removed > 0").collect()} == {5000: 36}
+    source = keyed(docs, "doc_id", "text")
+    seeds = source.select("id", "version", "text").mapInArrow(_seeds_of(13, 5, _frequent_seeds(source, 13, 5)), _SEEDS)
+    assert seeds.groupBy("key").agg(F.sum("windows").alias("n")).agg(F.max("n")).first()[0] < 100
+
+
+def test_windows_that_differ_are_no_repeats(spark):
+    """Made-up words: the fingerprints of the two windows agree in 40 of their 64 bits, and so do their seeds in all."""
+    start = " ".join(f"p{k}" for k in range(12))
+    docs = spark.createDataFrame([(1, f"{start} c3335229"), (2, f"{start} c2104386")], "doc_id long, text string")
+    assert [r.n_removed for r in remove_repeated_passages(docs).collect()] == [0, 0]
+
+
 def test_layout_of_the_text_stays(spark, odd_texts):
     """Texts made up for the test."""
     passage = "\n".join(f"t{k}" for k in range(20))
