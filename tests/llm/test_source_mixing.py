@@ -39,13 +39,13 @@ def test_targets_and_taken_words(spark):
         own = [r for r in got if r.document.source == s]
         assert {r.source_size for r in own} == {sizes[s]}
         assert own[0].target == pytest.approx(want[s])
-        assert abs(sum(r["size"] * r.copies for r in own) - want[s]) <= 60
+        assert abs(sum(r["size"] * r.copies + r.part for r in own) - want[s]) <= min(60, 0.02 * want[s] + 1)
         assert all(0 <= r.copies <= 3 for r in own)
     assert sum(want.values()) == pytest.approx(sum(sizes.values()))
     again = mix_sources(docs.repartition(3), rotating_weights(docs)).collect()
     assert sorted(map(str, again)) == sorted(map(str, got))
     mixed = mixed_documents(docs, rotating_weights(docs))
-    assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in got)
+    assert mixed.columns == docs.columns and mixed.count() == sum(r.copies + (r.part > 0) for r in got)
 
 
 def test_different_texts_under_one_id(spark):
@@ -58,6 +58,18 @@ def test_different_texts_under_one_id(spark):
         assert abs(sum(r["size"] * r.copies for r in own) - own[0].target) <= 10
 
 
+def test_one_document_is_most_of_a_source(spark):
+    """Words made up for the test. The long document comes at any place among the others."""
+    for turn in range(4):
+        rows = [(k, f"w{k}\t" * 30, "ab"[k % 2]) for k in range(120)] + [(1000 + turn, "  long\n\nx" * 6000, "a"), (2000, None, "a")]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+        mixed = mixed_documents(docs, spark.createDataFrame([("a", 6.0), ("b", 4.0)], "source string, weight double")).collect()
+        for source, want in (("a", 15600 - 5400), ("b", 5400)):  # b reaches its cap
+            assert abs(sum(len(r.text.split()) for r in mixed if r.source == source and r.text) - want) <= 0.02 * want
+        texts = {text for _, text, _ in rows}
+        assert all(r.text in texts or any(text and text.startswith(r.text) for text in texts) for r in mixed)
+
+
 def test_empty_table_and_missing_weight(spark):
     docs = spark.createDataFrame([(1, "a b", "x", 1), (2, "c", "y", 1)], "doc_id long, text string, source string, size int")
     got = mix_sources(docs, spark.createDataFrame([("x", 1.0)], "source string, weight double")).collect()
