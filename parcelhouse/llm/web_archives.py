@@ -163,7 +163,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     Archives are spread over tasks. Their store must be one that pyarrow opens (local or shared folders, S3, GCS, HDFS).
     """
     files = spark.read.format("binaryFile").load(folder).select("path", "length")
-    return files.repartition("path").mapInArrow(_records, _READ)
+    # Paths are short, so Spark would read all archives in one task if it chose the number of partitions itself.
+    return files.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path").mapInArrow(_records, _READ)
 
 
 def web_archives_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import io
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelhouse.llm import web_archives
 from parcelhouse.llm.web_archives import read_archives, stored_members, write_archives
@@ -26,6 +27,13 @@ def test_round_trip(spark, scratch):
         assert got[page].payload == (None if again else payload)
 
 
+def test_many_tasks_read(spark, scratch):
+    pages = spark.range(40).selectExpr("id as page_id", "'u' as url", "concat('made up page ', id) as html")
+    write_archives(pages.repartition(20), f"{scratch}/many-archives")
+    tasks = read_archives(spark, f"{scratch}/many-archives").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 3 and sum(r["count"] for r in tasks) == 40
+
+
 def test_empty_table(spark, scratch):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/no-archives")
     assert read_archives(spark, f"{scratch}/no-archives").count() == 0
