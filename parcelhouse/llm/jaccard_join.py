@@ -273,13 +273,13 @@ def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, thr
 
 
 def join_near_duplicates(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = WORDS, threshold: float = THRESHOLD, tolerance: float = TOLERANCE
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = WORDS, threshold: float = THRESHOLD, tolerance: float = TOLERANCE, count_links: bool = True
 ) -> DataFrame:
     """One row per row of `docs`: `document` (its columns but the text), `id`, `version`, `class_id`, `n_links`, `first`.
 
     Two texts are linked if their sets of `words`-word n-grams have a Jaccard similarity of `threshold` or more; a
     shorter text counts as one n-gram. Documents that links connect form a class, named by its smallest id. `n_links`
-    counts all other documents that a document is linked to, equal copies included. `first` marks one row of each class, the one that stays if the others go. Null and
+    counts all other documents that a document is linked to, equal copies included; without `count_links` it is null. `first` marks one row of each class, the one that stays if the others go. Null and
     empty texts are never linked: each row is first of its own class. Null ids come last.
     """
     source = keyed(docs, id_column, text_column)
@@ -310,20 +310,22 @@ def join_near_duplicates(
         links = links.union(late)
         labels = connected(links)
 
-    counts = _link_counts(nodes, labels, texts, words, threshold)
-    known = nodes.select("node", "id", "row", "copies").join(labels, "node", "left").join(counts, "node", "left")
+    known = nodes.select("node", "id", "row", "copies").join(labels, "node", "left")
+    if count_links:
+        known = known.join(_link_counts(nodes, labels, texts, words, threshold), "node", "left")
     known = known.withColumn("label", F.coalesce("label", "node"))
     heads = known.groupBy("label").agg(F.min(F.struct("id", "row")).alias("head"))
-    known = known.join(heads, "label").select("node", "head", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1 if count_links else F.lit(None).cast("long")
+    known = known.join(heads, "label").select("node", "head", n_links.alias("n_links"))
     head = F.coalesce("head", F.struct("id", "row"))
     return signed.drop("signature").join(known, "node", "left").select(
-        "document", "id", "version", head["id"].alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), (head["row"] == F.col("row")).alias("first")
+        "document", "id", "version", head["id"].alias("class_id"), (F.coalesce("n_links", F.lit(0)) if count_links else F.col("n_links")).alias("n_links"), (head["row"] == F.col("row")).alias("first")
     )
 
 
 def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """`docs` with one row left of each class of near duplicates, the one with the smallest id."""
-    stays = join_near_duplicates(docs, id_column, text_column, **options).where("first").select("id", "version")
+    stays = join_near_duplicates(docs, id_column, text_column, count_links=False, **options).where("first").select("id", "version")
     rows = keyed(docs, id_column, text_column).join(stays, ["id", "version"]).dropDuplicates(["id", "version"])
     return with_text(docs, rows, text_column, F.col("text"))
 
