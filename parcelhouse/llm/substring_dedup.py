@@ -6,6 +6,9 @@ seed, and each seed carries the fingerprints of the windows that extend it to th
 one seed, a window that also stands in a document with a smaller id is a repeat; overlapping and neighbouring
 repeats join into maximal ones, and their words go.
 
+Most seeds stand in one document only. So the seeds travel alone first, and only those that several documents have are
+extended. Their documents are read once more for that.
+
 Each task first settles the repeats inside the text it holds, and passes on only the windows that it found in no
 smaller document. A passage that a third of all documents share thus reaches its seed's task once for each block of
 text, not once for each document. The reading side keeps one entry for each distinct window of the seed at hand.
@@ -34,6 +37,7 @@ SAMPLE, FREQUENT = 1 / 64, 64
 #: No more seeds than this are set aside; any other one then has less than this part of all windows.
 MOST_FREQUENT = 1 << 16
 
+_PLACES = "seed long, version long, known boolean"
 _SEEDS = "key long, id long, version long, first int, windows int, checks binary"
 _SPANS = "id long, version long, first int, past int"
 
@@ -57,30 +61,80 @@ def _in_smaller(prints: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return found
 
 
-def _seeds_of(window: int, seed: int, frequent: np.ndarray):
+def _windows(data: np.ndarray, offsets: np.ndarray, window: int, seed: int):
+    """For every window: its first word, its text, its seed and where that lies; then the hashes of all words and each text's first."""
+    choices = window - seed + 1
+    starts, ends, first = word_spans(data, offsets)
+    hashes = word_hashes(data, starts, ends)
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    at = np.flatnonzero(text[: max(0, len(text) - window + 1)] == text[window - 1 :])
+    if not len(at):
+        return at, at, hashes, at, hashes, first
+    seeds = sequence_hashes(hashes, seed)
+    least = sliding_minimum(seeds, choices)[at]
+    anchor = at.copy()
+    for k in reversed(range(choices)):  # equal seeds: the leftmost
+        same = seeds[at + k] == least
+        anchor[same] = at[same] + k
+    return at, text[at], least, anchor, hashes, first
+
+
+def _all_seeds(window: int, seed: int):
+    """Texts to their seeds. Of those that several texts at hand have, only one row looks for more; the others are known to be shared."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            versions = batch.column(0).to_numpy(zero_copy_only=False)
+            for row, data, offsets in text_blocks(batch.column(1)):
+                at, text, least, anchor, *_ = _windows(data, offsets, window, seed)
+                if not len(at):
+                    continue
+                runs = _starts(anchor)
+                seeds, owners = least[runs], versions[row + text[runs]]
+                order = np.lexsort((owners, seeds))
+                seeds, owners = seeds[order], owners[order]
+                kept = _starts(seeds, owners)
+                seeds, owners = seeds[kept], owners[kept]
+                groups = _starts(seeds)
+                sizes = np.diff(np.append(groups, len(seeds)))
+                shared = np.repeat(sizes > 1, sizes)
+                columns = [np.append(seeds[groups], seeds[shared]).view(np.int64), np.append(owners[groups], owners[shared]), np.arange(len(groups) + shared.sum()) >= len(groups)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["seed", "version", "known"])
+
+    return run
+
+
+def _shared_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by seed to those whose seed more than one document has; some come twice."""
+    last: list[np.ndarray] = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)]
+    for batch in batches:
+        if not len(batch):
+            continue
+        seeds, versions, known = (np.append(old, column.to_numpy(zero_copy_only=False)) for old, column in zip(last, batch.columns, strict=True))
+        groups = _starts(seeds)
+        several = np.minimum.reduceat(versions, groups) < np.maximum.reduceat(versions, groups)
+        found = np.repeat(several, np.diff(np.append(groups, len(seeds)))) | known
+        yield pa.RecordBatch.from_arrays([pa.array(versions[found]), pa.array(seeds[found])], ["version", "seed"])
+        last = [seeds[-1:], versions[-1:], np.zeros(1, bool)]
+
+
+def _seeds_of(window: int, seed: int, frequent: np.ndarray, chosen: bool = False):
     """Arrow batches of texts to rows of seeds, or of single windows for the `frequent` seeds (sorted).
 
-    Repeats settled here travel as rows without `checks`.
+    With `chosen`, a fourth column lists the seeds of each text that matter. Repeats settled here travel as rows without
+    `checks`.
     """
-    choices = window - seed + 1
 
-    def block(ids, versions, data, offsets) -> Iterator[pa.RecordBatch]:
-        starts, ends, first = word_spans(data, offsets)
-        if len(starts) < window:
-            return
-        hashes = word_hashes(data, starts, ends)
-        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        at = np.flatnonzero(text[: len(text) - window + 1] == text[window - 1 :])
+    def block(ids, versions, data, offsets, wanted: pa.Array | None) -> Iterator[pa.RecordBatch]:
+        at, text, least, anchor, hashes, first = _windows(data, offsets, window, seed)
+        if wanted is not None and len(at):
+            named = lambda seeds, texts: mix(seeds ^ mix(texts.astype(np.uint64)))
+            listed = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy(zero_copy_only=False))
+            matters = np.isin(named(least, text), named(wanted.flatten().to_numpy().view(np.uint64), listed))
+            at, text, least, anchor = at[matters], text[matters], least[matters], anchor[matters]
         if not len(at):
             return
         prints = sequence_hashes(hashes, window)[at]
-        seeds = sequence_hashes(hashes, seed)
-        least = sliding_minimum(seeds, choices)[at]
-        anchor = at.copy()
-        for k in reversed(range(choices)):  # equal seeds: the leftmost
-            same = seeds[at + k] == least
-            anchor[same] = at[same] + k
-        text = text[at]
         settled = _in_smaller(prints, ids[text])
 
         alone = np.zeros(len(at), bool)
@@ -99,7 +153,7 @@ def _seeds_of(window: int, seed: int, frequent: np.ndarray):
 
         done = np.flatnonzero(settled)
         if len(done):
-            runs = _starts(done - np.arange(len(done)), text[done])
+            runs = _starts(at[done] - np.arange(len(done)), text[done])
             sizes = np.diff(np.append(runs, len(done)))
             row, runs = text[done[runs]], at[done[runs]]
             yield _batch(mix(runs.astype(np.uint64)).view(np.int64), ids[row], versions[row], runs - first[row], sizes, pa.nulls(len(runs), pa.binary()))
@@ -109,7 +163,7 @@ def _seeds_of(window: int, seed: int, frequent: np.ndarray):
             ids, versions = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
             for row, data, offsets in text_blocks(batch.column(2)):
                 rows = slice(row, row + len(offsets) - 1)
-                yield from block(ids[rows], versions[rows], data, offsets)
+                yield from block(ids[rows], versions[rows], data, offsets, batch.column(3).slice(row, len(offsets) - 1) if chosen else None)
 
     return run
 
@@ -245,13 +299,19 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     `kept_text` has the kept words joined by one space. With `layout` it is the text itself with only the passages cut
     out: line breaks, tabs and indentation stay, and a text that loses nothing, null included, stays as it was.
     """
-    source = keyed(docs, id_column, text_column)
-    seeds = source.select("id", "version", "text").mapInArrow(_seeds_of(window, seed, _frequent_seeds(source, window, seed)), _SEEDS)
+    source = keyed(docs, id_column, text_column).withColumn("version", F.xxhash64("id", "version"))
+    places = source.select("version", "text").mapInArrow(_all_seeds(window, seed), _PLACES)
+    places = places.repartition(F.when(F.col("known"), F.col("version")).otherwise(F.col("seed"))).sortWithinPartitions("seed")
+    shared = places.mapInArrow(_shared_seeds, "version long, seed long").groupBy("version").agg(F.collect_list("seed").alias("seeds"))
+
+    # The same columns as in the last join: Spark then shuffles the texts once for both.
+    opened = source.join(shared, "version").select("id", "version", "text", "seeds", "document")
+    seeds = opened.mapInArrow(_seeds_of(window, seed, _frequent_seeds(source, window, seed), chosen=True), _SEEDS)
     spans = seeds.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_repeats_of(window), _SPANS)
-    removed = spans.groupBy("id", "version").agg(F.collect_list(F.struct("first", "past")).alias("spans"))
+    removed = spans.groupBy("version").agg(F.collect_list(F.struct("id", "first", "past")).alias("spans"))
     return (
-        source.join(removed, ["id", "version"], "left")
-        .select("document", "text", "spans")
+        source.join(removed, "version", "left")
+        .select("document", "text", F.filter("spans", lambda span: span["id"] == F.col("id")).alias("spans"))
         .mapInArrow(_without_spans(layout), result_schema(source, "n_words long, n_removed long, kept_text string"))
     )
 
