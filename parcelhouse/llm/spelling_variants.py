@@ -35,7 +35,7 @@ RATIO = 2
 #: Words of one initial state, and characters that follow it, beyond which it is split.
 MOST_WORDS, MOST_OPEN = 2048, 64
 #: States after which a task starts a new acceptor, which bounds its memory.
-_MOST_STATES = 1 << 18
+_MOST_STATES = 1 << 15
 
 _PAIRS = "word string, n long, near string, near_n long"
 
@@ -96,7 +96,7 @@ def _near_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 found.append((head + x + tail, times[x], head + y + tail, times[y]))
         if len(acceptor.states) > _MOST_STATES:
             acceptor = Acceptor()
-        if len(found) > 50_000:
+        if len(found) > 20_000:
             yield _pairs(found)
             found = []
     if found:
