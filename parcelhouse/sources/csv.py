@@ -9,18 +9,22 @@ The text rules, on both sides:
 
 Spark reads ``""`` as NULL unless the NULL marker is something else, so the
 reader's ``nullValue`` is a control character that never occurs in the data.
-Quoted line breaks need ``multiLine``, which makes each file one read task; it
-is on for reviews only, whose free text holds line breaks, and review inputs
-should therefore arrive as many files.
+Reviews hold line breaks in quoted text, so they are read record by record (see
+:mod:`parcelhouse.sources.csv_records`), which spreads a large file over many tasks.
+
+A load either stops at the first broken record, or accepts the good ones and sets
+the broken ones aside with their reason (:func:`load_accepted_records`).
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelhouse.sources.csv_records import CORRUPT, csv_records, parse_records, rejection_reason
 from parcelhouse.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 
 WRITE_OPTIONS = {
@@ -60,15 +64,33 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "error") -> None:
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool | None = None) -> DataFrame:
-    """Load one raw table from header CSV with its declared schema (no inference)."""
+    """Load one raw table from header CSV with its declared schema (no inference); a broken record stops the job."""
     if multi_line is None:
         multi_line = name in MULTI_LINE_TABLES
-    return (
-        spark.read.schema(RAW_SCHEMAS[name])
-        .options(**READ_OPTIONS)
-        .option("multiLine", "true" if multi_line else "false")
-        .csv(path)
-    )
+    if multi_line:
+        return parse_records(csv_records(spark, path), RAW_SCHEMAS[name], READ_OPTIONS)
+    return spark.read.schema(RAW_SCHEMAS[name]).options(**READ_OPTIONS).csv(path)
+
+
+def load_accepted_records(warehouse, folder: str) -> DataFrame:
+    """Store the good records of the eight files in ``folder`` as bronze tables and the broken ones under ``rejected``.
+
+    A record is broken if it has more or fewer fields than declared or a value that its column can't hold. Returns
+    (table_name, row_id, reason) per rejected record; the stored ones also keep their full text.
+    """
+    options = READ_OPTIONS | {"mode": "PERMISSIVE"}
+    parsed = {name: parse_records(csv_records(warehouse.spark, f"{folder}/{name}"), RAW_SCHEMAS[name], options) for name in RAW_TABLES}
+    warehouse.write_many("bronze", {name: df.where(F.col(CORRUPT).isNull()).drop(CORRUPT) for name, df in parsed.items()})
+    rejected = {
+        name: df.where(F.col(CORRUPT).isNotNull()).select(
+            F.lit(name).alias("table_name"),
+            F.col(df.columns[0]).alias("row_id"),
+            rejection_reason(F.col(CORRUPT), len(RAW_SCHEMAS[name])).alias("reason"),
+            F.col(CORRUPT).alias("record"),
+        )
+        for name, df in parsed.items()
+    }
+    return reduce(DataFrame.union, warehouse.write_many("rejected", rejected).values()).drop("record")
 
 
 def multiset_difference(name: str, expected: DataFrame, actual: DataFrame) -> DataFrame:

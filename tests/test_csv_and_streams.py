@@ -139,3 +139,23 @@ def test_stream_jobs_read_a_csv_raw_folder(spark, scratch, sf0001):
     diff = multiset_difference("raw_orders", read_raw(spark, sf0001, "raw_orders"), from_csv).collect()[0]
     assert diff.mismatched_rows == 0
     assert sorted(jobs.stream_daily_orders(spark, folder).collect()) == sorted(jobs.stream_daily_orders(spark, sf0001).collect())
+
+
+def test_one_review_file_is_read_by_many_tasks(spark, scratch, sf001):
+    # Made-up text: quotes, line breaks of both kinds and one message longer than several ranges of the file.
+    odd = [
+        ("a", "o", 5, None, 'say ""twice""\n\n"', "", "x\r\n"), ("b", None, None, "", "\r\nlong, \"line\"\n" * 3000, None, ""), ("c", "o", 1, "t", "\n", "", None), (None,) * 6 + ("end",),
+    ]
+    reviews = read_raw(spark, sf001, "raw_reviews").union(spark.createDataFrame(odd, RAW_REVIEWS))
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-", dir=scratch), "raw_reviews")
+    write_csv_table(reviews.coalesce(1), path)
+    settings = {"spark.sql.files.maxPartitionBytes": "7000", "spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        loaded = read_csv_table(spark, path, "raw_reviews")
+        assert multiset_difference("raw_reviews", reviews, loaded).collect()[0].mismatched_rows == 0
+        assert loaded.groupBy(F.spark_partition_id()).count().count() > 10
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
