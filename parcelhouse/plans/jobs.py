@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelhouse.operators import analytics, audits, exploration, findings, gold, reports, risk, silver
+from parcelhouse.operators import analytics, audits, experience, exploration, findings, gold, reports, risk, silver
 from parcelhouse.operators.bronze import bronze_row_counts as _bronze_row_counts
 from parcelhouse.operators.bronze import bronze_table
 from parcelhouse.plans import warehouse as wh
@@ -502,6 +502,23 @@ def late_delivery_risk(spark: SparkSession, raw_dir: str, since: str = "2018-07-
     return risk.late_delivery_risk(s["orders"], s["order_items"], since)
 
 
+def avoidable_late_deliveries(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Late deliveries that a punctual handover would have avoided, per seller state."""
+    s = silver_from_raw(spark, raw_dir, ("orders", "order_items"))
+    return experience.avoidable_late_deliveries(s["orders"], s["order_items"], dimension_from_raw(spark, raw_dir, "dim_sellers"))
+
+
+def late_review_words(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How often each word occurs in reviews of late and of on-time orders."""
+    return experience.late_review_words(silver_from_raw(spark, raw_dir, ("orders",))["orders"], read_raw(spark, raw_dir, "raw_reviews"))
+
+
+def customer_address_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The stored dimension of people with the places they lived in over time."""
+    orders = silver_from_raw(spark, raw_dir, ("orders",))["orders"]
+    return _gold(spark, raw_dir, "customer_address_history", experience.customer_address_history(orders, dimension_from_raw(spark, raw_dir, "dim_customers")))
+
+
 # Reporting views as DataFrames.
 
 

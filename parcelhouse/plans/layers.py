@@ -66,10 +66,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class Warehouse:
-    """A set of stored layers under one root folder."""
+    """A set of stored layers under one root folder. Without ``catalog`` its tables get no names there."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, catalog: bool = True):
         self.spark = spark
+        self.catalog = catalog
         self.root = root.rstrip("/")
         # Schemas of the tables written through this object, so reading them back
         # needs no Parquet footer inference.
@@ -86,10 +87,14 @@ class Warehouse:
         return path_exists(self.spark, self.path(layer, name))
 
     def ensure_namespace(self, layer: str) -> None:
+        if not self.catalog:
+            return
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
 
     def register(self, layer: str, name: str) -> None:
         """Point the catalog name ``layer.name`` at the stored folder (metadata only; no data moves)."""
+        if not self.catalog:
+            return
         self.ensure_namespace(layer)
         self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
         schema = self._schemas.get((layer, name))

@@ -14,7 +14,7 @@ computations instead.
 from __future__ import annotations
 
 from parcelhouse.functions.reference_sql import with_layers
-from parcelhouse.operators import analytics, audits, bronze, exploration, findings, gold, reports, silver
+from parcelhouse.operators import analytics, audits, bronze, experience, exploration, findings, gold, reports, silver
 from parcelhouse.sources.schemas import RAW_TABLES
 
 LAYERS = silver.SILVER_LAYER_SQL + gold.GOLD_LAYER_SQL
@@ -126,6 +126,9 @@ _BODIES: dict[str, str] = {
     "seller_scorecard_trend": analytics.SELLER_SCORECARD_TREND_SQL,
     "approval_delay_by_payment_type": analytics.APPROVAL_DELAY_BY_PAYMENT_TYPE_SQL,
     "late_delivery_repeat_purchase": analytics.LATE_DELIVERY_REPEAT_PURCHASE_SQL,
+    "avoidable_late_deliveries": experience.AVOIDABLE_LATE_DELIVERIES_SQL,
+    "late_review_words": experience.LATE_REVIEW_WORDS_SQL,
+    "customer_address_history": experience.CUSTOMER_ADDRESS_HISTORY_SQL,
     "raw_timestamp_validation": audits.RAW_TIMESTAMP_VALIDATION_SQL,
     "raw_duplicate_key_audit": audits.RAW_DUPLICATE_KEY_AUDIT_SQL,
     "orphan_reference_audit": audits.ORPHAN_REFERENCE_AUDIT_SQL,
