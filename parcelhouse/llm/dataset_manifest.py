@@ -15,10 +15,10 @@ from __future__ import annotations
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelhouse.llm.tables import stored
+from parcelhouse.llm.tables import numbered, stored
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 CHILDREN = 8
@@ -109,17 +109,6 @@ def _block_proofs(rows: pa.Table, above: pa.Table) -> pa.Table:
     return pa.table({"tree": rows["tree"], "id": rows["id"], "leaf": rows["leaf"], "root": root, "proof_sha256": proofs, "folded_root": folded, "verified": same})
 
 
-def _placed(rows: DataFrame, order: list[str]) -> DataFrame:
-    """`rows` with their `place` in their `tree` by `order`, from 0, and the tree's `size`. No task sorts a whole tree."""
-    rows = rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
-    rows = stored(rows.withColumn("row", F.monotonically_increasing_id())).withColumn("part", F.shiftright("row", 33))
-    parts = rows.groupBy("tree", "part").agg(F.min("row").alias("first"), F.count("*").alias("rows"))
-    whole = Window.partitionBy("tree")
-    parts = parts.withColumns({"size": F.sum("rows").over(whole), "before": F.sum("rows").over(whole.orderBy("part")) - F.col("rows")})
-    placed = rows.join(parts.drop("rows"), ["tree", "part"])
-    return placed.withColumn("place", F.col("before") + F.col("row") - F.col("first")).drop("row", "part", "first", "before")
-
-
 def _tops(nodes: DataFrame) -> DataFrame:
     """The digests of all blocks, which are the nodes of the same trees some levels up."""
     return stored(nodes.select("tree", "place", "size", "digest").groupBy("tree", _block_of("place")).applyInArrow(_block_digest, _NODES))
@@ -166,13 +155,13 @@ def dataset_manifest(
         digest_of([docs[name] for name in fields]).alias("leaf"),
         digest_of(now).alias("received"),
     )
-    leaves = stored(_placed(stored(leaves), ["lost", "id", "leaf"]).drop("lost"))
+    leaves = stored(numbered(stored(leaves), "tree", ["lost", "id", "leaf"]).drop("lost"))
 
     tops = _tops(leaves.withColumnRenamed("leaf", "digest"))
     subroots = tops
     while not subroots.where("size > 1").isEmpty():
         subroots = _tops(subroots)
-    groups = _placed(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("group"), "digest"), ["group"])
+    groups = numbered(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("group"), "digest"), "tree", ["group"])
     groups = stored(groups)
     roots = _paths(groups).join(groups.select("place", "group", F.col("digest").alias("subroot")), "place")
     roots = stored(roots.select(F.col("group").alias("tree"), "subroot", "root", F.col("steps").alias("last_steps")))

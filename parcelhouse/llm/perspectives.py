@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelhouse.llm.tables import numbered
+
 INSTRUCTION_ROLE = "system"
 UNNAMED = "unknown"
-#: A dialogue is rendered in parts of so many turn numbers, which bounds a row however long a conversation runs.
+#: A dialogue is rendered in parts of so many turns, which bounds a row however long a conversation runs.
 PART_TURNS = 1000
 
 
@@ -25,6 +27,16 @@ def _heading(speaker: Column, perspective: Column) -> Column:
     return F.concat(F.lit("<|"), role.otherwise(F.concat(F.lit("user name="), _quoted(speaker))), F.lit("|>\n"))
 
 
+def _in_parts(lines: DataFrame, part_turns: int) -> DataFrame:
+    """Turns of long conversations with their `part`; every later part repeats the instructions of the first."""
+    key = F.coalesce(F.concat(F.lit("="), F.col("conversation").cast("string")), F.lit(""))
+    turns = numbered(lines.withColumn("key", key), "key", ["line.number", "line.speaker", "line.text"])
+    own = turns.select("conversation", F.floor(F.col("place") / part_turns).alias("part"), "again", "line")
+    first = turns.where((F.col("place") < part_turns) & (F.col("line.speaker") == INSTRUCTION_ROLE))
+    later = F.explode(F.sequence(F.lit(1), F.floor((F.col("size") - 1) / part_turns))).alias("part")
+    return own.union(first.select("conversation", later, F.lit(0).alias("again"), "line"))
+
+
 def rotate_perspectives(turns: DataFrame, id_column: str = "conv_id", turn_column: str = "turn", role_column: str = "role", text_column: str = "text", part_turns: int = PART_TURNS) -> DataFrame:
     """One row for each conversation, part and speaker: `conversation`, `part`, `speaker`, `n_turns`, `dialogue`, `learnt`.
 
@@ -32,13 +44,14 @@ def rotate_perspectives(turns: DataFrame, id_column: str = "conv_id", turn_colum
     speaker is `unknown`, a null text is empty, and turns with a null id form one conversation. The role `system` holds
     instructions and gets no perspective, so a conversation of instructions alone gives no row. `learnt` lists the
     character spans (`start`, `stop`) of the speaker's own words with their end mark. `<|` inside a text is written
-    `<\\|`, so a text can't imitate a turn. `part` counts `part_turns` turn numbers each; it is 0 for all but very
-    long conversations.
+    `<\\|`, so a text can't imitate a turn. Conversations of more than `part_turns` turns come in parts of so many, counted
+    by `part` from 0; each later part begins with the instructions of the first.
     """
     number = F.coalesce(turns[turn_column].cast("long"), F.lit(0))
     lines = turns.select(
         turns[id_column].alias("conversation"),
-        F.floor(number / part_turns).cast("long").alias("part"),
+        F.lit(0).cast("long").alias("part"),
+        F.lit(1).alias("again"),
         F.struct(
             number.alias("number"),
             F.coalesce(turns[role_column].cast("string"), F.lit(UNNAMED)).alias("speaker"),
@@ -46,7 +59,11 @@ def rotate_perspectives(turns: DataFrame, id_column: str = "conv_id", turn_colum
         ).alias("line"),
     )
     speakers = lines.where(F.col("line.speaker") != INSTRUCTION_ROLE).select("conversation", F.col("line.speaker").alias("speaker")).distinct().alias("s")
-    parts = lines.groupBy("conversation", "part").agg(F.array_sort(F.collect_list("line")).alias("lines")).alias("p")
+    long = lines.groupBy("conversation").agg(F.count("*").alias("turns")).where(F.col("turns") > part_turns).alias("l")
+    lines = lines.alias("t").join(long, F.expr("t.conversation <=> l.conversation"), "left").select("t.*", "turns")
+    parted = lines.where("turns is null").drop("turns").union(_in_parts(lines.where("turns is not null").drop("turns", "part"), part_turns))
+    parts = parted.groupBy("conversation", "part").agg(F.array_sort(F.collect_list(F.struct("again", "line"))).alias("lines"))
+    parts = parts.withColumn("lines", F.col("lines.line")).alias("p")
     each = parts.join(speakers, F.expr("p.conversation <=> s.conversation")).select("p.conversation", "part", "lines", "speaker")
 
     said = lambda line: F.concat(line["text"], F.lit("<|end|>\n"))

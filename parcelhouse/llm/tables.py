@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,3 +58,14 @@ def stored(frame: DataFrame) -> DataFrame:
     path = f"{shared_folder(session)}/table-{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return session.read.schema(frame.schema).parquet(path)
+
+
+def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """`rows` with their `place` in their `group` (never null) by `order`, from 0, and the group's `size`. No task sorts a whole group."""
+    rows = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id())).withColumn("part", F.shiftright("row", 33))
+    parts = rows.groupBy(group, "part").agg(F.min("row").alias("first"), F.count("*").alias("rows"))
+    whole = Window.partitionBy(group)
+    parts = parts.withColumns({"size": F.sum("rows").over(whole), "before": F.sum("rows").over(whole.orderBy("part")) - F.col("rows")})
+    placed = rows.join(parts.drop("rows"), [group, "part"])
+    return placed.withColumn("place", F.col("before") + F.col("row") - F.col("first")).drop("row", "part", "first", "before")
