@@ -29,31 +29,34 @@ from parcelhouse.llm.tables import keyed, result_schema, stored
 CAPACITY = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-#: Words that a worker remembers the ids of, and the longest of them.
-_KNOWN_WORDS, _LONGEST_KNOWN = 1 << 19, 40
+#: Length of all words that a worker remembers the ids of, and new words that are encoded at once.
+_KNOWN_CHARACTERS, _NEW_WORDS = 8 << 20, 4096
 #: Bytes of ids sent back to Spark at once.
 _BATCH_BYTES = 4 << 20
 
 
-class _Words(dict):
+class _Words:
     """Ids of words as little-endian 32-bit numbers. White space separates tokens and has none, so a text's ids are those of its words."""
 
     def __init__(self, tokenizer: str):
-        super().__init__({"": b""})
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.encode_special_tokens = True
+        self._known: dict[str, bytes] = {}
+        self._size = 0
 
     def ids(self, text: str) -> bytes:
+        if text.isascii():
+            text = text.lower()  # as the tokenizer does, so fewer words are new
         words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        if len(self) > _KNOWN_WORDS:
-            self.clear()
-            self[""] = b""
-        return b"".join(map(self.__getitem__, words))
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) <= _LONGEST_KNOWN:
-            self[word] = ids
+        new = list(set(words).difference(self._known))
+        for at in range(0, len(new), _NEW_WORDS):
+            some = new[at : at + _NEW_WORDS]
+            for word, found in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self._known[word] = np.array(found.ids, "<u4").tobytes()
+                self._size += len(word)
+        ids = b"".join(map(self._known.__getitem__, words))
+        if self._size > _KNOWN_CHARACTERS:
+            self._known, self._size = {}, 0
         return ids
 
 
@@ -98,7 +101,7 @@ def read_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> str
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """`document` (the columns of `docs` but the text), `piece`, `start`, `length` and `ids` for all pieces of all documents.
 
-    `tokenizer` is the content of a tokenizer file whose tokens hold no white space. Each document ends with `end_id`,
+    `tokenizer` is the content of a tokenizer file that ignores case and whose tokens hold no white space. Each document ends with `end_id`,
     null and empty texts are that id alone. Documents of more than `capacity` ids are cut: `piece` counts from 0, `start`
     is how many ids of the document come before. `ids` are little-endian unsigned 32-bit numbers.
     """
