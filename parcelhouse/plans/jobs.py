@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelhouse.operators import analytics, audits, experience, exploration, findings, gold, reports, risk, silver
+from parcelhouse.operators import analytics, audits, experience, exploration, findings, gold, quotes, reports, risk, silver
 from parcelhouse.operators.bronze import bronze_row_counts as _bronze_row_counts
 from parcelhouse.operators.bronze import bronze_table
+from parcelhouse.plans import erasure
 from parcelhouse.plans import warehouse as wh
 from parcelhouse.plans.layers import SAVE_MODES, Warehouse, new_run_root
 from parcelhouse.plans.layers import materialize_layer as _materialize_layer
@@ -502,6 +503,19 @@ def late_delivery_risk(spark: SparkSession, raw_dir: str, since: str = "2018-07-
     return risk.late_delivery_risk(s["orders"], s["order_items"], since)
 
 
+def quote_delivery_dates(spark: SparkSession, raw_dir: str, since: str = "2018-07-01") -> DataFrame:
+    """A delivery date to quote for every order purchased from ``since`` on, beside the promised and the real one."""
+    s = silver_from_raw(spark, raw_dir, ("orders", "order_items", "customers", "sellers"))
+    return quotes.quote_delivery_dates(s["orders"], s["order_items"], s["customers"], s["sellers"], since)
+
+
+def erase_inactive_customers(spark: SparkSession, raw_dir: str, before: str = "2017-10-01") -> DataFrame:
+    """Build the warehouse, then forget everyone whose latest purchase was before a date; rows erased per table."""
+    warehouse = _new_warehouse(spark, "erasure")
+    wh.build_warehouse(warehouse, read_raw_tables(spark, raw_dir))
+    return erasure.erase_inactive_customers(warehouse, before)
+
+
 def avoidable_late_deliveries(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Late deliveries that a punctual handover would have avoided, per seller state."""
     s = silver_from_raw(spark, raw_dir, ("orders", "order_items"))
