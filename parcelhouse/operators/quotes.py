@@ -55,8 +55,8 @@ def quote_delivery_dates(
     new = orders.where(F.col("purchase_ts") >= now)
     wanted = lanes.join(new.select("order_id").distinct(), "order_id", "left_semi").join(paces, ["origin", "destination"])
     quoted = new.join(wanted.groupBy("order_id").agg(F.max("pace").alias("pace")), "order_id", "left").withColumn("overall", overall.scalar())
-    promised = F.greatest(F.datediff("estimated_delivery_ts", "purchase_ts"), F.lit(0))
-    days = F.coalesce("pace", "overall", promised.cast("double"), F.lit(float(UNKNOWN_DAYS)))
+    promised = F.datediff("estimated_delivery_ts", "purchase_ts").cast("double")
+    days = F.greatest(F.coalesce("pace", "overall", promised, F.lit(float(UNKNOWN_DAYS))), F.lit(0.0))
     return quoted.select(
         "order_id",
         F.date_add(F.to_date("purchase_ts"), F.round(days).cast("int")).alias("quoted_date"),
