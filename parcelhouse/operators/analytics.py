@@ -24,7 +24,7 @@ from parcelhouse.functions.expressions import (
     share_of_total,
 )
 from parcelhouse.functions.reference_sql import exact_mean, exact_percent, exact_round_div
-from parcelhouse.operators.dimensions import with_dimension
+from parcelhouse.operators.dimensions import totals_through_dimension, with_dimension
 from parcelhouse.operators.gold import LATE, ON_TIME
 
 # Delay buckets in days past the promise: (label, lowest, highest); the last is open-ended.
@@ -78,18 +78,19 @@ def _delivered_with_sellers(fact: DataFrame, dim_sellers: DataFrame, *columns: s
 
 def sla_breach_by_seller_state(fact: DataFrame, dim_sellers: DataFrame) -> DataFrame:
     """Late orders as a share of delivered orders per seller state, worst first."""
-    joined = _delivered_with_sellers(fact, dim_sellers, "total_delivery_days")
-    grouped = joined.groupBy("seller_state").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        count_where(F.col("delivery_status") == LATE).alias("late_orders"),
-        rounded_mean("total_delivery_days", 1).cast("decimal(38,1)").alias("avg_delivery_days"),
-    )
-    return grouped.select(
+    totals = {
+        "total_orders": F.count(F.lit(1)),
+        "late_orders": count_where(F.col("delivery_status") == LATE),
+        "days": F.sum("total_delivery_days"),
+        "timed_orders": F.count("total_delivery_days"),
+    }
+    by_state = totals_through_dimension(fact.where(delivered()), dim_sellers, "seller_id", "seller_state", **totals)
+    return by_state.select(
         "seller_state",
         "total_orders",
         "late_orders",
         percent("late_orders", "total_orders").cast("decimal(38,2)").alias("sla_breach_rate_pct"),
-        "avg_delivery_days",
+        ratio("days", as_count_decimal("timed_orders"), 1).cast("decimal(38,1)").alias("avg_delivery_days"),
     ).orderBy(F.col("sla_breach_rate_pct").desc_nulls_first())
 
 
@@ -157,19 +158,17 @@ def freight_share_by_category(fact: DataFrame, dim_products: DataFrame) -> DataF
     The percentage is a ratio of the unrounded means,
     sum(freight) * count(price) * 100 / (count(freight) * sum(price)), rounded once.
     """
-    joined = with_dimension(fact.select("product_id", "product_price", "freight_value"), dim_products, "product_id", ["category"])
-    grouped = joined.groupBy("category").agg(
-        rounded_mean("product_price", 2).cast("decimal(38,2)").alias("avg_product_price"),
-        rounded_mean("freight_value", 2).cast("decimal(38,2)").alias("avg_freight_cost"),
-        F.sum(cents("freight_value")).alias("freight_cents"),
-        F.count("freight_value").alias("freight_n"),
-        F.sum(cents("product_price")).alias("price_cents"),
-        F.count("product_price").alias("price_n"),
-    )
-    return grouped.select(
+    totals = {
+        "price": F.sum("product_price"),
+        "price_n": F.count("product_price"),
+        "freight": F.sum("freight_value"),
+        "freight_n": F.count("freight_value"),
+    }
+    grouped = totals_through_dimension(fact, dim_products, "product_id", "category", **totals)
+    return grouped.withColumns({"price_cents": cents("price"), "freight_cents": cents("freight")}).select(
         "category",
-        "avg_product_price",
-        "avg_freight_cost",
+        ratio("price", as_count_decimal("price_n"), 2).cast("decimal(38,2)").alias("avg_product_price"),
+        ratio("freight", as_count_decimal("freight_n"), 2).cast("decimal(38,2)").alias("avg_freight_cost"),
         exact_ratio("freight_cents * price_n * 100", "freight_n * price_cents", 2).alias("freight_as_pct_of_price"),
     )
 
@@ -219,8 +218,8 @@ def rolling_daily_orders(fact: DataFrame, window_rows: int = 7) -> DataFrame:
 
 def category_revenue_share(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Revenue per category and its share of all matched category revenue, largest first."""
-    joined = with_dimension(fact.select("product_id", "total_order_value"), dim_products, "product_id", ["category"])
-    per_category = joined.groupBy("category").agg(F.sum("total_order_value").alias("category_revenue"))
+    revenue = F.sum("total_order_value")
+    per_category = totals_through_dimension(fact, dim_products, "product_id", "category", category_revenue=revenue)
     with_total = per_category.withColumn("total_revenue", F.sum("category_revenue").over(Window.partitionBy()))
     return with_total.select(
         "category",

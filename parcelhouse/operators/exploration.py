@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelhouse.functions.expressions import delivered, ratio, rounded_mean, share_of_total
+from parcelhouse.functions.expressions import as_count_decimal, delivered, ratio, rounded_mean, share_of_total
 from parcelhouse.functions.reference_sql import exact_mean, exact_percent
-from parcelhouse.operators.dimensions import with_dimension
+from parcelhouse.operators.dimensions import totals_through_dimension
 
 # log2 of the HyperLogLog register count for approximate distinct counts:
 # 2^16 registers give a relative standard error of about 0.4%, so a 2% error
@@ -86,13 +86,9 @@ def delivery_status_breakdown(fact: DataFrame) -> DataFrame:
 
 def top_categories_by_volume(fact: DataFrame, dim_products: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` categories with the most orders, with their revenue; ties by category."""
-    joined = with_dimension(fact.select("product_id", "total_order_value"), dim_products, "product_id", ["category"])
+    totals = {"total_orders": F.count(F.lit(1)), "total_revenue": F.sum("total_order_value").cast("decimal(38,2)")}
     return (
-        joined.groupBy("category")
-        .agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            F.sum("total_order_value").cast("decimal(38,2)").alias("total_revenue"),
-        )
+        totals_through_dimension(fact, dim_products, "product_id", "category", **totals)
         .orderBy(F.col("total_orders").desc_nulls_first(), F.col("category").asc_nulls_last())
         .limit(top)
     )
@@ -100,16 +96,11 @@ def top_categories_by_volume(fact: DataFrame, dim_products: DataFrame, top: int
 
 def delivery_days_by_seller_state(fact: DataFrame, dim_sellers: DataFrame) -> DataFrame:
     """Mean total delivery days and orders per seller state, slowest first."""
-    timed = fact.where(F.col("total_delivery_days").isNotNull()).select("seller_id", "total_delivery_days")
-    joined = with_dimension(timed, dim_sellers, "seller_id", ["seller_state"])
-    return (
-        joined.groupBy("seller_state")
-        .agg(
-            rounded_mean("total_delivery_days", 1).cast("decimal(38,1)").alias("avg_delivery_days"),
-            F.count(F.lit(1)).alias("orders"),
-        )
-        .orderBy(F.col("avg_delivery_days").desc_nulls_first())
-    )
+    timed = fact.where(F.col("total_delivery_days").isNotNull())
+    totals = {"days": F.sum("total_delivery_days"), "orders": F.count(F.lit(1))}
+    by_state = totals_through_dimension(timed, dim_sellers, "seller_id", "seller_state", **totals)
+    mean_days = ratio("days", as_count_decimal("orders"), 1).cast("decimal(38,1)").alias("avg_delivery_days")
+    return by_state.select("seller_state", mean_days, "orders").orderBy(F.col("avg_delivery_days").desc_nulls_first())
 
 
 # DuckDB reference SQL, over the layer CTEs.

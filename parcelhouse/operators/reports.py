@@ -12,23 +12,33 @@ from pyspark.sql import DataFrame
 
 from parcelhouse.functions.reference_sql import exact_mean, exact_percent
 
-# Spark SQL; {fact} and {sellers} name the fact and the seller dimension.
+# Spark SQL; {fact} and {sellers} name the fact and the seller dimension. Orders are totalled per seller before the join.
 SELLER_SCORECARD_TEMPLATE = """
-SELECT f.seller_id,
-       s.seller_state,
-       count(1) AS total_orders,
-       cast(round(try_divide(sum(f.total_delivery_days), cast(count(f.total_delivery_days) AS decimal(18,0))), 1)
-            AS decimal(38,1)) AS avg_delivery_days,
-       cast(round(try_divide(sum(f.freight_value), cast(count(f.freight_value) AS decimal(18,0))), 2)
-            AS decimal(38,2)) AS avg_freight,
-       cast(count_if(f.delivery_status = 'Late') AS bigint) AS late_count,
-       cast(round(try_divide(cast(count_if(f.delivery_status = 'Late') AS decimal(18,0)) * cast(100 AS decimal(3,0)),
-                             cast(count(1) AS decimal(18,0))), 2) AS decimal(38,2)) AS breach_rate_pct,
-       cast(round(try_divide(sum(f.avg_review_score), cast(count(f.avg_review_score) AS decimal(18,0))), 2)
-            AS decimal(38,2)) AS avg_review
-FROM {fact} f
-JOIN {sellers} s ON f.seller_id = s.seller_id
-GROUP BY f.seller_id, s.seller_state
+SELECT seller_id,
+       seller_state,
+       total_orders,
+       cast(round(try_divide(days, cast(timed_orders AS decimal(18,0))), 1) AS decimal(38,1)) AS avg_delivery_days,
+       cast(round(try_divide(freight, cast(freight_orders AS decimal(18,0))), 2) AS decimal(38,2)) AS avg_freight,
+       late_count,
+       cast(round(try_divide(cast(late_count AS decimal(18,0)) * cast(100 AS decimal(3,0)),
+                             cast(total_orders AS decimal(18,0))), 2) AS decimal(38,2)) AS breach_rate_pct,
+       cast(round(try_divide(score, cast(reviewed_orders AS decimal(18,0))), 2) AS decimal(38,2)) AS avg_review
+FROM (SELECT f.seller_id, s.seller_state,
+             sum(orders) AS total_orders,
+             sum(late) AS late_count,
+             cast(sum(days) AS decimal(22,2)) AS days, sum(timed) AS timed_orders,
+             cast(sum(freight) AS decimal(20,2)) AS freight, sum(freighted) AS freight_orders,
+             cast(sum(score) AS decimal(12,1)) AS score, sum(reviewed) AS reviewed_orders
+      FROM (SELECT seller_id,
+                   count(1) AS orders,
+                   cast(count_if(delivery_status = 'Late') AS bigint) AS late,
+                   sum(total_delivery_days) AS days, count(total_delivery_days) AS timed,
+                   sum(freight_value) AS freight, count(freight_value) AS freighted,
+                   sum(avg_review_score) AS score, count(avg_review_score) AS reviewed
+            FROM {fact}
+            GROUP BY seller_id) f
+      JOIN {sellers} s ON f.seller_id = s.seller_id
+      GROUP BY f.seller_id, s.seller_state)
 """
 
 # Spark SQL; {fact} names the fact.
