@@ -28,7 +28,7 @@ from parcelhouse.llm.tables import keyed, result_schema
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Characters of a chunk; longer texts are encoded in parallel.
-CHUNK = 1 << 16
+CHUNK = 1 << 14
 OVERLAP = 256
 #: Ids and bytes sent back to Spark at once.
 _BATCH_IDS = 1 << 18

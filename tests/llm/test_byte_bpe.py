@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 
 import pytest
+import regex
 
 from parcelhouse.llm.byte_bpe import _encoding, byte_bpe_report, decode_ids, encode_texts, read_ranks
 
@@ -31,3 +33,25 @@ def test_digests_and_empty_table(spark, tmp_path):
     assert got[1][1:] == (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(b"Hello hello").hexdigest())
     assert got[2][1:] == (0, hashlib.sha256(b"").hexdigest(), hashlib.sha256(b"").hexdigest())
     assert encode_texts(docs.limit(0), read_ranks()).count() == 0
+
+
+def merged(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Byte-pair encoding as defined: join the neighbours of lowest rank until none has one."""
+    parts = [word[k : k + 1] for k in range(len(word))]
+    while len(parts) > 1:
+        rank, at = min((ranks.get(a + b, len(ranks)), k) for k, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
+        if rank == len(ranks):
+            break
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return [ranks[part] for part in parts]
+
+
+@pytest.mark.parametrize("chunk", [1 << 14, 40])
+def test_ids_against_plain_merges(spark, odd_texts, chunk):
+    content = read_ranks()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+    split = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+    texts = [t or "" for t in odd_texts[-40:]] + ["It's 2024, they'll pay  $5.00!\n\n  été 漢字 😀", "the quick brown fox " * 1200]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.document.doc_id: r.ids for r in encode_texts(docs, content, chunk=chunk).collect()}
+    assert got == {k: [i for word in split.findall(t) for i in merged(word.encode(), ranks)] for k, t in enumerate(texts)}
