@@ -109,14 +109,17 @@ def _long_text_ids(texts: DataFrame, ranks: bytes, size: int, overlap: int) -> D
     chunks = texts.mapInArrow(_chunks(size, overlap), kinds).repartition("key", "start")
     scanned = chunks.mapInArrow(_boundaries(size), f"{kinds}, head array<long>, tail array<long>")
 
+    # Only boundaries are brought together by text. The chunks stay where they are, one text's on many tasks.
     order = Window.partitionBy("key").orderBy("start")
-    stitched = scanned.withColumn("cut", F.array_min(F.array_intersect("tail", F.lead("head").over(order))))
+    ends = scanned.select("key", "start", (F.col("start") + F.length("text")).alias("end"), "head", "tail")
+    ends = ends.withColumn("cut", F.array_min(F.array_intersect("tail", F.lead("head").over(order))))
     before = F.max("cut").over(order.rowsBetween(Window.unboundedPreceding, -1))
     after = F.when(F.lead("start").over(order).isNotNull(), F.max("cut").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    stitched = stitched.withColumns({"since": F.coalesce(before, F.lit(0)), "until": F.coalesce(after, F.col("start") + F.length("text"))})
+    cuts = ends.select("key", "start", F.coalesce(before, F.lit(0)).alias("since"), F.coalesce(after, "end").alias("until"))
 
+    stitched = chunks.join(cuts, ["key", "start"])
     piece = F.substring("text", (F.col("since") - F.col("start") + 1).cast("int"), (F.col("until") - F.col("since")).cast("int"))
-    pieces = stitched.select(F.struct("key", "start").alias("document"), piece.alias("text")).repartition("document")
+    pieces = stitched.select(F.struct("key", "start").alias("document"), piece.alias("text"))
     encoded = pieces.mapInArrow(_encode(ranks), result_schema(pieces, "ids array<int>"))
     parts = encoded.groupBy("document.key").agg(F.array_sort(F.collect_list(F.struct("document.start", "ids"))).alias("parts"))
     return parts.select("key", F.flatten("parts.ids").alias("ids"))
