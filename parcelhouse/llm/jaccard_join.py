@@ -43,6 +43,8 @@ TOLERANCE = 1e-5
 BLOCK_NODES, BLOCK_TEXT = 2048, 16 << 20
 #: N-grams in one step of that comparison.
 _COLUMNS = 2048
+#: Nodes with one n-gram that are matched in one go. More are matched by their sizes, this many at a time.
+GRAM_NODES = 1024
 
 _VALUES = BANDS * BAND_VALUES
 _RNG = np.random.default_rng(11)
@@ -252,12 +254,42 @@ def _rare_grams(texts: DataFrame, words: int, threshold: float) -> DataFrame:
 def _crossing(grams: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
     """Pairs (`a`, `b`) of nodes in different classes whose first shared n-gram leaves enough others for the threshold."""
     placed = grams.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    largest = placed.groupBy("gram", "label").count().groupBy("gram").agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.count("*").alias("labels"))
-    mixed = stored(placed.join(largest.where("labels > 1"), "gram"))
-    outside = mixed.where("label <> largest").select("gram", F.col("node").alias("x"), F.col("label").alias("own"), F.col("size").alias("own_size"), F.col("rest").alias("own_rest"))
-    enough = F.least("own_rest", "rest") >= threshold / (1 + threshold) * (F.col("own_size") + F.col("size")) - 1e-6
-    pairs = outside.join(mixed.withColumnRenamed("node", "y"), "gram").where(F.expr("own <> label") & enough)
-    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    largest = placed.groupBy("gram", "label").count().groupBy("gram")
+    largest = largest.agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.count("*").alias("labels"), F.sum("count").alias("nodes"))
+    # The largest partner that could still be similar if this n-gram is the first they share.
+    reach = F.floor(F.col("rest") * (1 + threshold) / threshold - F.col("size") + 1e-6)
+    mixed = stored(placed.join(largest.where("labels > 1"), "gram").withColumns({"reach": reach, "outside": F.expr("label <> largest")}))
+    few, many = mixed.where(F.col("nodes") <= GRAM_NODES), mixed.where(F.col("nodes") > GRAM_NODES)
+    columns = ["node", "label", "size", "reach"]
+    side = lambda rows, name, *keys: rows.select(*keys, *[F.col(c).alias(f"{name}_{c}") for c in columns])
+    possible = F.expr("x_label <> y_label and x_size <= y_reach and y_size <= x_reach")
+    pairs = side(few.where("outside"), "x", "gram").join(side(few, "y", "gram"), "gram").where(possible)
+
+    smaller, larger = _size_cells(many, threshold)
+    cell = ["gram", "way", "low", "high"]
+    counts = [rows.groupBy(*cell).agg(F.ceil(F.count("*") / GRAM_NODES).alias(name)) for rows, name in ((smaller, "x_blocks"), (larger, "y_blocks"))]
+    cells = stored(counts[0].join(counts[1], cell))
+    dealt = lambda own, other: [F.expr(f"pmod(xxhash64(node), {own}_blocks)").alias(f"{own}_block"), F.explode(F.expr(f"sequence(0L, {other}_blocks - 1)")).alias(f"{other}_block")]
+    blocks = [*cell, "x_block", "y_block"]
+    sides = [side(rows.join(cells, cell).select(*cell, *columns, *dealt(*names)), names[0], *blocks) for rows, names in ((smaller, "xy"), (larger, "yx"))]
+    pairs = pairs.select("x_node", "y_node").union(sides[0].join(sides[1], blocks).where(possible).select("x_node", "y_node"))
+    return pairs.select(F.least("x_node", "y_node").alias("a"), F.greatest("x_node", "y_node").alias("b")).distinct()
+
+
+def _size_cells(rows: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """`rows` as the smaller and as the larger node of a pair, once for each cell of sizes (`low`, `high`) that its partners may be in.
+
+    Pages of one template share its n-grams, but most have too much else to be similar. They reach no partner of their
+    size, so they meet none. `way` keeps the members of an n-gram's largest class from meeting each other.
+    """
+    band = lambda size: F.floor(F.log(size) * 32)
+    partners = lambda least, most: F.explode(F.sequence(band(least), band(most)))
+    smaller = rows.where("reach >= size").withColumns({"way": F.col("outside").cast("int"), "low": band(F.col("size"))})
+    smaller = smaller.withColumn("high", partners(F.col("size"), F.col("reach")))
+    least, most = F.greatest(F.lit(1), F.ceil(F.col("size") * threshold - 1e-6)), F.least("size", "reach")
+    larger = rows.where(most >= least).withColumns({"high": band(F.col("size")), "low": partners(least, most)})
+    larger = larger.withColumn("way", F.explode(F.expr("if(outside, array(0, 1), array(1))")))
+    return smaller, larger
 
 
 def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, threshold: float, tolerance: float) -> DataFrame:

@@ -49,6 +49,7 @@ def test_equals_brute_force(spark, odd_texts, monkeypatch):
     assert all((got[i].n_links > 0) == (i in linked) for i in got)
     assert {i: got[i].n_links for i in got} == {i: linked[i] for i in got}
     monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 4)
+    monkeypatch.setattr(jaccard_join, "GRAM_NODES", 3)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     try:
         assert {r.document.doc_id: r.n_links for r in join_near_duplicates(docs).collect()} == {i: linked[i] for i in got}
@@ -59,6 +60,38 @@ def test_equals_brute_force(spark, odd_texts, monkeypatch):
     assert sorted((r.doc_id, str(r.text)) for r in kept.collect() if grams(r.text)) == [(i, texts[i]) for i in sorted(set(want)) if sets[i]]
 
 
+def test_pages_of_one_template(spark, monkeypatch):
+    """Made-up pages with the same 80 words and a few of their own: only those with the fewest are similar."""
+    monkeypatch.setattr(jaccard_join, "GRAM_NODES", 8)
+    rng = random.Random(9)
+    template = " ".join(f"t{k}" for k in range(80))
+    texts = [f"{template} " + " ".join(f"p{page}w{k}" for k in range(rng.randint(4, 30))) for page in range(150)]
+    sets = [grams(t) for t in texts]
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.document.doc_id: r for r in join_near_duplicates(docs).collect()}
+    linked = Counter(x for pair in links for x in pair)
+    assert [got[i].class_id for i in range(len(texts))] == classes(links, len(texts))
+    assert {i: got[i].n_links for i in got} == {i: linked[i] for i in got}
+
+
+def test_crossing_pairs_of_a_frequent_gram(spark, monkeypatch):
+    """Sizes and positions made up for the test; matching them in cells finds the pairs that a plain loop finds."""
+    rng = random.Random(5)
+    rows = [(node, gram, size, rng.randint(-(-size * 4 // 5), size)) for gram in range(3) for node in range(90) for size in [rng.randint(1, 60)]]
+    labels = {node: rng.choice([0, 0, 1, 2]) for node in range(60)}
+    want = set()
+    for a, gram, size, rest in rows:
+        for b, other, its_size, its_rest in rows:
+            if a < b and gram == other and labels.get(a, a) != labels.get(b, b) and min(rest, its_rest) * 9 >= 4 * (size + its_size):
+                want.add((a, b))
+    frame = spark.createDataFrame(rows, "node long, gram long, size long, rest int")
+    known = spark.createDataFrame(list(labels.items()), "node long, label long")
+    for nodes in (1000, 7):
+        monkeypatch.setattr(jaccard_join, "GRAM_NODES", nodes)
+        assert {tuple(r) for r in jaccard_join._crossing(frame, known, 0.8).collect()} == want
+
+
 def test_null_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c"), (3, "a  b c"), (None, None), (4, "")], "doc_id long, text string")
     got = {str(r.document.doc_id) + str(r.class_id): r.first for r in join_near_duplicates(docs).collect()}
