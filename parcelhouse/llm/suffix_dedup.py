@@ -162,12 +162,21 @@ def _without_spans(length: int):
     return run
 
 
-def _neighbours(rows: DataFrame) -> DataFrame:
-    """`rows` with `same`: one of equal digit has the same print; and `other`: a neighbour in print order has another."""
-    order = Window.partitionBy("digit").orderBy("print")
-    before, after = F.lag("print").over(order), F.lead("print").over(order)
-    either = lambda x, y: F.coalesce(x, F.lit(False)) | F.coalesce(y, F.lit(False))
-    return rows.withColumns({"same": either(before == F.col("print"), after == F.col("print")), "other": either(before != F.col("print"), after != F.col("print"))})
+def _open_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs that repeat as a whole; and one of each text among the runs that share their block with another text.
+
+    A block may stand in any number of different surroundings, so tasks first count what they hold of it and nothing
+    ever gathers its runs.
+    """
+    blocks = runs.where("copies > 0").groupBy("digit").agg(F.count("*").alias("found"), F.min("print").alias("least"), F.max("print").alias("most"))
+    blocks = blocks.where("found > 1").select("digit", F.expr("least < most").alias("several"))
+    shared = stored(runs.join(blocks, "digit", "left").where("copies != 1 or several is not null"))
+
+    place = F.struct("id", "version", "first", "suffixes")
+    prints = shared.where("several is not null").groupBy("print").agg(F.count("*").alias("found"), F.min(place).alias("one"), F.max("several").alias("several"))
+    prints = stored(prints.where("several or found > 1"))
+    equal = shared.join(prints.where("found > 1").select("print", "found"), "print", "left").where("copies != 1 or found is not null")
+    return equal.select("id", "version", "first", "suffixes"), prints.where("several").select("one.*")
 
 
 def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH, block_bytes: int = BLOCK) -> DataFrame:
@@ -181,14 +190,14 @@ def remove_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     source = keyed(docs, id_column, text_column)
     runs = source.select("id", "version", "text").mapInArrow(_first_digits(length, block_bytes), _RUNS)
-    runs = stored(_neighbours(runs).where("copies != 1 or same or other"))
+    equal, several = _open_runs(runs)
 
-    opened = runs.where("other").groupBy("id", "version").agg(F.collect_list(F.struct("first", "suffixes")).alias("runs"))
+    opened = several.groupBy("id", "version").agg(F.collect_list(F.struct("first", "suffixes")).alias("runs"))
     # The same columns as in the last join: Spark then shuffles the texts once for both.
     suffixes = source.join(opened, ["id", "version"]).select("id", "version", "text", "runs", "document").mapInArrow(_last_digits(length), _RUNS)
     suffixes = suffixes.withColumn("found", F.count("*").over(Window.partitionBy("print"))).where("copies != 1 or found > 1")
 
-    repeats = runs.where("copies != 1 or same").select("id", "version", "first", "suffixes").union(suffixes.select("id", "version", "first", "suffixes"))
+    repeats = equal.union(suffixes.select("id", "version", "first", "suffixes"))
     removed = repeats.groupBy("id", "version").agg(F.collect_list(F.struct("first", "suffixes")).alias("spans"))
     return (
         source.join(removed, ["id", "version"], "left")

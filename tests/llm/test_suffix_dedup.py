@@ -32,5 +32,16 @@ def test_equals_brute_force(spark, odd_texts, partitions, block, length):
     assert sorted(got) == sorted(want)
 
 
+def test_one_passage_in_many_surroundings(spark):
+    """Made-up documents that share a passage and nothing else: it goes from all of them, and they keep the rest."""
+    own = lambda side: f"concat_ws(' ', transform(sequence(1, 12), k -> sha2(concat('{side}', id, 'x', k), 256)))"
+    passage = " shared passage" * 30
+    docs = spark.range(3000).selectExpr("id AS doc_id", f"concat({own('a')}, '{passage}', {own('b')}) AS text").repartition(16)
+    rows = remove_repeated_bytes(docs).select("n_bytes", "n_removed", "n_spans").distinct().collect()
+    sizes = {(r.n_bytes - r.n_removed, r.n_spans) for r in rows}
+    # A neighbouring character may be the same in several documents, so that it belongs to the repeat.
+    assert all(2 * (12 * 65 - 1) - 16 <= left <= 2 * (12 * 65 - 1) and spans == 1 for left, spans in sizes)
+
+
 def test_empty_table(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
