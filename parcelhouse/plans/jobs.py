@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelhouse.operators import analytics, audits, experience, exploration, findings, gold, quotes, reports, risk, silver
+from parcelhouse.operators import analytics, audits, experience, exploration, findings, forecasts, gold, quotes, reports, risk, silver
 from parcelhouse.operators.bronze import bronze_row_counts as _bronze_row_counts
 from parcelhouse.operators.bronze import bronze_table
 from parcelhouse.plans import erasure
@@ -509,6 +509,11 @@ def quote_delivery_dates(spark: SparkSession, raw_dir: str, since: str = "2018-0
     return quotes.quote_delivery_dates(s["orders"], s["order_items"], s["customers"], s["sellers"], since)
 
 
+def forecast_weekly_orders(spark: SparkSession, raw_dir: str, since: str = "2018-07-02") -> DataFrame:
+    """Orders to expect per seller state in each of the 13 weeks from a Monday on, beside those that came."""
+    return forecasts.forecast_weekly_orders(fact_from_raw(spark, raw_dir, ()), dimension_from_raw(spark, raw_dir, "dim_sellers"), since)
+
+
 def erase_inactive_customers(spark: SparkSession, raw_dir: str, before: str = "2017-10-01") -> DataFrame:
     """Build the warehouse, then forget everyone whose latest purchase was before a date; rows erased per table."""
     warehouse = _new_warehouse(spark, "erasure")
