@@ -16,7 +16,9 @@ import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -24,40 +26,102 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from parcelhouse.llm.hashing import text_blocks, word_hashes, word_spans
 from parcelhouse.llm.tables import keyed, result_schema, stored
 
 CAPACITY = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-#: Length of all words that a worker remembers the ids of, and new words that are encoded at once.
-_KNOWN_CHARACTERS, _NEW_WORDS = 8 << 20, 4096
+#: Words that a worker remembers the ids of, and new words that are encoded at once.
+_KNOWN_WORDS, _NEW_WORDS = 1 << 21, 4096
+#: Text whose words are looked up together.
+_BLOCK_BYTES = 1 << 20
+#: Words of more bytes get a digest for a key, as the quick hash is meant for short ones.
+_LONG_WORD = 64
+#: Stands between new words that are encoded together; a token of its own where white space surrounds it.
+_MARK = "\x01"
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+
+
+def _parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As `word_spans`, with words cut between an ASCII letter and another ASCII character after it, where a token always ends."""
+    starts, ends, _ = word_spans(data, offsets)
+    letter = _IS_LETTER[data]
+    edges = np.zeros((2, len(data) + 1), bool)
+    edges[0, starts] = edges[1, ends] = True
+    inner = np.flatnonzero(letter[:-1] & ~letter[1:] & (data[1:] < 0x80)) + 1
+    inner = inner[~edges[1, inner]]
+    edges[:, inner] = True
+    starts = np.flatnonzero(edges[0])
+    return starts, np.flatnonzero(edges[1]), np.searchsorted(starts, offsets)
 #: Bytes of ids sent back to Spark at once.
 _BATCH_BYTES = 4 << 20
 
 
 class _Words:
-    """Ids of words as little-endian 32-bit numbers. White space separates tokens and has none, so a text's ids are those of its words."""
+    """Ids of words, by 64-bit hashes of the words. White space separates tokens and has none, so a text's ids are those of its words.
+
+    Words are taken without the marks that follow them, so fewer of them are new.
+
+    What is known lies in a few flat arrays, as a dictionary of so many words would take ten times the memory.
+    """
 
     def __init__(self, tokenizer: str):
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
-        self._size = 0
-
-    def ids(self, text: str) -> bytes:
-        if text.isascii():
-            text = text.lower()  # as the tokenizer does, so fewer words are new
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        new = list(set(words).difference(self._known))
-        for at in range(0, len(new), _NEW_WORDS):
-            some = new[at : at + _NEW_WORDS]
-            for word, found in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self._known[word] = np.array(found.ids, "<u4").tobytes()
-                self._size += len(word)
-        ids = b"".join(map(self._known.__getitem__, words))
-        if self._size > _KNOWN_CHARACTERS:
-            self._known, self._size = {}, 0
-        return ids
+        self._mark = self._encoded([_MARK])[0]
+        self._forget()
+
+    def _forget(self) -> None:
+        self._keys, self._first, self._sizes, self._ids = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32)
+
+    def _encoded(self, words: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, np.uint32) for found in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all `words`, and how many each has."""
+        ids = self._encoded([f" {_MARK} ".join(words)])[0]
+        marks = ids == self._mark[0] if len(self._mark) == 1 else np.zeros(len(ids), bool)
+        if marks.sum() == len(words) - 1:
+            return ids[~marks], np.diff(np.concatenate([[-1], np.flatnonzero(marks), [len(ids)]])) - 1
+        found = self._encoded(words)  # some word holds the mark
+        return np.concatenate(found), np.array([len(x) for x in found])
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        """Add `words`, whose `keys` ascend and are all new."""
+        found = [self._encode(words[at : at + _NEW_WORDS]) for at in range(0, len(words), _NEW_WORDS)]
+        sizes = np.concatenate([x for _, x in found])
+        first = len(self._ids) + np.cumsum(sizes) - sizes
+        at = np.searchsorted(self._keys, keys)
+        self._keys, self._first, self._sizes = (np.insert(old, at, new) for old, new in ((self._keys, keys), (self._first, first), (self._sizes, sizes)))
+        self._ids = np.concatenate([self._ids, *[x for x, _ in found]])
+
+    def ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts that `offsets` delimit in UTF-8 bytes, and where those of each text begin (one more at the end)."""
+        starts, ends, first = _parts(data, offsets)
+        if not len(starts):
+            return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
+        # The tokenizer ignores case, so fewer words are new. In other words an accent may follow and join a letter of one case only.
+        ascii_word = np.maximum.reduceat(data, starts) < 0x80
+        capital = _IS_LETTER[data] & (data <= ord("Z"))
+        capital[starts[0] :] &= np.repeat(ascii_word, np.diff(np.append(starts, len(data))))
+        data = data + np.uint8(32) * capital
+        keys = word_hashes(data, starts, ends)
+        for k in np.flatnonzero(ends - starts > _LONG_WORD):
+            keys[k] = int.from_bytes(blake2b(data[starts[k] : ends[k]], digest_size=8).digest(), "little")
+
+        keys, index, word = np.unique(keys, return_index=True, return_inverse=True)
+        new = ~np.isin(keys, self._keys, assume_unique=True)
+        if new.any():
+            if len(self._keys) > _KNOWN_WORDS:
+                self._forget()
+                new[:] = True
+            text = data.tobytes()
+            self._learn(keys[new], [text[a:b].decode() for a, b in zip(starts[index[new]].tolist(), ends[index[new]].tolist(), strict=True)])
+        at = np.searchsorted(self._keys, keys)[word]
+        sizes = self._sizes[at]
+        until = np.append(0, np.cumsum(sizes))
+        return self._ids[np.repeat(self._first[at] - until[:-1], sizes) + np.arange(until[-1])], until[first]
 
 
 @lru_cache(maxsize=1)
@@ -79,14 +143,16 @@ def _pieces(tokenizer: str, capacity: int, end_id: int):
         words = _words(tokenizer)
         for texts in batches:
             rows, size = [], 0
-            for at, text in enumerate(texts.column(1)):
-                ids = words.ids(text.as_py() or "") + end
-                for piece, first in enumerate(range(0, len(ids), 4 * capacity)):
-                    rows.append((at, piece, ids[first : first + 4 * capacity]))
-                    size += len(rows[-1][2])
-                    if size >= _BATCH_BYTES:
-                        yield batch(texts.column(0), rows)
-                        rows, size = [], 0
+            for row, data, offsets in text_blocks(texts.column(1), _BLOCK_BYTES):
+                found, bounds = words.ids(data, offsets)
+                for at, (begin, until) in enumerate(zip(bounds[:-1], bounds[1:], strict=True), row):
+                    ids = found[begin:until].astype("<u4").tobytes() + end
+                    for piece, first in enumerate(range(0, len(ids), 4 * capacity)):
+                        rows.append((at, piece, ids[first : first + 4 * capacity]))
+                        size += len(rows[-1][2])
+                        if size >= _BATCH_BYTES:
+                            yield batch(texts.column(0), rows)
+                            rows, size = [], 0
             if rows:
                 yield batch(texts.column(0), rows)
 
@@ -101,8 +167,8 @@ def read_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> str
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """`document` (the columns of `docs` but the text), `piece`, `start`, `length` and `ids` for all pieces of all documents.
 
-    `tokenizer` is the content of a tokenizer file that ignores case and whose tokens hold no white space. Each document ends with `end_id`,
-    null and empty texts are that id alone. Documents of more than `capacity` ids are cut: `piece` counts from 0, `start`
+    `tokenizer` is the content of a tokenizer file that ignores case and whose tokens hold no white space and nothing
+    after a letter but letters. Each document ends with `end_id`, null and empty texts are that id alone. Documents of more than `capacity` ids are cut: `piece` counts from 0, `start`
     is how many ids of the document come before. `ids` are little-endian unsigned 32-bit numbers.
     """
     source = keyed(docs, id_column, text_column).select("document", "text")

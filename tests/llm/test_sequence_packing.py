@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from parcelhouse.llm.sequence_packing import pack_pieces, packed_sequences, plan_sequences, read_tokenizer, token_pieces
+from parcelhouse.llm.sequence_packing import _Words, pack_pieces, packed_sequences, plan_sequences, read_tokenizer, token_pieces
 
 
 def whole_ids(texts: list[str | None]) -> list[list[int]]:
@@ -35,6 +35,21 @@ def test_ids_pieces_and_sequences(spark, odd_texts):
     assert sum(map(len, sequences.values())) == 4 * sum(r.length for r in rows) and max(map(len, sequences.values())) <= 2000
 
 
+def test_words_are_known_whatever_follows_them():
+    texts = ["Hotel, hotel. HOTEL! hotel", "a\x01 b\x01\x01 \x01", "J\u030c. j\u030c, xJ\u030c'S I'LL. don't's ('re'x=\u0338 a1b.2", "", "é.e." + "Long" * 40 + ";"]
+    data = [t.encode() for t in texts]
+    words = _Words(read_tokenizer())
+    for _ in range(2):
+        ids, bounds = words.ids(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+        assert [[*ids[a:b].tolist(), 1] for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == whole_ids(texts)
+
+    words = _Words(read_tokenizer())
+    many = " ".join(f"{a}{b}{c}{mark}" for a in "abcdefghijklmnopqrst" for b in "aeiouy" for c in "bcdfghjklmnpqrst" for mark in ".,!?").encode()
+    words.ids(np.frombuffer(many, np.uint8), np.array([0, len(many)]))
+    assert len(words._keys) == 20 * 6 * 16 + 4
+    assert sum(x.nbytes for x in (words._keys, words._first, words._sizes, words._ids)) < 40 * len(words._keys)
+
+
 def check(lengths: list[int], capacity: int) -> int:
     """Place pieces by the plan, see that they fill sequences without gaps or overlaps, and count those."""
     counts, taken, filled = Counter(lengths), Counter(), defaultdict(list)
