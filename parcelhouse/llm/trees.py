@@ -30,14 +30,18 @@ class Trees:
         self.child[node] = self.add()
         return self.child[node], self.add()
 
-    def total(self, rows: np.ndarray) -> np.ndarray:
-        """The sum over all trees of the values of the leaves that each row reaches."""
-        feature, split, child, value = map(np.asarray, (self.feature, self.split, self.child, self.value))
+    def leaves(self, rows: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches in each tree."""
+        feature, split, child = map(np.asarray, (self.feature, self.split, self.child))
         node = np.tile(np.asarray(self.roots), (len(rows), 1))
         index = np.arange(len(rows))[:, None]
         for _ in range(self.depth):
             node = child[node] + (rows[index, feature[node]] > split[node])
-        return value[node].sum(axis=1)
+        return node
+
+    def total(self, rows: np.ndarray) -> np.ndarray:
+        """The sum over all trees of the values of the leaves that each row reaches."""
+        return np.asarray(self.value)[self.leaves(rows)].sum(axis=1)
 
     def packed(self) -> Trees:
         """The same trees as numpy arrays, small to send and quick to walk."""

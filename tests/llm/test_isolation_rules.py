@@ -59,3 +59,14 @@ def test_threshold_and_forest_without_spread():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert judge_documents(docs, spark.createDataFrame([], "doc_id long, quality int")).count() == 0
+
+
+def test_every_labelled_document_counts(spark):
+    """Made-up junk, words broken by symbols, that comes last in the order of hashed ids among many good documents."""
+    words = "transform(sequence(1, 60), k -> substring(sha2(concat(doc_id, 'x', k), 256), 1, 3 + k % 6))"
+    rows = spark.range(22_000).selectExpr("id AS doc_id", "row_number() OVER (ORDER BY xxhash64(id)) <= 21000 AS good").repartition(4)
+    docs = rows.selectExpr("doc_id", f"concat_ws(if(good, ' ', ' | '), {words}) AS text", "good")
+    labels = rows.selectExpr("doc_id", "int(good) AS quality")
+    found = judge_documents(docs, labels).groupBy("document.good").agg({"kept": "count_if"}).collect()
+    kept = {r[0]: r[1] for r in found}
+    assert kept[True] >= 0.98 * 21_000 and kept[False] <= 0.02 * 1000
