Tolerant load: read the text files fewer times

Symptom: quarantine_bad_records read every landed text file six times: for each of its two results once to count quotes, once for whole records and once for records that cross a range.
Evidence: With 1.4 million raw rows it read 9,894,516 rows and took 1,127 CPU seconds a GB, 331 of task seconds a GB in Python; all six readings returned the full file, though no record crossed a range.
Fix: Parts of records are sought only in ranges that cut one, so adaptive execution drops that reading where there are none. Storing the good records counts the broken ones, and a file without any isn't read again.
Effect: at 1 GB of input CPU 1220 -> 852 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.29 -> 7.15 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5023 -> 3284 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 67.81 -> 42.98 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1171 -> 887 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.27 -> 7.15 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -21,7 +21,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.sources.csv_records import CORRUPT, csv_records, parse_records, rejection_reason
@@ -76,13 +76,16 @@ def load_accepted_records(warehouse, folder: str) -> DataFrame:
     """Store the good records of the eight files in ``folder`` as bronze tables and the broken ones under ``rejected``.
 
     A record is broken if it has more or fewer fields than declared or a value that its column can't hold. Returns
-    (table_name, row_id, reason) per rejected record; the stored ones also keep their full text.
+    (table_name, row_id, reason) per rejected record; the stored ones also keep their full text. A file is read again for
+    its broken records only if storing the good ones met any.
     """
     options = READ_OPTIONS | {"mode": "PERMISSIVE"}
     parsed = {name: parse_records(csv_records(warehouse.spark, f"{folder}/{name}"), RAW_SCHEMAS[name], options) for name in RAW_TABLES}
-    warehouse.write_many("bronze", {name: df.where(F.col(CORRUPT).isNull()).drop(CORRUPT) for name, df in parsed.items()})
+    broken = {name: Observation() for name in parsed}
+    counted = {name: df.observe(broken[name], F.count(CORRUPT).alias("records")) for name, df in parsed.items()}
+    warehouse.write_many("bronze", {name: df.where(F.col(CORRUPT).isNull()).drop(CORRUPT) for name, df in counted.items()})
     rejected = {
-        name: df.where(F.col(CORRUPT).isNotNull()).select(
+        name: df.where(F.col(CORRUPT).isNotNull() & F.lit(broken[name].get["records"] > 0)).select(
             F.lit(name).alias("table_name"),
             F.col(df.columns[0]).alias("row_id"),
             rejection_reason(F.col(CORRUPT), len(RAW_SCHEMAS[name])).alias("reason"),

@@ -49,22 +49,25 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """`record`: the text of every record below `path` but each file's header. Quotes are doubled inside quoted text.
 
-    One row for each range of 128 MB that begins inside quoted text, two numbers wide, is broadcast.
+    One row for each range of 128 MB that begins or ends inside quoted text, two numbers wide, is broadcast. Only those
+    ranges are read for the parts of records; without any, adaptive execution leaves that reading out.
     """
     lines = spark.read.option("lineSep", "\n").text(path)
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
     lines = lines.select(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("range"), (quotes % 2 == 1).alias("odd"), "value")
 
     ranges = lines.groupBy("file", "range").agg(F.count_if("odd").alias("odd"))
-    before = F.sum("odd").over(Window.partitionBy("file").orderBy("range")) - F.col("odd")
-    inside = ranges.withColumn("before", before).where("before % 2 = 1").select("file", "range", F.lit(True).alias("inside"))
-    lines = lines.join(F.broadcast(inside), ["file", "range"], "left")
-    found = lines.select("file", "range", F.coalesce("inside", F.lit(False)).alias("inside"), "odd", "value").mapInArrow(_records, _RECORDS)
+    through = F.sum("odd").over(Window.partitionBy("file").orderBy("range"))
+    ranges = ranges.withColumn("inside", (through - F.col("odd")) % 2 == 1).withColumn("ends_inside", through % 2 == 1)
+    cut = F.broadcast(ranges.where("inside or ends_inside").select("file", "range", "inside"))
 
-    whole = found.where("part is null")
+    def found(lines: DataFrame) -> DataFrame:
+        return lines.select("file", "range", F.coalesce("inside", F.lit(False)).alias("inside"), "odd", "value").mapInArrow(_records, _RECORDS)
+
+    whole = found(lines.join(cut, ["file", "range"], "left")).where("part is null")
     # Each begun record and the parts that follow it, up to the next begun one.
     order = Window.partitionBy("file").orderBy("range", "part")
-    crossing = found.where("part is not null").withColumn("number", F.sum("part").over(order))
+    crossing = found(lines.join(cut, ["file", "range"])).where("part is not null").withColumn("number", F.sum("part").over(order))
     parts = F.array_sort(F.collect_list(F.struct("range", "part", "record")))
     joined = crossing.groupBy("file", "number").agg(parts.alias("parts"))
     joined = joined.select("file", F.col("parts")[0]["range"].alias("range"), F.array_join("parts.record", "\n").alias("record"))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from parcelhouse.operators.gold import order_sla_status
 from parcelhouse.operators.silver import silver_orders
-from parcelhouse.sources.csv import multiset_difference, read_csv_table, write_csv_table
-from parcelhouse.sources.raw import read_raw
+from parcelhouse.plans.layers import Warehouse
+from parcelhouse.sources.csv import load_accepted_records, multiset_difference, read_csv_table, write_csv_table
+from parcelhouse.sources.raw import read_raw, read_raw_tables
 from parcelhouse.sources.schemas import RAW_REVIEWS, RAW_SELLERS
 from parcelhouse.streaming import orders_stream
 
@@ -159,3 +160,35 @@ def test_one_review_file_is_read_by_many_tasks(spark, scratch, sf001):
     finally:
         for key in settings:
             spark.conf.unset(key)
+
+
+def physical_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_parts_of_records_are_sought_only_in_ranges_that_cut_one(spark, scratch, sf0001):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-", dir=scratch), "raw_reviews")
+    write_csv_table(read_raw(spark, sf0001, "raw_reviews"), path)
+    joins = [line for line in physical_plan(read_csv_table(spark, path, "raw_reviews")).splitlines() if "BroadcastHashJoin" in line]
+    # Whole records come from all ranges. An inner join with no cut range spares the other reading.
+    assert sorted("Inner" if "Inner" in line else "LeftOuter" for line in joins) == ["Inner", "LeftOuter"]
+
+
+def test_files_are_read_again_only_for_broken_records(spark, scratch, sf0001, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="csv-", dir=scratch)
+    for name, df in read_raw_tables(spark, sf0001).items():
+        write_csv_table(df, os.path.join(folder, name))
+    with open(os.path.join(folder, "raw_sellers", "more.csv"), "w") as f:
+        f.write("seller_id,seller_zip_code_prefix,seller_city,seller_state\n,,,\ns1,01234,x,SP,\ns1,01234,x,SP,\n")  # made-up sellers
+    stored, write_many = {}, Warehouse.write_many
+
+    def keeping(self, layer, tables, modes=None):
+        stored[layer] = tables
+        return write_many(self, layer, tables, modes)
+
+    monkeypatch.setattr(Warehouse, "write_many", keeping)
+    warehouse = Warehouse(spark, os.path.join(folder, "run"), catalog=False)
+    rejected = load_accepted_records(warehouse, folder)
+    assert [tuple(r) for r in rejected.collect()] == [("raw_sellers", "s1", "too many fields")] * 2
+    assert warehouse.read("bronze", "raw_sellers").where("seller_id is null and seller_city is null").count() == 1
+    assert {name for name, df in stored["rejected"].items() if "Scan text" in physical_plan(df)} == {"raw_sellers"}
