@@ -23,6 +23,8 @@ class Releases:
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark, self.base = spark, base.rstrip("/")
+        # The build published last through this object. It knows its tables' schemas, so reading them looks into no file first.
+        self._latest: Warehouse | None = None
 
     def new_build(self) -> Warehouse:
         """An empty build, out of sight until it is published and without names in the catalog."""
@@ -40,10 +42,12 @@ class Releases:
         number = int(self._published()[-1].split("-")[0]) + 1 if self._published() else 1
         files, marker = hadoop_path(self.spark, f"{self.base}/published/{number:012d}-{build.root.rsplit('/', 1)[1]}")
         files.create(marker, False).close()
+        self._latest = build
 
     def current(self) -> Warehouse:
         """The build that counts now. Whoever reads several tables takes this once and reads them all from it."""
-        return Warehouse(self.spark, f"{self.base}/builds/{self._published()[-1].split('-')[1]}", catalog=False)
+        root = f"{self.base}/builds/{self._published()[-1].split('-')[1]}"
+        return self._latest if self._latest and self._latest.root == root else Warehouse(self.spark, root, catalog=False)
 
     def build(self, raw: dict[str, DataFrame]) -> None:
         """Build all layers and switch to them; if that fails, readers keep what they have."""

@@ -45,9 +45,9 @@ def check_order_timestamps(bronze: dict[str, DataFrame]) -> None:
     """Stop the build before silver when any order or order-line time is malformed."""
     checked = {name: bronze[name] for name in ("raw_orders", "raw_order_items")}
     bad = raw_timestamp_validation(checked)
-    # One counting job over clean data; examples are fetched only when something is wrong.
-    if bad.agg(F.count(F.lit(1))).collect()[0][0]:
-        sample = bad.limit(5).collect()
+    # A single pass, which brings at most five examples.
+    sample = bad.orderBy("table_name", "column_name", "bad_value").limit(5).collect()
+    if sample:
         shown = ", ".join(f"{r.table_name}.{r.column_name}={r.bad_value!r}" for r in sample)
         raise MalformedTimestamps(f"malformed time text before cleaning: {shown}")
 

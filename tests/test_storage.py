@@ -12,6 +12,7 @@ from parcelhouse.operators.bronze import bronze_table
 from parcelhouse.operators.silver import build_silver
 from parcelhouse.plans import warehouse as wh
 from parcelhouse.plans.layers import Warehouse, materialize_layer
+from parcelhouse.plans.releases import Releases
 from parcelhouse.sources.raw import read_raw_tables
 from parcelhouse.sources.schemas import RAW_TABLES
 
@@ -99,6 +100,42 @@ def test_malformed_order_time_stops_before_silver(spark, scratch, raw):
     assert not any(warehouse.exists(layer, name) for layer, name in wh.BUILD_ORDER if layer != "bronze")
 
 
+def jobs_of(spark, group: str, action) -> int:
+    """How many Spark jobs ``action`` starts."""
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_order_times_are_checked_in_one_pass(spark, raw):
+    # Made-up orders; a missing or empty time is not malformed.
+    orders = lambda *times: raw | {"raw_orders": spark.createDataFrame([(None, None, None, time, "", None, None, None) for time in times], raw["raw_orders"].schema)}
+
+    def failing():
+        with pytest.raises(wh.MalformedTimestamps, match="='31/12/2017', raw_orders.order_purchase_timestamp='soon', raw_orders.order_purchase_timestamp='soon'$"):
+            wh.check_order_timestamps(orders("soon", None, "31/12/2017", "soon", "2017-12-31"))
+
+    assert jobs_of(spark, "clean", lambda: wh.check_order_timestamps(orders(None, "", "2017-12-31"))) == 1
+    assert jobs_of(spark, "malformed", failing) == 1
+
+
+def test_readers_know_the_schemas_of_a_build_published_here(spark, scratch, raw):
+    base = fresh_root(scratch)
+    here, elsewhere = Releases(spark, base), Releases(spark, base)
+    here.build(raw)
+    read = lambda: [here.current().read(*table) for table in wh.BUILD_ORDER]
+    assert jobs_of(spark, "reading", read) == 0
+    first = {table: elsewhere.current().read(*table) for table in wh.BUILD_ORDER}
+    assert all(first[table].schema == df.schema for table, df in zip(wh.BUILD_ORDER, read(), strict=True))
+    # A build that another process publishes is seen at once.
+    elsewhere.build(raw | {"raw_orders": raw["raw_orders"].limit(3)})
+    assert here.current().root == elsewhere.current().root
+    assert here.current().read("bronze", "raw_orders").count() == 3 < first["bronze", "raw_orders"].count()
+
+
 def test_views_follow_a_rebuilt_fact(spark, scratch, raw):
     warehouse = Warehouse(spark, fresh_root(scratch))
     wh.build_warehouse(warehouse, raw)
