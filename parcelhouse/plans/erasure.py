@@ -7,6 +7,7 @@ erasure stops before, the next one finds the same people and ends it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -61,18 +62,21 @@ def erase_inactive_customers(warehouse: Warehouse, before: str) -> DataFrame:
     spark = warehouse.spark
     _finish_stopped_rewrites(warehouse)
     records, orders = warehouse.read(wh.BRONZE, "raw_customers"), warehouse.read(wh.SILVER, "orders")
-    # Not stored anywhere: a table of the forgotten would remember them.
-    people = inactive_people(records, orders, before)
+    # Found once for all tables, and dropped as soon as those are written: a stored table of the forgotten would remember them.
+    people = inactive_people(records, orders, before).persist(StorageLevel.DISK_ONLY)
     their_orders = orders.join(records.join(people, PERSON).select("customer_id").distinct(), "customer_id").select("order_id").distinct()
 
     counts = {}
-    for (layer, name), columns in ERASED.items():
-        key, keys = ("order_id", their_orders) if name == "raw_reviews" else (PERSON, people)
-        seen = Observation()
-        rewritten = without_values(warehouse.read(layer, name), key, keys, columns)
-        rewritten = rewritten.observe(seen, F.count("*").alias("rows"), F.count_if("erased").alias("erased_rows"))
-        rewritten.drop("erased").write.mode("overwrite").parquet(_staged(warehouse, layer, name))
-        counts[layer, name] = seen.get
+    try:
+        for (layer, name), columns in ERASED.items():
+            key, keys = ("order_id", their_orders) if name == "raw_reviews" else (PERSON, people)
+            seen = Observation()
+            rewritten = without_values(warehouse.read(layer, name), key, keys, columns)
+            rewritten = rewritten.observe(seen, F.count("*").alias("rows"), F.count_if("erased").alias("erased_rows"))
+            rewritten.drop("erased").write.mode("overwrite").parquet(_staged(warehouse, layer, name))
+            counts[layer, name] = seen.get
+    finally:
+        people.unpersist(blocking=True)
     for layer, name in ERASED:
         copy = _staged(warehouse, layer, name)
         warehouse.write(layer, name, spark.read.parquet(copy))

@@ -87,3 +87,18 @@ def test_resumes_after_a_stop_between_tables(spark, scratch, sf0001, monkeypatch
     erasure.erase_inactive_customers(whole, BEFORE)
     left, right = contents(stopped), contents(whole)
     assert all(same_rows(left[table], right[table]) for table in erasure.ERASED)
+
+
+def test_people_are_found_once_and_remembered_by_nobody(spark, scratch, sf0001, monkeypatch):
+    warehouse, without_values, plans = built(spark, scratch, sf0001), erasure.without_values, []
+    kept = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def noting(table, key, keys, columns):
+        plans.append(keys._jdf.queryExecution().executedPlan().toString())
+        return without_values(table, key, keys, columns)
+
+    monkeypatch.setattr(erasure, "without_values", noting)
+    before = kept()
+    erasure.erase_inactive_customers(warehouse, BEFORE)
+    assert len(plans) == len(erasure.ERASED) and all("InMemoryTableScan" in plan for plan in plans)
+    assert kept() == before
